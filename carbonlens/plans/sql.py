@@ -1,0 +1,68 @@
+"""Reference SQL (DuckDB dialect) for queries whose result plain SQL can state.
+
+Each constant computes, over the raw input tables registered as views under
+their own names, what the Spark query of the same name returns. Tests run
+both and compare.
+"""
+
+from __future__ import annotations
+
+# Every landing-log row with its payload kind from the first bytes.
+VALIDATE_GRANULES = r"""
+SELECT source_file, landed_at, size_bytes,
+       CASE WHEN head = '\x89HDF\x0D\x0A\x1A\x0A'::BLOB THEN 'hdf5'
+            WHEN starts_with(head::VARCHAR, '<!DOCTYP') OR starts_with(head::VARCHAR, '<html') THEN 'html'
+            ELSE 'invalid' END AS kind
+FROM granules
+"""
+
+# Good snapshot-area-map CO2 soundings, one row per (source_file, row_index).
+FILTER_SAM = """
+SELECT DISTINCT ON (source_file, row_index)
+       sounding_id, xco2, mode_code, quality_flag, target_name, latitude, longitude, source_file, row_index
+FROM co2_soundings WHERE mode_code = 4 AND quality_flag = 0
+"""
+
+# Good nadir and glint CO2 soundings, one row per (source_file, row_index).
+FILTER_SURVEY = """
+SELECT DISTINCT ON (source_file, row_index)
+       sounding_id, xco2, mode_code, quality_flag, target_name, latitude, longitude, source_file, row_index
+FROM co2_soundings WHERE mode_code IN (0, 1) AND quality_flag = 0
+"""
+
+# One row per sounding with the number of deliveries that carried it.
+DEDUPE_DELIVERIES = """
+SELECT source_file, row_index, any_value(sounding_id) AS sounding_id, any_value(xco2) AS xco2,
+       any_value(mode_code) AS mode_code, any_value(quality_flag) AS quality_flag,
+       any_value(target_name) AS target_name, any_value(latitude) AS latitude,
+       any_value(longitude) AS longitude, count(*) AS deliveries
+FROM co2_soundings GROUP BY source_file, row_index
+"""
+
+# Site catalog editions compared site by site.
+SITE_CATALOG_DIFF = """
+WITH o AS (SELECT target_id, target_name, site_shape_wkt FROM sites WHERE catalog = '2025-11'),
+     n AS (SELECT target_id, target_name, site_shape_wkt FROM sites WHERE catalog = '2026-04')
+SELECT coalesce(o.target_id, n.target_id) AS target_id,
+       CASE WHEN n.target_id IS NULL THEN 'dropped'
+            WHEN o.target_id IS NULL THEN 'added'
+            WHEN o.target_name IS DISTINCT FROM n.target_name THEN 'renamed'
+            WHEN o.site_shape_wkt IS DISTINCT FROM n.site_shape_wkt THEN 'reshaped'
+            ELSE 'same' END AS change,
+       o.target_name AS old_name, n.target_name AS new_name
+FROM o FULL OUTER JOIN n ON o.target_id = n.target_id
+"""
+
+# Emission rows whose name, trimmed and lower-cased, occurs among gazetteer names.
+NAME_FILTER = """
+SELECT e.* FROM emissions e
+WHERE lower(trim(e.target_name)) IN (SELECT lower(trim(nameascii)) FROM cities WHERE nameascii IS NOT NULL)
+"""
+
+ORACLES: dict[str, str] = {
+    "validate_granules": VALIDATE_GRANULES,
+    "filter_sam": FILTER_SAM,
+    "filter_survey": FILTER_SURVEY,
+    "dedupe_deliveries": DEDUPE_DELIVERIES,
+    "site_catalog_diff": SITE_CATALOG_DIFF,
+}
