@@ -27,9 +27,13 @@ def _restrict(df: DataFrame, files: DataFrame | None) -> DataFrame:
     return df if files is None else df.join(files, "source_file", "left_semi")
 
 
-def co2_candidates(archive: Archive, files: DataFrame | None = None) -> DataFrame:
-    """Good snapshot-mode CO2 soundings of valid payloads, one row per sounding."""
-    s = archive.co2_soundings.select(
+def co2_candidates(archive: Archive, files: DataFrame | None = None, soundings: DataFrame | None = None) -> DataFrame:
+    """Good snapshot-mode CO2 soundings of valid payloads, one row per sounding.
+
+    `files` restricts the input to some granules; `soundings` replaces the
+    archive's table (a micro-batch of a stream, for instance).
+    """
+    s = (archive.co2_soundings if soundings is None else soundings).select(
         "sounding_id", "xco2", "mode_code", "quality_flag", "latitude", "longitude", "source_file", "row_index"
     )
     s = S.sam_good(s, "co2")
@@ -37,9 +41,11 @@ def co2_candidates(archive: Archive, files: DataFrame | None = None) -> DataFram
     return S.dedupe(_restrict(s, files)).withColumn("datetime", times.sounding_time(F.col("sounding_id")))
 
 
-def sif_candidates(archive: Archive, gate: str = PER_FILE_GATE, files: DataFrame | None = None) -> DataFrame:
+def sif_candidates(
+    archive: Archive, gate: str = PER_FILE_GATE, files: DataFrame | None = None, soundings: DataFrame | None = None
+) -> DataFrame:
     """Good fluorescence soundings of valid payloads (per-file or per-row snapshot gate)."""
-    s = archive.sif_soundings.select(
+    s = (archive.sif_soundings if soundings is None else soundings).select(
         "source_file", "row_index", "daily_sif_757nm", "mode_code", "quality_flag", "latitude", "longitude", "time_tai93"
     )
     s = _restrict(S.only_valid_files(s, archive.granules, "sif"), files)
@@ -101,10 +107,14 @@ def _finish(archive: Archive, df: DataFrame, value: str, catalog: str, with_city
 
 
 def co2_facts(
-    archive: Archive, catalog: str = C.DEFAULT_CATALOG, files: DataFrame | None = None, with_city: bool = True
+    archive: Archive,
+    catalog: str = C.DEFAULT_CATALOG,
+    files: DataFrame | None = None,
+    with_city: bool = True,
+    soundings: DataFrame | None = None,
 ) -> DataFrame:
     """Rows of the CO2 fact table (columns of schemas.CO2_FACTS)."""
-    return _finish(archive, co2_candidates(archive, files), "xco2", catalog, with_city)
+    return _finish(archive, co2_candidates(archive, files, soundings), "xco2", catalog, with_city)
 
 
 def sif_facts(
@@ -113,9 +123,10 @@ def sif_facts(
     gate: str = PER_FILE_GATE,
     files: DataFrame | None = None,
     with_city: bool = True,
+    soundings: DataFrame | None = None,
 ) -> DataFrame:
     """Rows of the fluorescence fact table (columns of schemas.SIF_FACTS)."""
-    return _finish(archive, sif_candidates(archive, gate, files), "daily_sif_757nm", catalog, with_city)
+    return _finish(archive, sif_candidates(archive, gate, files, soundings), "daily_sif_757nm", catalog, with_city)
 
 
 def build_co2_facts(spark: SparkSession, data_dir: str, catalog: str = C.DEFAULT_CATALOG) -> DataFrame:

@@ -1,0 +1,107 @@
+"""Dataset paths inside granules, and reading chosen variables by path.
+
+A product spec maps each dataset path inside a granule to the column it is
+decoded into. The catalog of paths and the variable extraction work on the
+decoded sounding tables, so they cover every landed granule and grow with
+the archive. `hdf5_scan` decodes raw files with the same spec.
+"""
+
+from __future__ import annotations
+
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from carbonlens.operators import soundings as S
+from carbonlens.sources.tables import Archive
+
+log = logging.getLogger(__name__)
+
+# Dataset path inside a CO2 granule -> decoded column.
+CO2_PATHS: dict[str, str] = {
+    "sounding_id": "sounding_id",
+    "xco2": "xco2",
+    "Sounding/operation_mode": "mode_code",
+    "xco2_quality_flag": "quality_flag",
+    "Sounding/target_name": "target_name",
+    "latitude": "latitude",
+    "longitude": "longitude",
+}
+# Dataset path inside a fluorescence granule -> decoded column.
+SIF_PATHS: dict[str, str] = {
+    "Daily_SIF_757nm": "daily_sif_757nm",
+    "Metadata/MeasurementMode": "mode_code",
+    "SimplyGoodOrBadQualityFlag": "quality_flag",
+    "Geolocation/latitude": "latitude",
+    "Geolocation/longitude": "longitude",
+    "Geolocation/time_tai93": "time_tai93",
+    "Sequences/SequencesIndex": "sequence_index",
+}
+PRODUCT_PATHS = {"co2": CO2_PATHS, "sif": SIF_PATHS}
+# The per-file name list of the fluorescence product.
+SEQUENCE_NAMES_PATH = "Sequences/SequencesName"
+
+
+def flat_name(path: str) -> str:
+    """Column name of a dataset path: nested groups joined by '_'."""
+    return path.strip("/").replace("/", "_")
+
+
+def resolve(requested: list[str], paths: dict[str, str]) -> dict[str, str | None]:
+    """Requested name -> dataset path: exact path first, else the path whose last component matches."""
+    out: dict[str, str | None] = {}
+    for name in requested:
+        if name in paths:
+            out[name] = name
+            continue
+        last = name.strip("/").split("/")[-1]
+        match = sorted(p for p in paths if p.split("/")[-1] == last)
+        out[name] = match[0] if match else None
+        if not match:
+            log.warning("variable %s not found in the product", name)
+    return out
+
+
+def variable_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dataset path held by landed granules, with the number of files holding it.
+
+    A file holds a path when its decoded rows carry at least one value for it;
+    counts per file are aggregated map-side, one row per (file, path).
+    """
+    a = Archive(spark, data_dir)
+    parts = []
+    for product, df in (("co2", a.co2_soundings), ("sif", a.sif_soundings)):
+        paths = PRODUCT_PATHS[product]
+        per_file = df.groupBy("source_file").agg(*[F.count(c).alias(flat_name(p)) for p, c in paths.items()])
+        long = per_file.unpivot(["source_file"], [flat_name(p) for p in paths], "flat", "values")
+        names = spark.createDataFrame([(flat_name(p), p) for p in paths], "flat string, path string")
+        held = long.where(F.col("values") > 0).join(F.broadcast(names), "flat").withColumn("product", F.lit(product))
+        parts.append(held.select("product", "source_file", "path"))
+    seq = a.granules.where(F.col("sequence_names").isNotNull()).select(
+        F.lit("sif").alias("product"), "source_file", F.lit(SEQUENCE_NAMES_PATH).alias("path")
+    )
+    allp = parts[0].unionByName(parts[1]).unionByName(seq).distinct()
+    return allp.groupBy("product", "path").agg(F.count(F.lit(1)).alias("files"))
+
+
+# Variables read by default: exact paths, a last component only, and one the product lacks.
+DEFAULT_VARIABLES = ["xco2", "Sounding/operation_mode", "target_name", "latitude", "longitude", "Retrieval/psurf"]
+
+
+def extract_variables(
+    spark: SparkSession, data_dir: str, variables: list[str] | None = None, product: str = "co2"
+) -> DataFrame:
+    """One row per sounding of every granule with the chosen variables under flattened names.
+
+    Names resolve by exact path, else by last path component; an absent
+    variable becomes a null column (and a warning).
+    """
+    a = Archive(spark, data_dir)
+    paths = PRODUCT_PATHS[product]
+    df = S.dedupe(a.co2_soundings if product == "co2" else a.sif_soundings)
+    cols = [F.col("source_file"), F.col("row_index")]
+    for name, path in resolve(variables or DEFAULT_VARIABLES, paths).items():
+        alias = flat_name(path or name)
+        cols.append((F.col(paths[path]) if path else F.lit(None).cast("string")).alias(alias))
+    return df.select(*cols)
