@@ -98,11 +98,11 @@ def site_monthly_xco2(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_local_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Soundings, median CO2 and share per site and local hour of day."""
-    f = FX.co2_facts(Archive(spark, data_dir), with_city=False)
+    f = FX.co2_facts(Archive(spark, data_dir), with_city=False).where(F.col("local_time").isNotNull())
     g = f.groupBy("target_name", F.hour("local_time").alias("local_hour")).agg(
         F.count(F.lit(1)).alias("soundings"), F.median("xco2").alias("xco2_median")
     )
-    # At most 25 hour groups per site, so the per-site total is a small window.
+    # At most 24 hour groups per site, so the per-site total is a small window.
     total = F.sum("soundings").over(Window.partitionBy("target_name"))
     return g.withColumn("share", F.col("soundings") / total).select(
         "target_name", F.col("local_hour").cast("int").alias("local_hour"), "soundings", "xco2_median", "share"
