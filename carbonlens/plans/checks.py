@@ -50,3 +50,11 @@ def column_name_check(spark: SparkSession, data_dir: str, tables: list[str] | No
     return spark.createDataFrame(
         rows, "table_name string, position int, column_name string, new_name string, flagged boolean"
     )
+
+
+# Reference SQL (DuckDB): emission rows whose trimmed, lower-cased name is a gazetteer name.
+NAMED_EMISSIONS_SQL = r"""
+SELECT e.* FROM emissions e
+WHERE lower(regexp_replace(e.target_name, '^[ \t\r\n\x0B\f]+|[ \t\r\n\x0B\f]+$', '', 'g')) IN (
+    SELECT lower(regexp_replace(nameascii, '^[ \t\r\n\x0B\f]+|[ \t\r\n\x0B\f]+$', '', 'g')) FROM cities WHERE nameascii IS NOT NULL)
+"""

@@ -176,3 +176,27 @@ def site_catalog_diff(spark: SparkSession, data_dir: str, old: str = C.DEFAULT_C
         .otherwise(F.lit("same"))
     )
     return j.select("target_id", change.alias("change"), "old_name", "new_name")
+
+
+# Reference SQL (DuckDB) over the raw tables, used by the tests.
+
+# Catalog editions compared site by site.
+CATALOG_CHANGES_SQL = """
+WITH o AS (SELECT target_id, target_name, site_shape_wkt FROM sites WHERE catalog = '2025-11'),
+     n AS (SELECT target_id, target_name, site_shape_wkt FROM sites WHERE catalog = '2026-04')
+SELECT coalesce(o.target_id, n.target_id) AS target_id,
+       CASE WHEN n.target_id IS NULL THEN 'dropped'
+            WHEN o.target_id IS NULL THEN 'added'
+            WHEN o.target_name IS DISTINCT FROM n.target_name THEN 'renamed'
+            WHEN o.site_shape_wkt IS DISTINCT FROM n.site_shape_wkt THEN 'reshaped'
+            ELSE 'same' END AS change,
+       o.target_name AS old_name, n.target_name AS new_name
+FROM o FULL OUTER JOIN n ON o.target_id = n.target_id
+"""
+
+# Site rows whose name is shared by another row of the same edition.
+REPEATED_NAMES_SQL = """
+SELECT catalog, target_name AS key_value, target_id, count(*) OVER (PARTITION BY catalog, target_name) AS copies
+FROM sites WHERE target_name IS NOT NULL
+QUALIFY copies > 1
+"""

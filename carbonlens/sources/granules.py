@@ -143,3 +143,40 @@ def late_granules(spark: SparkSession, data_dir: str, threshold_days: int = 30)
     ).groupBy("product", "source_file").agg(F.count(F.lit(1)).alias("rows"))
     j = g.join(rows, ["product", "source_file"], "left")
     return j.select("product", "source_file", "obs_date", "first_landed_at", "delay_days", F.coalesce("rows", F.lit(0)).alias("rows"))
+
+
+# Reference SQL (DuckDB) over the raw tables, used by the tests.
+
+# Payload kind of every landing-log row.
+PAYLOAD_KINDS_SQL = r"""
+SELECT source_file, landed_at, size_bytes,
+       CASE WHEN head = '\x89HDF\x0D\x0A\x1A\x0A'::BLOB THEN 'hdf5'
+            WHEN substr(head::VARCHAR, 1, 8) = '<!DOCTYP' OR substr(head::VARCHAR, 1, 5) = '<html' THEN 'html'
+            ELSE 'invalid' END AS kind
+FROM granules
+"""
+
+# Landed .nc4 files per product and observation year.
+FILES_PER_YEAR_SQL = """
+WITH f AS (SELECT DISTINCT product, source_file FROM granules WHERE source_file LIKE '%.nc4'),
+     y AS (SELECT product, source_file,
+                  CASE WHEN regexp_full_match(substr(split_part(source_file, '_', 3), 1, 2), '[0-9]{2}')
+                       THEN 2000 + CAST(substr(split_part(source_file, '_', 3), 1, 2) AS INTEGER) END AS year
+           FROM f)
+SELECT product, year, count(*) AS files, min(source_file) AS first_file, max(source_file) AS last_file
+FROM y GROUP BY product, year
+"""
+
+# Granule URL parts: base name, year, observation date, CSV name and directory.
+URL_PARTS_SQL = """
+WITH u AS (SELECT DISTINCT url FROM granules WHERE url IS NOT NULL),
+     b AS (SELECT url, regexp_extract(url, '[^/]*$') AS base_name FROM u)
+SELECT url, base_name,
+       CASE WHEN regexp_full_match(substr(split_part(base_name, '_', 3), 1, 2), '[0-9]{2}')
+            THEN 2000 + CAST(substr(split_part(base_name, '_', 3), 1, 2) AS INTEGER) END AS year,
+       CASE WHEN regexp_full_match(split_part(base_name, '_', 3), '[0-9]{6}')
+            THEN try_strptime(split_part(base_name, '_', 3), '%y%m%d')::DATE END AS obs_date,
+       replace(base_name, '.nc4', '.csv') AS csv_name,
+       left(url, length(url) - length(base_name)) AS product_dir
+FROM b
+"""
