@@ -213,7 +213,7 @@ def write_city_profile(profile: DataFrame, path: str) -> list[str]:
 def coastal_profile(archive: Archive, profile: DataFrame, threshold_km: float = COASTAL_KM) -> DataFrame:
     """Add coastal_km and is_coastal for each city's site centre, keeping the row count and column order."""
     p = with_centre(profile, "wkt_center", "_clon", "_clat")
-    d = coast_distance(archive, p, "_clon", "_clat", ("city-centres",), threshold_km)
+    d = coast_distance(archive, p, "_clon", "_clat", threshold_km)
     return d.select(*profile.columns, "coastal_km", "is_coastal")
 
 

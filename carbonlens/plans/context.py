@@ -78,11 +78,30 @@ def _city_items(archive: Archive) -> DataFrame:
 CITY_PAYLOAD = ["nameascii", "adm0name", "pop_max", "sov_a3"]
 
 
-def city_index_for_sites(archive: Archive, catalog: str, metric: str = "sphere") -> NearestIndex:
-    """Nearest-city lists for every cell a site of the catalog covers (facts lie inside sites)."""
+def site_cells(archive: Archive, cell_size: float, metric: str) -> DataFrame:
+    """Grid cells where site-related lookups happen: every cell a site shape's box covers
+    (facts lie inside sites) plus the cells of all site centres, over all catalog editions."""
+    from carbonlens.functions.wkt import point_xy
+
+    boxes = box_cells(
+        archive.sites.select(*[c.alias(k) for k, c in wkt.bbox(wkt.rings(F.col("site_shape_wkt"))).items()]),
+        cell_size,
+        metric,
+    )
+    x, y = point_xy(F.col("site_center_wkt"))
+    centres = point_cells(archive.sites.select(x.alias("x"), y.alias("y")), "x", "y", cell_size, metric)
+    return boxes.unionByName(centres).distinct()
+
+
+def city_index_for_sites(archive: Archive, catalog: str | None = None, metric: str = "sphere") -> NearestIndex:
+    """Nearest-city lists for every cell where a site, its facts or its centre can lie.
+
+    One index per session serves fact building, catalog labelling and refresh
+    for all catalog editions.
+    """
     return _cached(
         archive,
-        ("cities-sites", catalog, metric),
+        ("cities-sites", metric),
         lambda: NearestIndex(
             _city_items(archive),
             metric=metric,
@@ -91,7 +110,7 @@ def city_index_for_sites(archive: Archive, catalog: str, metric: str = "sphere")
             payload_cols=CITY_PAYLOAD,
             x_col="longitude",
             y_col="latitude",
-            query_cells=box_cells(site_boxes(archive, catalog), CITY_CELL_DEG, metric),
+            query_cells=site_cells(archive, CITY_CELL_DEG, metric),
         ),
     )
 
@@ -130,10 +149,12 @@ def coast_segment_table(archive: Archive) -> DataFrame:
     )
 
 
-def coast_index(archive: Archive, points: DataFrame, x_m: str, y_m: str, key: tuple) -> NearestIndex:
-    """Nearest coastline segment in Web Mercator metres for the cells of the given projected points."""
+def coast_index(archive: Archive) -> NearestIndex:
+    """Nearest coastline segment, in Web Mercator metres, for the cells of all site centres."""
 
     def build() -> NearestIndex:
+        from carbonlens.functions.wkt import point_xy
+
         seg = coast_segment_table(archive).select(
             (F.col("land_id") * 1_000_000_000 + F.col("ring") * 1_000_000 + F.col("edge")).alias("seg_id"),
             "land_id",
@@ -142,6 +163,8 @@ def coast_index(archive: Archive, points: DataFrame, x_m: str, y_m: str, key: tu
             geo.mercator_x(F.col("lon2")).alias("bx"),
             geo.mercator_y(F.col("lat2")).alias("by"),
         )
+        x, y = point_xy(F.col("site_center_wkt"))
+        centres = archive.sites.select(geo.mercator_x(x).alias("mx"), geo.mercator_y(y).alias("my"))
         return NearestIndex(
             seg,
             metric="planar",
@@ -149,7 +172,7 @@ def coast_index(archive: Archive, points: DataFrame, x_m: str, y_m: str, key: tu
             id_col="seg_id",
             payload_cols=["land_id"],
             segment_cols=("ax", "ay", "bx", "by"),
-            query_cells=point_cells(points, x_m, y_m, COAST_CELL_M, "planar"),
+            query_cells=point_cells(centres, "mx", "my", COAST_CELL_M, "planar"),
         )
 
-    return _cached(archive, ("coast", *key), build)
+    return _cached(archive, ("coast",), build)

@@ -96,7 +96,7 @@ def _finish(archive: Archive, df: DataFrame, value: str, catalog: str, with_city
     d = within_sites(archive, df, catalog).withColumn("target_name", F.col("site_name"))
     d = with_local_time(archive, d)
     if with_city:
-        d = with_nearest_city(C.city_index_for_sites(archive, catalog), d)
+        d = with_nearest_city(C.city_index_for_sites(archive), d)
     else:
         d = (
             d.withColumn("city", F.lit(None).cast("string"))

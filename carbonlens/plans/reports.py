@@ -136,7 +136,7 @@ SLIM_COLUMNS = ["xco2", "datetime", "local_time", "latitude", "longitude", "city
 def slim_facts(archive: Archive, catalog: str = C.DEFAULT_CATALOG) -> DataFrame:
     """Stored CO2 facts with the planar-nearest city, slimmed to eight typed columns."""
     f = FX.co2_facts(archive, catalog, with_city=False).drop("city", "country", "population")
-    f = FX.with_nearest_city(C.city_index_for_sites(archive, catalog, "planar"), f)
+    f = FX.with_nearest_city(C.city_index_for_sites(archive, metric="planar"), f)
     return f.select(F.col("xco2").cast("float").alias("xco2"), *SLIM_COLUMNS[1:])
 
 

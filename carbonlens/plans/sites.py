@@ -48,7 +48,7 @@ def site_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
 def labelled_sites(archive: Archive, catalog: str = C.REVISED_CATALOG) -> DataFrame:
     """Sites of one edition with centre coordinates and the great-circle-nearest city."""
     s = with_centre(C.sites_of(archive, catalog))
-    idx = C.city_index_for_points(archive, s, "center_lon", "center_lat", "sphere", ("site-centres", catalog))
+    idx = C.city_index_for_sites(archive)
     n = with_nearest_city(idx, s.withColumnRenamed("center_lon", "longitude").withColumnRenamed("center_lat", "latitude"))
     return n.select(
         "target_id",
@@ -80,15 +80,15 @@ def site_attributes_by_name(labelled: DataFrame) -> DataFrame:
     return labelled.groupBy("target_name").agg(first.alias("_a")).select("target_name", "_a.*")
 
 
-def coast_distance(archive: Archive, points: DataFrame, lon: str, lat: str, key: tuple, threshold_km: float = COASTAL_KM) -> DataFrame:
+def coast_distance(archive: Archive, points: DataFrame, lon: str, lat: str, threshold_km: float = COASTAL_KM) -> DataFrame:
     """Add coastal_km (Web Mercator distance to the nearest land-boundary edge, / 1000) and is_coastal.
 
-    Both are null without a position. The nearest-edge search is exact (see
-    NearestIndex) and only touches cells near each point.
+    Both are null without a position. Points are site centres: the index holds
+    exact candidate lists for every cell a site centre lies in (see NearestIndex).
     """
     p = points.withColumn("_mx", F.when(F.col(lon).isNotNull() & F.col(lat).isNotNull(), geo.mercator_x(F.col(lon))))
     p = p.withColumn("_my", F.when(F.col("_mx").isNotNull(), geo.mercator_y(F.col(lat))))
-    idx = C.coast_index(archive, p, "_mx", "_my", key)
+    idx = C.coast_index(archive)
     n = idx.nearest(p, "_mx", "_my", out_col="_coast")
     km = (F.col("_coast.dist") / 1000.0).alias("coastal_km")
     return n.select("*", km).withColumn("is_coastal", F.col("coastal_km") < F.lit(threshold_km)).drop("_coast", "_mx", "_my")
@@ -98,7 +98,7 @@ def distance_to_coast(spark: SparkSession, data_dir: str, threshold_km: float =
     """Each site centre's Web Mercator distance to the nearest coastline, and a coastal flag."""
     a = Archive(spark, data_dir)
     s = with_centre(a.sites).where(F.col("center_lon").isNotNull())
-    d = coast_distance(a, s, "center_lon", "center_lat", ("all-sites",), threshold_km)
+    d = coast_distance(a, s, "center_lon", "center_lat", threshold_km)
     return d.select("catalog", "target_id", "coastal_km", "is_coastal")
 
 
@@ -115,7 +115,7 @@ def site_economics_rows(archive: Archive, catalog: str = C.REVISED_CATALOG, gdp_
     gdp = archive.gdp.select(F.col("country_code").alias("countrycode"), F.col(gdp_year).alias("gdp_per_capita"))
     e = lab.withColumnRenamed("sov_a3", "countrycode").join(F.broadcast(gdp), "countrycode", "left")
     e = e.withColumn("gdp_bil_usd", F.col("population") * F.col("gdp_per_capita") / F.lit(1e9))
-    e = coast_distance(archive, e, "center_lon", "center_lat", ("labelled", catalog))
+    e = coast_distance(archive, e, "center_lon", "center_lat")
     return e
 
 
