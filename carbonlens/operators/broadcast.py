@@ -11,11 +11,10 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Keep a small derived table for reuse across jobs.
+    """Keep a derived table for reuse across several jobs (in memory, spilling to disk).
 
     Cached blocks lost with an executor are recomputed from lineage, so this is
-    safe under executor loss; it is only used for tables whose size is bounded
-    by the dimensions, never for fact-sized data.
+    safe under executor loss.
     """
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 

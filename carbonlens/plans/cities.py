@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbonlens.functions.names import needs_rename
-from carbonlens.operators.broadcast import cut_lineage
+from carbonlens.operators.broadcast import cut_lineage, materialize
+from carbonlens.operators.quantiles import exact_medians
 from carbonlens.plans import context as C
 from carbonlens.plans import refresh as RF
 from carbonlens.plans.sites import COASTAL_KM, coast_distance, with_centre
@@ -62,27 +63,45 @@ def in_study_period(df: DataFrame, start: str = STUDY_START, end: str = STUDY_EN
 
 
 def co2_city_stats(facts: DataFrame) -> DataFrame:
-    """Per-city CO2 statistics: median, count and sample deviation; mean and median position; main target."""
-    f = facts.where(F.col("city").isNotNull())
-    return f.groupBy("city").agg(
-        F.median("xco2").alias("xco2_ppm"),
+    """Per-city CO2 statistics: median, count and sample deviation; mean and median position; main target.
+
+    Medians come from the distributed exact median (a city may hold a large
+    share of all rows); the other statistics are partial aggregates, and the
+    most frequent target is counted per (city, target) first.
+    """
+    f = materialize(facts.where(F.col("city").isNotNull()).select("city", "xco2", "latitude", "longitude", "target_name"))
+    base = f.groupBy("city").agg(
         F.count("xco2").alias("xco2_numsams"),
         F.stddev_samp("xco2").alias("xco2_std"),
         F.avg("latitude").alias("lat_mean"),
         F.avg("longitude").alias("lon_mean"),
-        F.median("latitude").alias("lat_median"),
-        F.median("longitude").alias("lon_median"),
-        F.mode("target_name", deterministic=True).alias("target_name"),
+    )
+    per_target = f.groupBy("city", "target_name").agg(F.count(F.lit(1)).alias("_n")).where(F.col("target_name").isNotNull())
+    top = per_target.groupBy("city").agg(F.min_by("target_name", F.struct(-F.col("_n"), F.col("target_name"))).alias("target_name"))
+    med = exact_medians(f, ["city"], ["xco2", "latitude", "longitude"])
+    out = base.join(med, "city", "left").join(top, "city", "left")
+    return out.select(
+        "city",
+        F.col("xco2_median").alias("xco2_ppm"),
+        "xco2_numsams",
+        "xco2_std",
+        "lat_mean",
+        "lon_mean",
+        F.col("latitude_median").alias("lat_median"),
+        F.col("longitude_median").alias("lon_median"),
+        "target_name",
     )
 
 
 def sif_city_stats(facts: DataFrame) -> DataFrame:
     """Per-city fluorescence median, count and sample deviation (fill values count as values)."""
-    f = facts.where(F.col("city").isNotNull())
-    return f.groupBy("city").agg(
-        F.median("daily_sif_757nm").alias("sif_757nm"),
-        F.count("daily_sif_757nm").alias("sif_numsams"),
-        F.stddev_samp("daily_sif_757nm").alias("sif_std"),
+    f = materialize(facts.where(F.col("city").isNotNull()).select("city", "daily_sif_757nm"))
+    base = f.groupBy("city").agg(
+        F.count("daily_sif_757nm").alias("sif_numsams"), F.stddev_samp("daily_sif_757nm").alias("sif_std")
+    )
+    med = exact_medians(f, ["city"], ["daily_sif_757nm"])
+    return base.join(med, "city", "left").select(
+        "city", F.col("daily_sif_757nm_median").alias("sif_757nm"), "sif_numsams", "sif_std"
     )
 
 
