@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from carbonlens.functions import names as N
 from carbonlens.functions import times as TM
 from carbonlens.operators import soundings as S
-from carbonlens.operators.broadcast import bounded
+from carbonlens.operators.broadcast import bounded, materialize
+from carbonlens.operators.quantiles import exact_medians
 from carbonlens.plans import context as C
 from carbonlens.plans import facts as FX
 from carbonlens.plans.places import with_abbreviation
@@ -42,15 +43,22 @@ def co2_good(a: Archive, codes: list[int]) -> DataFrame:
     )
 
 
-def target_summary(df: DataFrame, keys: list[Column], value: str, mode_col: str, flag_out: str, mode_out: str) -> DataFrame:
-    return df.groupBy(*keys).agg(
-        F.median(value).alias(value),
+def target_summary(df: DataFrame, keys: list[str], value: str, mode_col: str, flag_out: str, mode_out: str) -> DataFrame:
+    """Median value, mean position and first time, mode and flag per group of `keys`.
+
+    The median is the distributed exact one (one target can hold a large
+    share of the rows); everything else is a partial aggregate.
+    """
+    f = materialize(df.select(*keys, value, "latitude", "longitude", "datetime", mode_col, "quality_flag", "source_file", "row_index"))
+    base = f.groupBy(*keys).agg(
         F.avg("latitude").alias("latitude"),
         F.avg("longitude").alias("longitude"),
         first_non_null("datetime").alias("datetime"),
         first_non_null(mode_col).alias(mode_out),
         first_non_null("quality_flag").alias(flag_out),
     )
+    med = exact_medians(f, keys, [value]).withColumnRenamed(f"{value}_median", value)
+    return base.join(med, keys, "left")
 
 
 def co2_target_medians(spark: SparkSession, data_dir: str, grain: str = "all") -> DataFrame:
@@ -59,7 +67,9 @@ def co2_target_medians(spark: SparkSession, data_dir: str, grain: str = "all") -
     d = S.with_mode_label(co2_good(a, [S.SAM_CODE["co2"]]), "co2", "operation_mode")
     d = d.withColumn("target_name", N.clean_label(F.col("target_name")))
     p = period(grain)
-    keys = [F.col("target_name")] + ([] if p is None else [p.alias("period")])
+    keys = ["target_name"] if p is None else ["target_name", "period"]
+    if p is not None:
+        d = d.withColumn("period", p)
     out = target_summary(d, keys, "xco2", "operation_mode", "xco2_quality_flag", "operation_mode")
     cols = ["target_name", *([] if p is None else ["period"]), "xco2", "latitude", "longitude", "datetime", "operation_mode", "xco2_quality_flag"]
     return out.select(*cols)
@@ -107,7 +117,9 @@ def _sif_medians(spark: SparkSession, data_dir: str, codes: list[int], grain: st
     d = S.with_mode_label(sif_good(a, codes), "sif", "measurement_mode")
     d = with_sequence_name(a, d, "", strip=True).where(F.col("sequence_name") != "")
     p = period(grain)
-    keys = [F.col("sequence_name")] + ([] if p is None else [p.alias("period")])
+    keys = ["sequence_name"] if p is None else ["sequence_name", "period"]
+    if p is not None:
+        d = d.withColumn("period", p)
     out = target_summary(d, keys, "daily_sif_757nm", "measurement_mode", "quality_flag", "measurement_mode")
     cols = ["sequence_name", *([] if p is None else ["period"]), "daily_sif_757nm", "latitude", "longitude", "datetime", "measurement_mode", "quality_flag"]
     return out.select(*cols)
