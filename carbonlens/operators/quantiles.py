@@ -8,6 +8,9 @@ the bin holding the wanted rank becomes the next range, and once a range
 holds at most `exact_rows` values (or a single distinct value) the rank is
 read off by sorting just those rows. The result is the mean of the middle
 pair, exactly as `median` defines it.
+
+The per-group target tables are small (two rows per group); they carry no
+broadcast hint, and adaptive execution broadcasts them after measuring them.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carbonlens.operators.broadcast import bounded, cut_lineage, materialize
+from carbonlens.operators.broadcast import cut_lineage, materialize
 
 _V, _C = "_v", "_col"
 
@@ -68,7 +71,7 @@ def exact_medians(
         open_ = targets.where(~single & ~small)
         if open_.isEmpty():
             break
-        rows = long.join(bounded(open_), g).where(F.col(_V).between(F.col("lo"), F.col("hi")))
+        rows = long.join(open_, g).where(F.col(_V).between(F.col("lo"), F.col("hi")))
         width = F.col("hi") - F.col("lo")
         b = F.least(F.floor((F.col(_V) - F.col("lo")) / width * buckets).cast("long"), F.lit(buckets - 1))
         h = rows.withColumn("_b", b).groupBy(*tk, "r", "_b").agg(
@@ -92,7 +95,7 @@ def exact_medians(
 
 def _select(long: DataFrame, ready: DataFrame, g: list[str], tk: list[str]) -> DataFrame:
     """Value at rank r inside each ready range: at most `exact_rows` rows per target are ranked."""
-    rows = long.join(bounded(ready), g).where(F.col(_V).between(F.col("lo"), F.col("hi")))
+    rows = long.join(ready, g).where(F.col(_V).between(F.col("lo"), F.col("hi")))
     w = Window.partitionBy(*tk).orderBy(_V)
     ranked = rows.withColumn("_rn", F.row_number().over(w) - 1)
     return ranked.where(F.col("_rn") == F.col("r")).select(*tk, F.col(_V).alias("value"))

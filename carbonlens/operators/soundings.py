@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carbonlens.functions import modes as M
-from carbonlens.operators.broadcast import DEFAULT_BROADCAST_ROWS, bounded
 
 # First 8 bytes of every HDF5 (and NetCDF-4) file: 0x89 'H' 'D' 'F' CR LF 0x1A LF.
 HDF5_SIGNATURE = bytes([0x89, 0x48, 0x44, 0x46, 0x0D, 0x0A, 0x1A, 0x0A])
@@ -43,16 +42,15 @@ def valid_files(granules: DataFrame, product: str | None = None) -> DataFrame:
     return g.select("source_file").distinct()
 
 
-def only_valid_files(
-    soundings: DataFrame, granules: DataFrame, product: str | None = None, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
-) -> DataFrame:
+def only_valid_files(soundings: DataFrame, granules: DataFrame, product: str | None = None) -> DataFrame:
     """Keep soundings of files whose payload is HDF5.
 
-    The file list grows with the archive, so it is broadcast only while its
-    row count is within bounds; beyond that the semi join shuffles.
+    The file list grows with the archive. No hint is given: adaptive execution
+    measures the distinct file list after its shuffle and broadcasts it only
+    while it is under spark.sql.adaptive.autoBroadcastJoinThreshold; beyond
+    that the semi join stays a shuffle join.
     """
-    files = bounded(valid_files(granules, product), max_broadcast_rows)
-    return soundings.join(files, "source_file", "left_semi")
+    return soundings.join(valid_files(granules, product), "source_file", "left_semi")
 
 
 def dedupe(soundings: DataFrame) -> DataFrame:

@@ -58,3 +58,8 @@ SELECT e.* FROM emissions e
 WHERE lower(regexp_replace(e.target_name, '^[ \t\r\n\x0B\f]+|[ \t\r\n\x0B\f]+$', '', 'g')) IN (
     SELECT lower(regexp_replace(nameascii, '^[ \t\r\n\x0B\f]+|[ \t\r\n\x0B\f]+$', '', 'g')) FROM cities WHERE nameascii IS NOT NULL)
 """
+
+
+def rename_columns(df: DataFrame) -> DataFrame:
+    """Rename every column to snake_case (see snake_case), e.g. 'GDP [billion USD]' -> 'gdp_billion_usd'."""
+    return df.withColumnsRenamed({c: snake_case(c) for c in df.columns if snake_case(c) != c})

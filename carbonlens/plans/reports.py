@@ -58,9 +58,14 @@ def column_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview(df: DataFrame, n: int) -> DataFrame:
-    """First n rows by datetime, then every column in table order, nulls last (a top-n, not a sort)."""
-    order = [F.asc_nulls_last("datetime")] + [F.asc_nulls_last(c) for c in df.columns if c != "datetime"]
-    return df.orderBy(*order).limit(n)
+    """First n rows by datetime, then source_file, target_name and the other columns, nulls last.
+
+    The measured value comes last among the tie-breakers. Spark runs this as
+    a top-n (TakeOrderedAndProject), not a full sort.
+    """
+    rest = [c for c in df.columns if c != "datetime"]
+    order = ["datetime", *rest[1:], rest[0]]
+    return df.orderBy(*[F.asc_nulls_last(c) for c in order]).limit(n)
 
 
 def preview_facts(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:

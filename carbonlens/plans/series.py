@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from carbonlens.functions import names as N
 from carbonlens.functions import times as TM
 from carbonlens.operators import soundings as S
-from carbonlens.operators.broadcast import bounded, materialize
+from carbonlens.operators.broadcast import materialize
 from carbonlens.operators.quantiles import exact_medians
 from carbonlens.plans import context as C
 from carbonlens.plans import facts as FX
@@ -89,9 +89,13 @@ def target_daily_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sequence_names(a: Archive) -> DataFrame:
-    """One row per fluorescence file: its sequence-name list (a per-file table, broadcast while small)."""
+    """One row per fluorescence file: its sequence-name list.
+
+    A per-file table that grows with the archive; adaptive execution
+    broadcasts it only while its measured size is under the threshold.
+    """
     g = a.granules.where((F.col("product") == "sif") & F.col("sequence_names").isNotNull())
-    return bounded(g.groupBy("source_file").agg(F.first("sequence_names").alias("_names")))
+    return g.groupBy("source_file").agg(F.first("sequence_names").alias("_names"))
 
 
 def with_sequence_name(a: Archive, df: DataFrame, missing: str | None, strip: bool) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 
 from carbonlens import schemas
@@ -80,7 +78,15 @@ class Archive:
     def zone_rules(self) -> DataFrame:
         return self.table("zone_rules")
 
-    @cached_property
-    def catalogs(self) -> list[str]:
-        """Catalog editions present in the site table (a tiny dimension)."""
-        return sorted(r[0] for r in self.sites.select("catalog").distinct().collect())
+
+def read_csv(spark: SparkSession, path: str, schema=None, header: bool = True) -> DataFrame:
+    """Read CSV with a declared schema (or inferred types when none is given), double-quote escaped.
+
+    Headerless files without a schema are read as strings (_c0, _c1, ...).
+    """
+    r = spark.read.option("header", header).option("escape", '"')
+    if schema is not None:
+        r = r.schema(schema)
+    elif header:
+        r = r.option("inferSchema", True)
+    return r.csv(path)

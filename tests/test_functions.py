@@ -124,3 +124,16 @@ def test_polygon_rings_and_edges(spark):
             assert row.n in (None, -1), text
         else:
             assert (row.n, row.e) == (n, e), text
+
+
+def test_rename_columns_and_csv_round_trip(spark, scratch):
+    from carbonlens.plans.checks import rename_columns
+    from carbonlens.sources.tables import read_csv
+
+    # Made-up study rows with the source's awkward headers.
+    df = spark.createDataFrame([("Reno", 1.5, 3)], ["TargetName", "GDP [billion USD]", "Number of SAMs"])
+    out = rename_columns(df)
+    assert out.columns == ["targetname", "gdp_billion_usd", "number_of_sams"]
+    out.write.option("header", True).csv(f"{scratch}/x")
+    back = read_csv(spark, f"{scratch}/x")
+    assert back.collect()[0].asDict() == {"targetname": "Reno", "gdp_billion_usd": 1.5, "number_of_sams": 3}
