@@ -180,3 +180,28 @@ SELECT url, base_name,
        left(url, length(url) - length(base_name)) AS product_dir
 FROM b
 """
+
+# The n smallest names per observation year (all names here: n is unset).
+NAMES_PER_YEAR_SQL = """
+WITH f AS (SELECT DISTINCT source_file FROM granules WHERE product = 'co2'),
+     y AS (SELECT source_file,
+                  CASE WHEN regexp_full_match(substr(split_part(source_file, '_', 3), 1, 2), '[0-9]{2}')
+                       THEN 2000 + CAST(substr(split_part(source_file, '_', 3), 1, 2) AS INTEGER) END AS year
+           FROM f)
+SELECT year, CAST(row_number() OVER (PARTITION BY year ORDER BY source_file) AS INTEGER) AS rank, source_file FROM y
+"""
+
+# Files that landed more than 30 days after their observation date, with their distinct rows.
+LATE_FILES_SQL = """
+WITH g AS (SELECT product, source_file, min(landed_at) AS first_landed_at FROM granules GROUP BY product, source_file),
+     d AS (SELECT *, CASE WHEN regexp_full_match(split_part(source_file, '_', 3), '[0-9]{6}')
+                          THEN try_strptime(split_part(source_file, '_', 3), '%y%m%d')::DATE END AS obs_date FROM g),
+     l AS (SELECT *, CAST(floor((epoch(first_landed_at) - epoch(obs_date::TIMESTAMP)) / 86400) AS INTEGER) AS delay_days
+           FROM d WHERE obs_date IS NOT NULL),
+     r AS (SELECT 'co2' AS product, source_file, count(DISTINCT row_index) AS rows FROM co2_soundings GROUP BY source_file
+           UNION ALL
+           SELECT 'sif', source_file, count(DISTINCT row_index) FROM sif_soundings GROUP BY source_file)
+SELECT l.product, l.source_file, l.obs_date, l.first_landed_at, l.delay_days, coalesce(r.rows, 0) AS rows
+FROM l LEFT JOIN r ON l.product = r.product AND l.source_file = r.source_file
+WHERE l.delay_days > 30
+"""
