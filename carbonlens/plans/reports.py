@@ -167,3 +167,13 @@ def pending_granules(
     g = a.granules.where(F.col("product") == product).groupBy("source_file").agg(F.min("landed_at").alias("first_landed_at"))
     return g.join(stored, "source_file", "left_anti")
 
+
+
+def site_monthly_sif(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly median fluorescence, soundings and passes per site: the vegetation signal beside the CO2 series."""
+    f = FX.sif_facts(Archive(spark, data_dir), with_city=False).where(F.col("datetime").isNotNull())
+    return f.groupBy("target_name", F.trunc(F.col("datetime").cast("date"), "month").alias("month")).agg(
+        F.median("daily_sif_757nm").alias("sif_median"),
+        F.count(F.lit(1)).alias("soundings"),
+        F.count_distinct("source_file").alias("passes"),
+    )
