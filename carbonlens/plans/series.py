@@ -36,6 +36,15 @@ def period(grain: str) -> Column | None:
     return {"all": None, "year": F.year(dt), "day": F.to_date(dt), "second": dt}[grain]
 
 
+def clean_labels(a: Archive) -> DataFrame:
+    """Distinct cleaned granule labels, read from the label column alone (map-side distinct).
+
+    Parsing labels from this small table, rather than from the processed
+    soundings, keeps the sounding pipeline from being computed twice.
+    """
+    return a.co2_soundings.select(N.clean_label(F.col("target_name")).alias("target_name")).distinct()
+
+
 def co2_good(a: Archive, codes: list[int]) -> DataFrame:
     s = a.co2_soundings
     return S.dedupe(S.only_valid_files(S.good(s, codes), a.granules, "co2")).withColumn(
@@ -155,8 +164,8 @@ def fossil_series(spark: SparkSession, data_dir: str, years: list[int] | None =
         first_non_null("operation_mode").alias("operation_mode"),
         first_non_null("quality_flag").alias("xco2_quality_flag"),
     )
-    parsed = N.parse_target_names(d.select("target_name"), a.countries)
-    return g.join(F.broadcast(parsed), "target_name", "left").select(
+    parsed = N.parse_target_names(clean_labels(a), a.countries)
+    return g.join(parsed, "target_name", "left").select(
         "target_name", "datetime", "xco2", "latitude", "longitude", "operation_mode", "xco2_quality_flag", "city", "country"
     )
 
@@ -179,8 +188,8 @@ def site_soundings(a: Archive, codes: list[int], catalog: str = C.DEFAULT_CATALO
     d = d.withColumn("target_name", N.clean_label(F.col("target_name")))
     d = FX.within_sites(a, d, catalog).where(F.col("site_name").startswith(FOSSIL_SITE_PREFIX))
     d = with_abbreviation(a, FX.with_local_time(a, d))
-    parsed = N.parse_target_names(d.select("target_name"), a.countries)
-    d = d.join(F.broadcast(parsed), "target_name", "left")
+    parsed = N.parse_target_names(clean_labels(a), a.countries)
+    d = d.join(parsed, "target_name", "left")
     return d.select(
         "sounding_id",
         "xco2",
