@@ -1,8 +1,9 @@
 """Fact tables kept as Parquet folders with a commit log, for safe incremental loads.
 
-Each write goes to its own run folder (`<table>/run=<id>/year=<y>/...`) and
-only counts once a row naming the run is appended to the table's commit log
-(`<table>/_log`). Readers see the committed runs only, so a job that dies
+Each write goes to its own run folder (`<table>/run=<id>/year=<y>/...`),
+with the run's distinct granule names beside it (`<table>/_files/run=<id>`),
+and only counts once a row naming the run is appended to the table's commit
+log (`<table>/_log`). Readers see the committed runs only, so a job that dies
 half-way leaves nothing visible and its files are simply loaded again by the
 next run. A reload writes a complete new run, verifies it, and then commits
 it as a replacement; the data being read is never overwritten.
@@ -81,11 +82,17 @@ class TableStore:
         return df
 
     def stored_files(self, table: str) -> DataFrame:
-        """Distinct non-null source_file values of a table; empty when the table is missing."""
-        df = self.read(table)
-        if df is None:
+        """Distinct non-null source_file values of a table; empty when the table is missing.
+
+        Read from the per-run file lists written next to each run (one row per
+        granule), so the cost grows with the number of files, not fact rows.
+        """
+        live = self.live_runs(table)
+        if not live:
             return self.spark.createDataFrame([], "source_file string")
-        return df.select("source_file").where(F.col("source_file").isNotNull()).distinct()
+        paths = [f"{self.path(table)}/_files/run={r}" for r in live]
+        files = self.spark.read.schema("source_file string").parquet(*paths)
+        return files.where(F.col("source_file").isNotNull()).distinct()
 
     def _write_run(self, table: str, df: DataFrame, run: str, partition_by_year: bool) -> int:
         target = f"{self.path(table)}/run={run}"
@@ -94,7 +101,15 @@ class TableStore:
         if partition_by_year:
             w = w.partitionBy("year")
         w.parquet(target)
-        return self.spark.read.schema(out.schema).parquet(target).count()
+        written = self.spark.read.schema(out.schema).parquet(target)
+        if "source_file" in out.columns:
+            files = written.select("source_file").where(F.col("source_file").isNotNull()).distinct()
+            files.coalesce(1).write.mode("overwrite").parquet(f"{self.path(table)}/_files/run={run}")
+        else:
+            self.spark.createDataFrame([], "source_file string").write.mode("overwrite").parquet(
+                f"{self.path(table)}/_files/run={run}"
+            )
+        return written.count()
 
     def _commit(self, table: str, run: str, action: str, rows: int) -> None:
         entry = self.spark.createDataFrame([(run, action, rows, int(time.time() * 1000))], LOG_SCHEMA)
