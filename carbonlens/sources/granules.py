@@ -93,17 +93,26 @@ def _distinct_rows(soundings: DataFrame) -> DataFrame:
     return soundings.select("source_file", "row_index").distinct()
 
 
-def granule_status(spark: SparkSession, data_dir: str, catalog: str = "2025-11") -> DataFrame:
-    """Per landed granule: deliveries, status (loaded, invalid or empty), rows read, good and inside a site."""
+def granule_status(
+    spark: SparkSession, data_dir: str, catalog: str = "2025-11", files: DataFrame | None = None
+) -> DataFrame:
+    """Per landed granule: deliveries, status (loaded, invalid or empty), rows read, good and inside a site.
+
+    `files` (column source_file) restricts the work to some granules, so an
+    incremental run only looks at files it has not loaded yet.
+    """
     from carbonlens.plans import facts as FX
 
     a = Archive(spark, data_dir)
-    g = a.granules.groupBy("product", "source_file").agg(
+    landed = a.granules if files is None else a.granules.join(files, "source_file", "left_semi")
+    g = landed.groupBy("product", "source_file").agg(
         F.count(F.lit(1)).alias("deliveries"),
         F.max((F.col("head") == F.lit(S.HDF5_SIGNATURE)).cast("int")).alias("_valid"),
     )
     parts = []
     for product, df in (("co2", a.co2_soundings), ("sif", a.sif_soundings)):
+        if files is not None:
+            df = df.join(files, "source_file", "left_semi")
         d = S.dedupe(df.select("source_file", "row_index", "mode_code", "quality_flag", "latitude", "longitude"))
         good = (F.col("quality_flag") == 0) & (F.col("mode_code") == S.SAM_CODE[product])
         inside = FX.within_sites(a, d, catalog).select("source_file", "row_index").distinct()
