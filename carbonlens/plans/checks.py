@@ -52,7 +52,7 @@ def column_name_check(spark: SparkSession, data_dir: str, tables: list[str] | No
     )
 
 
-# Reference SQL (DuckDB): emission rows whose trimmed, lower-cased name is a gazetteer name.
+# SQL stating the expected result (DuckDB dialect): emission rows whose trimmed, lower-cased name is a gazetteer name.
 NAMED_EMISSIONS_SQL = r"""
 SELECT e.* FROM emissions e
 WHERE lower(regexp_replace(e.target_name, '^[ \t\r\n\x0B\f]+|[ \t\r\n\x0B\f]+$', '', 'g')) IN (

@@ -178,7 +178,7 @@ def site_catalog_diff(spark: SparkSession, data_dir: str, old: str = C.DEFAULT_C
     return j.select("target_id", change.alias("change"), "old_name", "new_name")
 
 
-# Reference SQL (DuckDB) over the raw tables, used by the tests.
+# SQL stating the expected result (DuckDB dialect) over the raw tables, used by the tests.
 
 # Catalog editions compared site by site.
 CATALOG_CHANGES_SQL = """

@@ -139,7 +139,7 @@ INPUTS: dict[str, T.StructType] = {
     "zone_rules": ZONE_RULES,
 }
 
-# Column order of the stored fact tables (the reference's published layout).
+# Column order of the stored fact tables, as published.
 FACT_TAIL = [
     "source_file",
     "target_name",

@@ -154,7 +154,7 @@ def late_granules(spark: SparkSession, data_dir: str, threshold_days: int = 30)
     return j.select("product", "source_file", "obs_date", "first_landed_at", "delay_days", F.coalesce("rows", F.lit(0)).alias("rows"))
 
 
-# Reference SQL (DuckDB) over the raw tables, used by the tests.
+# SQL stating the expected result (DuckDB dialect) over the raw tables, used by the tests.
 
 # Payload kind of every landing-log row.
 PAYLOAD_KINDS_SQL = r"""

@@ -1,4 +1,4 @@
-"""Plain NumPy reference implementations used to check the Spark operators."""
+"""Plain NumPy versions of the spatial operations, used to check the Spark operators."""
 
 from __future__ import annotations
 

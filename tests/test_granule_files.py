@@ -1,7 +1,6 @@
 """Decoding granule files through an injected opener, and listing/triage of the archive."""
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from carbonlens.sources import granules, hdf5
 
