@@ -221,8 +221,7 @@ def write_city_profile(profile: DataFrame, path: str) -> list[str]:
     (
         profile.orderBy(F.asc_nulls_last("quadrant"), F.desc_nulls_last("annual_co2_em_mtco2"))
         .coalesce(1)
-        .write.mode("overwrite")
-        .option("header", True)
+        .write.option("header", True)
         .option("escape", '"')
         .csv(path)
     )

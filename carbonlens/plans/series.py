@@ -219,5 +219,5 @@ def site_soundings_survey(spark: SparkSession, data_dir: str, catalog: str = C.D
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a summary or extract as CSV with a header; text columns are written as text."""
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    df.write.option("header", True).option("escape", '"').csv(path)
 

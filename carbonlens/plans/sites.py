@@ -71,7 +71,7 @@ def label_sites(spark: SparkSession, data_dir: str, catalog: str = C.REVISED_CAT
 
 def write_labelled_sites(df: DataFrame, path: str) -> None:
     """Write the labelled catalog as CSV with a header."""
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    df.write.option("header", True).option("escape", '"').csv(path)
 
 
 def site_attributes_by_name(labelled: DataFrame) -> DataFrame:

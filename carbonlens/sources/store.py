@@ -64,7 +64,8 @@ class TableStore:
         return live
 
     def committed(self, table: str, run: str) -> bool:
-        return any(r["run"] == run for r in self._log(table))
+        """True when a run with this name, or an attempt of it (name + '.' + attempt), is committed."""
+        return any(r["run"] == run or r["run"].startswith(run + ".") for r in self._log(table))
 
     def exists(self, table: str) -> bool:
         return bool(self._log(table))
@@ -97,16 +98,17 @@ class TableStore:
     def _write_run(self, table: str, df: DataFrame, run: str, partition_by_year: bool) -> int:
         target = f"{self.path(table)}/run={run}"
         out = df.withColumn("year", F.year("datetime")) if partition_by_year else df
-        w = out.write.mode("overwrite")
+        # Run folders are new for every attempt, so nothing is ever overwritten.
+        w = out.write.mode("errorifexists")
         if partition_by_year:
             w = w.partitionBy("year")
         w.parquet(target)
         written = self.spark.read.schema(out.schema).parquet(target)
         if "source_file" in out.columns:
             files = written.select("source_file").where(F.col("source_file").isNotNull()).distinct()
-            files.coalesce(1).write.mode("overwrite").parquet(f"{self.path(table)}/_files/run={run}")
+            files.coalesce(1).write.mode("errorifexists").parquet(f"{self.path(table)}/_files/run={run}")
         else:
-            self.spark.createDataFrame([], "source_file string").write.mode("overwrite").parquet(
+            self.spark.createDataFrame([], "source_file string").write.mode("errorifexists").parquet(
                 f"{self.path(table)}/_files/run={run}"
             )
         return written.count()
@@ -121,12 +123,13 @@ class TableStore:
         A run already committed (a replayed batch) is skipped, and an empty run
         is not committed, so the table never lists runs without files.
         """
-        run = run or uuid.uuid4().hex
-        if self.committed(table, run):
+        if run is not None and self.committed(table, run):
             return 0
-        n = self._write_run(table, df, run, partition_by_year)
+        # Each attempt writes its own folder: a replay after a crash never touches the earlier attempt.
+        attempt = uuid.uuid4().hex if run is None else f"{run}.{uuid.uuid4().hex[:8]}"
+        n = self._write_run(table, df, attempt, partition_by_year)
         if n > 0:
-            self._commit(table, run, APPEND, n)
+            self._commit(table, attempt, APPEND, n)
         return n
 
     def replace(self, table: str, df: DataFrame, expected_rows: int | None = None, partition_by_year: bool = True) -> int:

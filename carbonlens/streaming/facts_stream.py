@@ -6,8 +6,9 @@ together), so the per-file snapshot gate is decided inside the batch. The
 batch is de-duplicated, files already stored are skipped (a re-delivery adds
 nothing), and the rest is built exactly like the batch ingest and committed
 to the store as a run named after the batch id: a batch replayed after a
-failure finds its run committed and writes nothing, so a restart from the
-checkpoint neither loses nor repeats rows.
+failure finds its run committed and writes nothing (an uncommitted earlier
+attempt stays invisible), so a restart from the checkpoint neither loses nor
+repeats rows.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ def process_batch(
     table = FACT_TABLES[product]
     run = f"batch-{batch_id:012d}"
     if store.committed(table, run):
-        return 0
+        return 0  # a replayed batch whose rows are already committed
     fresh = batch.join(store.stored_files(table), "source_file", "left_anti")
     if product == "co2":
         rows = FX.co2_facts(archive, catalog, soundings=fresh)

@@ -1,5 +1,6 @@
 """Write paths: incremental ingest, reload, exports and the streaming ingest."""
 
+import glob
 import os
 from collections import Counter
 
@@ -82,6 +83,7 @@ def test_export_round_trip(spark, sf001, scratch):
     totals = {r.table_name: r.n for r in rep.groupBy("table_name").agg(F.sum("rows").alias("n")).collect()}
     assert totals["co2_sam"] == store.read("co2_sam").count()
     assert totals["sif_sam"] == store.read("sif_sam").count()
-    back = spark.read.schema(jobs.FACT_SCHEMA["co2"]).option("header", True).csv(f"{scratch}/exp/csv/co2_sam")
+    (export_dir,) = glob.glob(f"{scratch}/exp/export-*")
+    back = spark.read.schema(jobs.FACT_SCHEMA["co2"]).option("header", True).csv(f"{export_dir}/csv/co2_sam")
     assert back.count() == totals["co2_sam"]
     assert back.where(F.col("source_file").startswith("b'")).count() == 0
