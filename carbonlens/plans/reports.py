@@ -177,3 +177,26 @@ def site_monthly_sif(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("soundings"),
         F.count_distinct("source_file").alias("passes"),
     )
+
+
+def site_yearly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site and UTC year: median CO2, soundings, and the change against the site's previous observed year.
+
+    Medians are the distributed exact ones; the change is a lag over at most
+    one row per year and site, a tiny window.
+    """
+    from carbonlens.operators.quantiles import exact_medians
+
+    f = FX.co2_facts(Archive(spark, data_dir), with_city=False).where(F.col("datetime").isNotNull())
+    f = f.select("target_name", F.year("datetime").alias("year"), "xco2")
+    counts = f.groupBy("target_name", "year").agg(F.count(F.lit(1)).alias("soundings"))
+    med = exact_medians(f, ["target_name", "year"], ["xco2"])
+    y = counts.join(med, ["target_name", "year"], "left")
+    w = Window.partitionBy("target_name").orderBy("year")
+    return y.select(
+        "target_name",
+        F.col("year").cast("int").alias("year"),
+        F.col("xco2_median"),
+        "soundings",
+        (F.col("xco2_median") - F.lag("xco2_median").over(w)).alias("change_ppm"),
+    )

@@ -51,3 +51,32 @@ def test_column_size_profile(spark, sf001):
         assert got.loc[c, "bytes"] == want, c
     ranked = sorted(got.index, key=lambda c: (-got.loc[c, "bytes"], c))
     assert list(got.sort_values("rank").index) == ranked
+
+
+def test_site_yearly_trend(spark, sf001):
+    got = reports.site_yearly_trend(spark, sf001).toPandas()
+    f = facts.co2_facts(Archive(spark, sf001), with_city=False).toPandas().dropna(subset=["datetime"])
+    f["year"] = f.datetime.dt.year
+    want = f.groupby(["target_name", "year"]).xco2.agg(["median", "size"]).reset_index().sort_values(["target_name", "year"])
+    want["change"] = want.groupby("target_name")["median"].diff()
+    got = got.sort_values(["target_name", "year"]).reset_index(drop=True)
+    want = want.reset_index(drop=True)
+    assert list(got.soundings) == list(want["size"])
+    np.testing.assert_allclose(got.xco2_median.astype(float), want["median"], rtol=1e-12, equal_nan=True)
+    np.testing.assert_allclose(got.change_ppm.astype(float), want["change"], rtol=1e-9, atol=1e-9, equal_nan=True)
+
+
+def test_local_time_labels_use_zone_rules(spark, sf001):
+    from carbonlens.plans import places
+
+    got = places.local_time_labels(spark, sf001).toPandas()
+    times = places.local_times(spark, sf001).toPandas().set_index(["source_file", "row_index"])
+    rules = spark.read.parquet(f"{sf001}/zone_rules.parquet").toPandas()
+    for r in got.sample(n=min(400, len(got)), random_state=3).itertuples():
+        t = times.loc[(r.source_file, r.row_index)]
+        if r.tz == "UTC":
+            assert r.abbr == "UTC"
+            continue
+        m = rules[(rules.tz == r.tz) & (rules.from_utc <= t.datetime) & (t.datetime < rules.to_utc)]
+        assert r.abbr == (m.abbr.iloc[0] if len(m) else None)
+        assert r.local_text == t.local_time.strftime("%m/%d/%y %H:%M")
