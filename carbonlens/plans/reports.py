@@ -7,6 +7,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from carbonlens.operators.broadcast import materialize
+from carbonlens.operators.quantiles import exact_medians
 from carbonlens.plans import context as C
 from carbonlens.plans import facts as FX
 from carbonlens.plans.refresh import nulls_last
@@ -91,22 +93,34 @@ def first_per_coordinate(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_per_coordinate_of(FX.co2_facts(Archive(spark, data_dir)), ["source_file", "datetime", "target_name"])
 
 
+def grouped_with_median(df: DataFrame, keys: list[str], value: str, out: str, *aggs) -> DataFrame:
+    """Partial aggregates per group joined with the distributed exact median of `value`."""
+    f = materialize(df)
+    base = f.groupBy(*keys).agg(*aggs)
+    med = exact_medians(f, keys, [value]).withColumnRenamed(f"{value}_median", out)
+    return base.join(med, keys, "left")
+
+
+def _monthly(df: DataFrame, value: str, out: str) -> DataFrame:
+    f = df.where(F.col("datetime").isNotNull()).select(
+        "target_name", F.trunc(F.col("datetime").cast("date"), "month").alias("month"), value, "source_file"
+    )
+    g = grouped_with_median(
+        f, ["target_name", "month"], value, out, F.count(F.lit(1)).alias("soundings"), F.count_distinct("source_file").alias("passes")
+    )
+    return g.select("target_name", "month", out, "soundings", "passes")
+
+
 def site_monthly_xco2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly median CO2, soundings and passes per site."""
-    f = FX.co2_facts(Archive(spark, data_dir), with_city=False).where(F.col("datetime").isNotNull())
-    return f.groupBy("target_name", F.trunc(F.col("datetime").cast("date"), "month").alias("month")).agg(
-        F.median("xco2").alias("xco2_median"),
-        F.count(F.lit(1)).alias("soundings"),
-        F.count_distinct("source_file").alias("passes"),
-    )
+    return _monthly(FX.co2_facts(Archive(spark, data_dir), with_city=False), "xco2", "xco2_median")
 
 
 def site_local_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Soundings, median CO2 and share per site and local hour of day."""
     f = FX.co2_facts(Archive(spark, data_dir), with_city=False).where(F.col("local_time").isNotNull())
-    g = f.groupBy("target_name", F.hour("local_time").alias("local_hour")).agg(
-        F.count(F.lit(1)).alias("soundings"), F.median("xco2").alias("xco2_median")
-    )
+    f = f.select("target_name", F.hour("local_time").alias("local_hour"), "xco2")
+    g = grouped_with_median(f, ["target_name", "local_hour"], "xco2", "xco2_median", F.count(F.lit(1)).alias("soundings"))
     # At most 24 hour groups per site, so the per-site total is a small window.
     total = F.sum("soundings").over(Window.partitionBy("target_name"))
     return g.withColumn("share", F.col("soundings") / total).select(
@@ -117,13 +131,12 @@ def site_local_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def co2_sif_site_days(spark: SparkSession, data_dir: str, catalog: str = C.DEFAULT_CATALOG) -> DataFrame:
     """Per site and UTC day seen by both products: CO2 and fluorescence medians and counts."""
     a = Archive(spark, data_dir)
-    co2 = FX.co2_facts(a, catalog, with_city=False).groupBy("target_name", F.to_date("datetime").alias("day")).agg(
-        F.median("xco2").alias("xco2_median"), F.count(F.lit(1)).alias("co2_soundings")
-    )
-    sif = FX.sif_facts(a, catalog, with_city=False).groupBy("target_name", F.to_date("datetime").alias("day")).agg(
-        F.median("daily_sif_757nm").alias("sif_median"), F.count(F.lit(1)).alias("sif_soundings")
-    )
-    return co2.where(F.col("day").isNotNull()).join(sif, ["target_name", "day"], "inner")
+    keys = ["target_name", "day"]
+    c = FX.co2_facts(a, catalog, with_city=False).select("target_name", F.to_date("datetime").alias("day"), "xco2")
+    s = FX.sif_facts(a, catalog, with_city=False).select("target_name", F.to_date("datetime").alias("day"), "daily_sif_757nm")
+    co2 = grouped_with_median(c.where(F.col("day").isNotNull()), keys, "xco2", "xco2_median", F.count(F.lit(1)).alias("co2_soundings"))
+    sif = grouped_with_median(s.where(F.col("day").isNotNull()), keys, "daily_sif_757nm", "sif_median", F.count(F.lit(1)).alias("sif_soundings"))
+    return co2.join(sif, keys, "inner").select(*keys, "xco2_median", "co2_soundings", "sif_median", "sif_soundings")
 
 
 def sams_per_site(spark: SparkSession, data_dir: str, catalog: str = C.REVISED_CATALOG) -> DataFrame:
@@ -171,12 +184,7 @@ def pending_granules(
 
 def site_monthly_sif(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly median fluorescence, soundings and passes per site: the vegetation signal beside the CO2 series."""
-    f = FX.sif_facts(Archive(spark, data_dir), with_city=False).where(F.col("datetime").isNotNull())
-    return f.groupBy("target_name", F.trunc(F.col("datetime").cast("date"), "month").alias("month")).agg(
-        F.median("daily_sif_757nm").alias("sif_median"),
-        F.count(F.lit(1)).alias("soundings"),
-        F.count_distinct("source_file").alias("passes"),
-    )
+    return _monthly(FX.sif_facts(Archive(spark, data_dir), with_city=False), "daily_sif_757nm", "sif_median")
 
 
 def site_yearly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,8 +193,6 @@ def site_yearly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     Medians are the distributed exact ones; the change is a lag over at most
     one row per year and site, a tiny window.
     """
-    from carbonlens.operators.quantiles import exact_medians
-
     f = FX.co2_facts(Archive(spark, data_dir), with_city=False).where(F.col("datetime").isNotNull())
     f = f.select("target_name", F.year("datetime").alias("year"), "xco2")
     counts = f.groupBy("target_name", "year").agg(F.count(F.lit(1)).alias("soundings"))

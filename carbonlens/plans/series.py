@@ -88,13 +88,16 @@ def target_daily_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median CO2 per cleaned target label and UTC day over good snapshot-mode soundings."""
     a = Archive(spark, data_dir)
     d = co2_good(a, [S.SAM_CODE["co2"]]).withColumn("target_name", N.clean_label(F.col("target_name")))
-    return d.groupBy("target_name", F.to_date("datetime").alias("day")).agg(
-        F.median("xco2").alias("xco2"),
+    f = materialize(d.select("target_name", F.to_date("datetime").alias("day"), "xco2", "latitude", "longitude", "datetime"))
+    keys = ["target_name", "day"]
+    base = f.groupBy(*keys).agg(
         F.avg("latitude").alias("latitude"),
         F.avg("longitude").alias("longitude"),
         F.count(F.lit(1)).alias("soundings"),
         F.min("datetime").alias("first_time"),
     )
+    med = exact_medians(f, keys, ["xco2"]).withColumnRenamed("xco2_median", "xco2")
+    return base.join(med, keys, "left").select(*keys, "xco2", "latitude", "longitude", "soundings", "first_time")
 
 
 def sequence_names(a: Archive) -> DataFrame:
