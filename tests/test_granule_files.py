@@ -69,3 +69,21 @@ def test_validate_granules_kinds(spark, sf01):
     for head, kind in heads.items():
         want = "hdf5" if head == b"\x89HDF\r\n\x1a\n" else ("html" if head.startswith((b"<!DOCTYP", b"<html")) else "invalid")
         assert kind == want
+
+
+def test_granule_status_matches_pandas(spark, odd):
+    got = granules.granule_status(spark, odd).toPandas().set_index(["product", "source_file"])
+    g = spark.read.parquet(f"{odd}/granules.parquet").toPandas()
+    g["valid"] = g["head"].apply(bytes) == b"\x89HDF\r\n\x1a\n"
+    per = g.groupby(["product", "source_file"]).agg(deliveries=("valid", "size"), valid=("valid", "any"))
+    assert len(got) == len(per)
+    for product, table, sam in (("co2", "co2_soundings", 4), ("sif", "sif_soundings", 3)):
+        s = spark.read.parquet(f"{odd}/{table}.parquet").toPandas().drop_duplicates(["source_file", "row_index"])
+        read = s.groupby("source_file").size()
+        good = s[(s.quality_flag == 0) & (s.mode_code == sam)].groupby("source_file").size()
+        for (p, f), r in per.loc[[product]].iterrows():
+            row = got.loc[(p, f)]
+            want_status = "invalid" if not r.valid else ("empty" if f not in read.index else "loaded")
+            assert row.status == want_status, f
+            assert row.deliveries == r.deliveries
+            assert row.rows_read == int(read.get(f, 0)) and row.rows_good == int(good.get(f, 0))
