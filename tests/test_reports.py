@@ -80,3 +80,18 @@ def test_local_time_labels_use_zone_rules(spark, sf001):
         m = rules[(rules.tz == r.tz) & (rules.from_utc <= t.datetime) & (t.datetime < rules.to_utc)]
         assert r.abbr == (m.abbr.iloc[0] if len(m) else None)
         assert r.local_text == t.local_time.strftime("%m/%d/%y %H:%M")
+
+
+def test_pending_granules_laws(spark, sf01):
+    from pyspark.sql import functions as F
+
+    pending = {r.source_file for r in reports.pending_granules(spark, sf01).collect()}
+    g = spark.read.parquet(f"{sf01}/granules.parquet").where("product = 'co2'")
+    cut = F.lit("2024-01-01 00:00:00").cast("timestamp_ntz").cast("timestamp")
+    before = {r.source_file for r in g.where(F.col("landed_at") < cut).select("source_file").distinct().collect()}
+    every = {r.source_file for r in g.select("source_file").distinct().collect()}
+    assert every - before <= pending  # files landed only after the cut-off are pending
+    stored = {r.source_file for r in facts.build_co2_facts(spark, sf01).select("source_file").distinct().collect()}
+    assert not (stored & before & pending)  # a file loaded before the cut-off is never pending
+    valid = {r.source_file for r in g.where(F.col("head") == F.lit(b"\x89HDF\r\n\x1a\n")).select("source_file").distinct().collect()}
+    assert every - valid <= pending  # invalid payloads are never stored
