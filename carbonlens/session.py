@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: UTC session clock, adaptive execution with skew
@@ -47,10 +50,14 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, checkpoint_dir: s
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job output (spark.checkpoint.dir).
 
-    Jobs never fall back to a machine-local folder: without the setting they
-    fail, because output on one executor's disk would not survive its loss.
+    Only a session on one machine gets a fresh temporary folder where the
+    setting is missing. On a cluster that is an error, because output on one
+    machine's disk is invisible to the others and would not survive its loss.
     """
-    d = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder that driver and executors share")
+        d = tempfile.mkdtemp(prefix="run-")
+        spark.sparkContext.setCheckpointDir(d)
     return d.rstrip("/")
