@@ -52,7 +52,8 @@ def copies(docs: DataFrame, key: str = "doc_id", text: str = "text", bits: int =
     suspects = tested.where("suspect").select("doc_id", "n_chars", "digest")
     best = F.max(F.struct(F.col("n_chars"), (-F.col("doc_id")).alias("id")))
     groups = suspects.groupBy("digest").agg((-best["id"]).alias("keep_id"), F.count("*").alias("group_size"))
-    repeated = suspects.join(groups, "digest").select("doc_id", "digest", "keep_id", "group_size")
+    # Written first, the groups leave the join free to split the rows of a very large group.
+    repeated = suspects.join(saved(groups, "groups"), "digest").select("doc_id", "digest", "keep_id", "group_size")
     return unique.unionByName(repeated).select(
         "doc_id",
         "keep_id",
