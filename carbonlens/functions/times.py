@@ -29,7 +29,7 @@ def sounding_time(sounding_id: Column) -> Column:
     """
     d = _id_digits(sounding_id)
     return F.when(
-        F.length(d) >= 14,
+        (F.length(d) >= 14) & (_part(d, 13, 2) < 60),
         F.try_make_timestamp_ntz(
             _part(d, 1, 4), _part(d, 5, 2), _part(d, 7, 2), _part(d, 9, 2), _part(d, 11, 2), _part(d, 13, 2)
         ),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from carbonlens.functions.names import clean_label, needs_rename, snake_case
 from carbonlens.operators.broadcast import bounded
-from carbonlens.sources.tables import Archive
+from carbonlens.sources.tables import Archive, columns_of
 
 
 def _norm(c: str):
@@ -42,10 +42,9 @@ CHECKED_TABLES = ["emissions", "gdp", "sites", "cities"]
 
 def column_name_check(spark: SparkSession, data_dir: str, tables: list[str] | None = None) -> DataFrame:
     """Each column of each table (1-based position) with its snake_case name and a flag for awkward names."""
-    a = Archive(spark, data_dir)
     rows = []
     for t in tables or CHECKED_TABLES:
-        for i, c in enumerate(a.table(t).columns, start=1):
+        for i, c in enumerate(columns_of(spark, data_dir, t), start=1):
             rows.append((t, i, c, snake_case(c), needs_rename(c)))
     return spark.createDataFrame(
         rows, "table_name string, position int, column_name string, new_name string, flagged boolean"

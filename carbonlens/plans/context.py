@@ -30,8 +30,20 @@ REVISED_CATALOG = "2026-04"
 _CACHE: dict[tuple, object] = {}
 
 
+def _files(archive: Archive, table: str) -> tuple:
+    """What tells whether a table's files have changed: their number, bytes and last change."""
+    files = archive.table(table).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return tuple(files.agg(F.count("*"), F.sum("file_size"), F.max("file_modification_time")).first())
+
+
+# The tables that each kind of index is built from.
+_BUILT_FROM = {"sites": ("sites",), "zones": ("zones",), "cities-sites": ("cities", "sites"), "coast": ("land", "sites")}
+
+
 def _cached(archive: Archive, key: tuple, build):
-    k = (archive.spark.sparkContext.applicationId, archive.data_dir, *key)
+    """The index under `key`, built anew when its input files have changed."""
+    files = tuple(_files(archive, t) for t in _BUILT_FROM[key[0]])
+    k = (archive.spark.sparkContext.applicationId, archive.data_dir, *key, *files)
     if k not in _CACHE:
         _CACHE[k] = build()
     return _CACHE[k]
@@ -115,21 +127,17 @@ def city_index_for_sites(archive: Archive, catalog: str | None = None, metric: s
     )
 
 
-def city_index_for_points(archive: Archive, points: DataFrame, x: str, y: str, metric: str, key: tuple) -> NearestIndex:
-    """Nearest-city lists for the cells holding a given set of points."""
-    return _cached(
-        archive,
-        ("cities-points", metric, *key),
-        lambda: NearestIndex(
-            _city_items(archive),
-            metric=metric,
-            cell_size=CITY_CELL_DEG,
-            id_col="city_id",
-            payload_cols=CITY_PAYLOAD,
-            x_col="longitude",
-            y_col="latitude",
-            query_cells=point_cells(points, x, y, CITY_CELL_DEG, metric),
-        ),
+def city_index_for_points(archive: Archive, points: DataFrame, x: str, y: str, metric: str) -> NearestIndex:
+    """Nearest-city lists for the cells that hold the given points now. Not kept: later points can lie elsewhere."""
+    return NearestIndex(
+        _city_items(archive),
+        metric=metric,
+        cell_size=CITY_CELL_DEG,
+        id_col="city_id",
+        payload_cols=CITY_PAYLOAD,
+        x_col="longitude",
+        y_col="latitude",
+        query_cells=point_cells(points, x, y, CITY_CELL_DEG, metric),
     )
 
 

@@ -28,7 +28,7 @@ def _nearest(spark: SparkSession, data_dir: str, metric: str) -> DataFrame:
     a = Archive(spark, data_dir)
     pts = _positioned_soundings(a)
     raw = a.co2_soundings.select("latitude", "longitude")
-    idx = C.city_index_for_points(a, raw, "longitude", "latitude", metric, ("co2-soundings",))
+    idx = C.city_index_for_points(a, raw, "longitude", "latitude", metric)
     n = FX.with_nearest_city(idx, pts, id_col="city_id")
     return n.select("source_file", "row_index", "city_id", "city", "country", "population")
 

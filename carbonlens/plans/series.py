@@ -218,9 +218,3 @@ def site_soundings_sam(spark: SparkSession, data_dir: str, catalog: str = C.DEFA
 def site_soundings_survey(spark: SparkSession, data_dir: str, catalog: str = C.DEFAULT_CATALOG) -> DataFrame:
     """Good nadir and glint CO2 soundings inside fossil sites, with local time text and zone abbreviation."""
     return site_soundings(Archive(spark, data_dir), S.SURVEY_CODES, catalog)
-
-
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write a summary or extract as CSV with a header; text columns are written as text."""
-    df.write.option("header", True).option("escape", '"').csv(path)
-

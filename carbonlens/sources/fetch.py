@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import time
+import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 
@@ -28,8 +29,11 @@ FETCH_SCHEMA = "url string, path string, status int, attempts int, bytes long, e
 
 def http_transport(url: str, token: str | None) -> tuple[int, bytes]:
     req = urllib.request.Request(url, headers={"Authorization": f"Bearer {token}"} if token else {})
-    with urllib.request.urlopen(req, timeout=120) as r:
-        return r.status, r.read()
+    try:
+        with urllib.request.urlopen(req, timeout=120) as r:
+            return r.status, r.read()
+    except urllib.error.HTTPError as e:  # an answer, if not the file: its status is reported
+        return e.code, b""
 
 
 def _fetch_one(url: str, out_dir: str, token: str | None, transport: Transport, retries: int, wait_s: float):

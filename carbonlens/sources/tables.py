@@ -16,6 +16,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.INPUTS[name]).parquet(table_path(data_dir, name))
 
 
+def columns_of(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    """Column names as they stand in a table's own files."""
+    return spark.read.parquet(table_path(data_dir, name)).columns
+
+
 class Archive:
     """Lazy handles on every input table under one folder.
 
@@ -82,11 +87,24 @@ class Archive:
 def read_csv(spark: SparkSession, path: str, schema=None, header: bool = True) -> DataFrame:
     """Read CSV with a declared schema (or inferred types when none is given), double-quote escaped.
 
-    Headerless files without a schema are read as strings (_c0, _c1, ...).
+    Headerless files without a schema are read as strings (_c0, _c1, ...). A
+    blank field is null and a quoted empty one is an empty text, as `write_csv`
+    writes them.
     """
-    r = spark.read.option("header", header).option("escape", '"')
+    r = spark.read.option("header", header).option("escape", '"').option("nullValue", "\0")
     if schema is not None:
         r = r.schema(schema)
     elif header:
         r = r.option("inferSchema", True)
     return r.csv(path)
+
+
+def write_csv(df: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Write CSV with a header that `read_csv` reads back as the same rows.
+
+    Times keep their microseconds, texts their spaces, and null differs from empty.
+    """
+    w = df.write.option("header", True).option("escape", '"')
+    w = w.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+    w = w.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+    (w.partitionBy(partition_by) if partition_by else w).csv(path)

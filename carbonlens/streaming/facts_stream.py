@@ -13,6 +13,8 @@ repeats rows.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from carbonlens import schemas
@@ -20,7 +22,7 @@ from carbonlens.plans import context as C
 from carbonlens.plans import facts as FX
 from carbonlens.plans.jobs import FACT_SCHEMA, FACT_TABLES, store_for
 from carbonlens.sources.store import TableStore
-from carbonlens.sources.tables import Archive
+from carbonlens.sources.tables import Archive, table_path
 
 SOURCE_SCHEMA = {"co2": schemas.CO2_SOUNDINGS, "sif": schemas.SIF_SOUNDINGS}
 SOURCE_TABLE = {"co2": "co2_soundings", "sif": "sif_soundings"}
@@ -49,15 +51,18 @@ def run_stream(
     store: TableStore,
     checkpoint: str,
     product: str = "co2",
-    glob: str | None = None,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     catalog: str = C.DEFAULT_CATALOG,
 ) -> None:
-    """Consume every sounding file available in `source_dir` (trigger availableNow) into the store."""
+    """Consume every sounding file available in `source_dir` (trigger availableNow) into the store.
+
+    All files that have arrived form one batch, unless `max_files_per_trigger`
+    bounds it. A bound needs files that each hold whole granules.
+    """
     archive = Archive(spark, data_dir)
-    reader = spark.readStream.schema(SOURCE_SCHEMA[product]).option("maxFilesPerTrigger", max_files_per_trigger)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
+    reader = spark.readStream.schema(SOURCE_SCHEMA[product])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     src = reader.parquet(source_dir)
     q = (
         src.writeStream.foreachBatch(lambda df, bid: process_batch(archive, store, product, df, bid, catalog))
@@ -72,12 +77,11 @@ def _stream_query(spark: SparkSession, data_dir: str, product: str) -> DataFrame
     store = store_for(spark, data_dir, "stream")
     run_stream(
         spark,
-        data_dir,
+        re.sub(r"(.)$", r"[\1]", table_path(data_dir, SOURCE_TABLE[product])),  # as a pattern, it may be a file or a folder
         data_dir,
         store,
         f"{store.root}/_checkpoint/{product}",
         product,
-        glob=f"{SOURCE_TABLE[product]}.parquet",
     )
     df = store.read(FACT_TABLES[product], FACT_SCHEMA[product])
     return df if df is not None else spark.createDataFrame([], FACT_SCHEMA[product])

@@ -29,3 +29,16 @@ def test_fetch_retries_and_reports(spark, scratch):
     assert sorted(os.listdir(out)) == ["flaky.nc4", "ok.nc4"]
     listed = {r.source_file: r for r in fetch.list_granule_files(spark, out).collect()}
     assert set(listed) == {"flaky.nc4", "ok.nc4"}
+
+
+def test_error_reply_keeps_its_status(monkeypatch):
+    import urllib.error
+    import urllib.request
+
+    from carbonlens.sources import fetch
+
+    def missing(request, timeout):
+        raise urllib.error.HTTPError(request.full_url, 404, "Not Found", None, None)
+
+    monkeypatch.setattr(urllib.request, "urlopen", missing)
+    assert fetch.http_transport("http://localhost/none.nc4", None) == (404, b"")

@@ -137,3 +137,11 @@ def test_rename_columns_and_csv_round_trip(spark, scratch):
     out.write.option("header", True).csv(f"{scratch}/x")
     back = read_csv(spark, f"{scratch}/x")
     assert back.collect()[0].asDict() == {"targetname": "Reno", "gdp_billion_usd": 1.5, "number_of_sams": 3}
+
+
+def test_second_sixty_is_no_time(spark):
+    from carbonlens.functions import times
+
+    ids = spark.createDataFrame([(2019080600576011,), (2019080600575911,)], "id long")
+    got = [r.t for r in ids.select(times.sounding_time(F.col("id")).alias("t")).collect()]
+    assert got[0] is None and got[1].second == 59

@@ -7,8 +7,9 @@ from collections import Counter
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from carbonlens.plans import facts, jobs, refresh
+from carbonlens.plans import checks, facts, jobs, places, refresh
 from carbonlens.sources.store import TableStore
+from carbonlens.sources.tables import read_csv, write_csv
 from carbonlens.streaming import facts_stream
 
 
@@ -21,7 +22,7 @@ def test_ingest_is_idempotent_and_equals_the_plan(spark, sf001, scratch):
     first = jobs.ingest(spark, sf001, store, "co2")
     again = jobs.ingest(spark, sf001, store, "co2")
     assert first.rows_written > 0
-    assert again.rows_written == 0
+    assert again.rows_written == again.pending_files == 0
     stored = store.read("co2_sam", jobs.FACT_SCHEMA["co2"])
     assert _sorted(stored) == _sorted(facts.build_co2_facts(spark, sf001))
     status = store.read("granule_status_co2")
@@ -46,6 +47,9 @@ def test_reload_replaces_and_keeps_law(spark, sf001, scratch):
     assert rep.written == rep.matched + rep.fallback
     got = store.read("co2_sam", jobs.FACT_SCHEMA["co2"])
     assert _sorted(got) == _sorted(refresh.refresh_facts(spark, sf001))
+    # Files whose rows the refresh dropped are settled all the same.
+    assert jobs.ingest(spark, sf001, store, "co2").rows_written == 0
+    assert store.read("co2_sam").count() == rep.written
 
 
 def test_reload_of_missing_table_changes_nothing(spark, sf001, scratch):
@@ -84,6 +88,65 @@ def test_export_round_trip(spark, sf001, scratch):
     assert totals["co2_sam"] == store.read("co2_sam").count()
     assert totals["sif_sam"] == store.read("sif_sam").count()
     (export_dir,) = glob.glob(f"{scratch}/exp/export-*")
-    back = spark.read.schema(jobs.FACT_SCHEMA["co2"]).option("header", True).csv(f"{export_dir}/csv/co2_sam")
-    assert back.count() == totals["co2_sam"]
-    assert back.where(F.col("source_file").startswith("b'")).count() == 0
+    for product, table in jobs.FACT_TABLES.items():
+        back = read_csv(spark, f"{export_dir}/csv/{table}", jobs.FACT_SCHEMA[product])
+        assert _sorted(back) == _sorted(store.read(table, jobs.FACT_SCHEMA[product]))
+
+
+def test_csv_keeps_times_spaces_and_nulls(spark, scratch):
+    rows = spark.sql("""SELECT ' a\t' AS t, timestamp_ntz'2020-01-02 03:04:05.123456' AS at UNION ALL
+        SELECT '', null UNION ALL SELECT null, timestamp_ntz'2020-01-02' UNION ALL SELECT 'say "x", y', null""")
+    write_csv(rows, f"{scratch}/csv")
+    assert _sorted(read_csv(spark, f"{scratch}/csv", rows.schema)) == _sorted(rows)
+
+
+def _copied(root, scratch):
+    """The tables under a folder of the test's own, as links, so that one can be replaced."""
+    data = f"{scratch}/data"
+    os.makedirs(data)
+    for name in os.listdir(root):
+        os.symlink(f"{root}/{name}", f"{data}/{name}")
+    return data
+
+
+def test_invalid_file_is_loaded_once_delivered_intact(spark, sf001, scratch):
+    data, store = _copied(sf001, scratch), TableStore(spark, f"{scratch}/store")
+    landed = pq.read_table(f"{sf001}/granules.parquet").to_pandas()
+    name = facts.build_co2_facts(spark, sf001).groupBy("source_file").count().orderBy("source_file").first()["source_file"]
+    os.unlink(f"{data}/granules.parquet")
+    broken = landed.copy()
+    broken.loc[broken.source_file == name, "head"] = b"<html>"  # as if an error page had been stored
+    broken.to_parquet(f"{data}/granules.parquet")
+    jobs.ingest(spark, data, store, "co2")
+    assert store.read("co2_sam").where(F.col("source_file") == name).count() == 0
+    landed.to_parquet(f"{data}/granules.parquet")
+    spark.catalog.refreshByPath(data)
+    assert jobs.ingest(spark, data, store, "co2").pending_files == 1
+    assert _sorted(store.read("co2_sam", jobs.FACT_SCHEMA["co2"])) == _sorted(facts.build_co2_facts(spark, sf001))
+
+
+def test_stream_reads_tables_of_many_part_files(spark, sf001, scratch):
+    data = _copied(sf001, scratch)
+    os.unlink(f"{data}/co2_soundings.parquet")
+    spark.read.parquet(f"{sf001}/co2_soundings.parquet").repartition(5).write.parquet(f"{data}/co2_soundings.parquet")
+    want = _sorted(facts.build_co2_facts(spark, sf001))
+    assert _sorted(facts_stream.stream_co2_facts(spark, data)) == want
+    assert _sorted(facts_stream.stream_co2_facts(spark, sf001)) == want
+
+
+def test_nearest_city_of_soundings_that_land_later(spark, sf001, scratch):
+    data = _copied(sf001, scratch)
+    os.unlink(f"{data}/co2_soundings.parquet")
+    every = pq.read_table(f"{sf001}/co2_soundings.parquet")
+    pq.write_table(every.slice(0, 50), f"{data}/co2_soundings.parquet")
+    places.nearest_city(spark, data).count()
+    pq.write_table(every, f"{data}/co2_soundings.parquet")
+    spark.catalog.refreshByPath(data)
+    later = places.nearest_city(spark, data)
+    assert later.count() > 50 and later.where("city_id is null").count() == 0
+
+
+def test_column_names_are_read_from_the_files(spark, scratch):
+    spark.sql("SELECT 1 AS `gdp 2022`, 2 AS ok").write.parquet(f"{scratch}/gdp.parquet")
+    rows = checks.column_name_check(spark, scratch, ["gdp"]).orderBy("position").collect()
+    assert [(r.column_name, r.new_name, r.flagged) for r in rows] == [("gdp 2022", "gdp_2022", True), ("ok", "ok", False)]
