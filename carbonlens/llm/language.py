@@ -26,57 +26,58 @@ from pyspark.sql import functions as F
 from carbonlens.llm.common import documents
 
 UNKNOWN = "und"
-LONGEST_GRAM = 5
-# The model is fitted on so many labelled documents of each language, chosen by the hash of their texts.
+LONGEST_GRAM = 4
+# The model is fitted on about so many labelled documents of each language, chosen by the hash of their texts.
 SAMPLED_PER_LANGUAGE = 3000
 WORDS_PER_LANGUAGE = 20_000
 GRAMS_PER_LANGUAGE = 20_000
 _LETTERS = re.compile(r"[^\W\d_]+")
-_REMEMBERED = 400_000
+_REMEMBERED = 300_000
 
 
 @dataclass
 class LanguageModel:
-    """Log frequencies by language for words and for n-grams; ` ` marks a word's start and end in an n-gram."""
+    """Log frequencies in each language, one row of `table` for each word and n-gram; row 0 is for the unknown.
+
+    ` ` marks a word's start and end in an n-gram.
+    """
 
     languages: list[str]
-    words: dict[str, np.ndarray]
-    grams: dict[str, np.ndarray]
-    unseen: np.ndarray
+    words: dict[str, int]
+    grams: dict[str, int]
+    table: np.ndarray
 
-    def word(self, word: str) -> np.ndarray:
+    def rows(self, word: str) -> list[int]:
+        """The rows whose mean stands for a word: its own, or those of the longest n-grams from each character on."""
         if (known := self.words.get(word)) is not None:
-            return known
+            return [known]
         text, grams, found = f" {word} ", self.grams, []
         for i in range(len(text) - 1):
-            for n in range(min(LONGEST_GRAM, len(text) - i), 0, -1):
+            for n in range(LONGEST_GRAM, 0, -1):
                 if (gram := grams.get(text[i : i + n])) is not None:
                     found.append(gram)
                     break
-        return sum(found) / len(found) if found else self.unseen
+        return found or [0]
 
 
-def _log_frequencies(counts: dict[str, Counter], languages: list[str], most: int) -> dict[str, np.ndarray]:
-    """The `most` common keys of each language with their smoothed log frequency in all languages."""
+def _log_frequencies(counts: dict[str, Counter], languages: list[str], most: int) -> tuple[list[str], np.ndarray]:
+    """The `most` common keys of each language, and their smoothed log frequency in all languages."""
     keys = sorted({k for c in counts.values() for k, _ in sorted(c.items(), key=lambda x: (-x[1], x[0]))[:most]})
-    total = {x: sum(counts[x].values()) + 0.5 * len(keys) for x in languages}
-    return {k: np.array([math.log((counts[x][k] + 0.5) / total[x]) for x in languages]) for k in keys}
+    total = [sum(counts[x].values()) + 0.5 * len(keys) for x in languages]
+    return keys, np.log([[(counts[x][k] + 0.5) / t for x, t in zip(languages, total)] for k in keys])
 
 
 def fit(labelled: DataFrame, per_language: int = SAMPLED_PER_LANGUAGE) -> LanguageModel:
     """Learn from the columns `text` and `lang` on a bounded sample of each language; rows without either are left out."""
     rows = labelled.select("text", "lang").where("text is not null and lang is not null")
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
-    # Only hashes are ranked: the best of each partition and language first, so no task sorts a whole language.
-    hashes = rows.select("lang", F.xxhash64("text").alias("hash")).distinct()
-    part = Window.partitionBy("lang", F.pmod("hash", F.lit(64))).orderBy("hash")
-    hashes = hashes.withColumn("r", F.row_number().over(part)).where(F.col("r") <= per_language).drop("r")
-    chosen = hashes.withColumn("r", rank).where(F.col("r") <= per_language).select("lang", "hash")
-    sample = rows.withColumn("hash", F.xxhash64("text")).join(F.broadcast(chosen), ["lang", "hash"], "left_semi")
+    # The share of each language that gives about `per_language` documents; equal texts are in or out together.
+    shares = rows.groupBy("lang").agg((F.lit(per_language) / F.count("*")).alias("share"))
+    place = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003
+    sample = rows.join(F.broadcast(shares), "lang").where(place < F.col("share"))
     words = sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1))).alias("word"))
     counts = words.groupBy("lang", "word").count()
     best = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    top = counts.withColumn("r", best).where(F.col("r") <= 2 * WORDS_PER_LANGUAGE).collect()
+    top = counts.withColumn("r", best).where(F.col("r") <= WORDS_PER_LANGUAGE).collect()
     by_word: dict[str, Counter] = defaultdict(Counter)
     by_gram: dict[str, Counter] = defaultdict(Counter)
     for r in top:
@@ -86,12 +87,13 @@ def fit(labelled: DataFrame, per_language: int = SAMPLED_PER_LANGUAGE) -> Langua
             for i in range(len(text) - n + 1):
                 by_gram[r["lang"]][text[i : i + n]] += weight
     languages = sorted(by_word)
-    return LanguageModel(
-        languages,
-        _log_frequencies(by_word, languages, WORDS_PER_LANGUAGE),
-        _log_frequencies(by_gram, languages, GRAMS_PER_LANGUAGE),
-        np.full(len(languages), -12.0),
-    )
+    if not languages:
+        return LanguageModel([], {}, {}, np.zeros((1, 0)))
+    words, word_table = _log_frequencies(by_word, languages, WORDS_PER_LANGUAGE)
+    grams, gram_table = _log_frequencies(by_gram, languages, GRAMS_PER_LANGUAGE)
+    table = np.concatenate([np.full((1, len(languages)), -12.0), word_table, gram_table])
+    number = lambda keys, first: {k: first + i for i, k in enumerate(keys)}
+    return LanguageModel(languages, number(words, 1), number(grams, 1 + len(words)), table)
 
 
 class _Scorer:
@@ -106,29 +108,38 @@ class _Scorer:
         self.evidence = np.zeros((1024, len(self.model.languages)))
         self.used = 1  # row 0: tokens without a letter
 
-    def _learn(self, token: str) -> None:
-        found = _LETTERS.findall(token)
-        if not found:
-            self.rows[token] = 0
-            return
-        if self.used == len(self.evidence):
-            self.evidence = np.concatenate([self.evidence, np.zeros_like(self.evidence)])
-        self.evidence[self.used] = sum(map(self.model.word, found))
-        self.rows[token] = self.used
-        self.used += 1
+    def _learn(self, tokens: set[str]) -> None:
+        """Add the evidence of new tokens: for each of their words the mean of its rows."""
+        flat, weights, starts = [], [], []
+        for token in tokens:
+            words = [token] if token.isalpha() else _LETTERS.findall(token)
+            if not words:
+                self.rows[token] = 0
+                continue
+            self.rows[token] = self.used + len(starts)
+            starts.append(len(flat))
+            for word in words:
+                rows = self.model.rows(word)
+                flat += rows
+                weights += [1 / len(rows)] * len(rows)
+        if starts:
+            while self.used + len(starts) > len(self.evidence):
+                self.evidence = np.concatenate([self.evidence, np.zeros_like(self.evidence)])
+            found = self.model.table[flat] * np.array(weights)[:, None]
+            self.evidence[self.used : self.used + len(starts)] = np.add.reduceat(found, starts)
+            self.used += len(starts)
 
     def predict(self, text: str | None) -> tuple[str, float]:
         tokens = (text or "").lower().split()
+        if not self.model.languages:
+            return UNKNOWN, 0.0
         if len(self.rows) > _REMEMBERED:
             self.forget()
-        for token in set(tokens).difference(self.rows):
-            self._learn(token)
+        self._learn(set(tokens).difference(self.rows))
         at = np.fromiter(map(self.rows.__getitem__, tokens), np.int64, len(tokens))
-        if not at.any() or not self.model.languages:
+        if not at.any():
             return UNKNOWN, 0.0
-        counts = np.bincount(at, minlength=1)
-        seen = np.flatnonzero(counts)
-        total = counts[seen] @ self.evidence[seen]
+        total = self.evidence[at].sum(0)
         best = int(total.argmax())
         return self.model.languages[best], float(1 / np.exp(total - total[best]).sum())
 
@@ -143,7 +154,7 @@ def language(text: Column, model: LanguageModel, spark: SparkSession) -> Column:
         for batch in texts:
             yield pd.DataFrame([scorer.predict(t) for t in batch], columns=["lang_pred", "score"])
 
-    return predict(text)
+    return predict.asNondeterministic()(text)  # else a filter on the result scores each text twice
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:

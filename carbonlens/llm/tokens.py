@@ -37,10 +37,10 @@ class PieceEncoder:
     """Encodes whole texts to packed little-endian unsigned 32-bit ids, without special tokens.
 
     At most `max_pieces` pieces are remembered at a time; beyond that the
-    encoder starts afresh, with equal results.
+    encoder forgets long ones, with equal results.
     """
 
-    def __init__(self, path: str, max_pieces: int = 900_000) -> None:
+    def __init__(self, path: str, max_pieces: int = 500_000) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -87,7 +87,9 @@ class PieceEncoder:
         cut = _PIECES.findall(text) if _UNSAFE.search(text) else text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
         known = self.known
         if len(known) > self.max_pieces:
-            known.clear()
+            # Long pieces seldom recur.
+            short = {p: i for p, i in known.items() if len(p) <= 8}
+            known = self.known = short if len(short) < self.max_pieces // 2 else {}
         for piece in set(cut).difference(known):
             known[piece] = self._piece(piece)
         return b"".join(map(known.__getitem__, cut))
