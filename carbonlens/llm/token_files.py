@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carbonlens.llm.common import documents, shared_path
+from carbonlens.llm.common import documents, saved, shared_path
 from carbonlens.llm.tokens import encoder, tokenizer_file
 
 BLOCK_BYTES = 4 << 20
@@ -63,12 +63,23 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_byt
     spark.createDataFrame([(name, bytearray(trained))], "hash string, bytes binary").write.parquet(f"{path}/dictionary")
     end = np.uint32(end_id).tobytes()
 
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import zstandard
 
         shared = zstandard.ZstdCompressionDict(trained) if trained else None
         compress = zstandard.ZstdCompressor(level=3, dict_data=shared).compress
-        encode, part, start = encoder(tokenizer).encode, TaskContext.get().partitionId(), 0
+        encode = encoder(tokenizer).encode
+        for batch in batches:
+            lengths, frames = [], []
+            for text in batch["text"]:
+                ids = np.frombuffer(encode(text.as_py() or "") + end, "<u4")
+                lengths.append(len(ids))
+                frames.append(compress(ids.astype(dtype).tobytes()))
+            columns = [batch["doc_id"], pa.array(lengths, pa.int64()), pa.array(frames, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "length", "frame"])
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, start = TaskContext.get().partitionId(), 0
         index, frames, size = [], [], 0
 
         def block() -> pa.RecordBatch:
@@ -77,19 +88,19 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_byt
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, _ARROW.types)], schema=_ARROW)
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = np.frombuffer(encode(text.as_py() or "") + end, "<u4")
-                frame = compress(ids.astype(dtype).tobytes())
-                index.append((doc_id, start, len(ids), size))
+            for doc_id, length, frame in zip(*(batch[c].to_pylist() for c in ("doc_id", "length", "frame"))):
+                index.append((doc_id, start, length, size))
                 frames.append(frame)
-                start, size = start + len(ids), size + len(frame)
+                start, size = start + length, size + len(frame)
                 if size >= BLOCK_BYTES:
                     yield block()
                     index, frames, size = [], [], 0
         if index:
             yield block()
 
-    in_order = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    # Texts stay where they are read: only their compressed ids are put in order.
+    encoded = saved(docs.mapInArrow(compressed, "doc_id long, length long, frame binary"), "frames")
+    in_order = encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     in_order.mapInArrow(blocks, _BLOCKS).write.parquet(f"{path}/blocks")
 
 
