@@ -2,16 +2,30 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carbonlens.session import shared_dir
+
 # Default row bound under which a derived dimension is shipped to every task.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
+def stored(df: DataFrame, name: str = "rows") -> DataFrame:
+    """Write rows that several jobs read to the shared folder, and read them back.
+
+    They take no executor memory afterwards and survive the loss of executors.
+    """
+    path = f"{shared_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
-    """Keep a derived table for reuse across several jobs (in memory, spilling to disk).
+    """Keep a small index for the rest of the session (in memory, spilling to disk).
 
     Cached blocks lost with an executor are recomputed from lineage, so this is
     safe under executor loss.

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carbonlens.operators.broadcast import cut_lineage, materialize
+from carbonlens.operators.broadcast import cut_lineage, stored
 
 _V, _C = "_v", "_col"
 
@@ -43,8 +43,8 @@ def exact_medians(
     keyed = df
     for k in keys:
         keyed = keyed.where(F.col(k).isNotNull())
-    # The narrow (key, column, value) rows are read by every level; keep them (spilling to disk).
-    long = materialize(_long(keyed, keys, cols))
+    # The narrow (key, column, value) rows are read by every level; write them once.
+    long = stored(_long(keyed, keys, cols))
     g = [*keys, _C]
     stats = long.groupBy(*g).agg(F.count(F.lit(1)).alias("n"), F.min(_V).alias("lo"), F.max(_V).alias("hi"))
     # Two targets per group: ranks floor((n-1)/2) and floor(n/2), 0-based.

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbonlens.functions.names import needs_rename
-from carbonlens.operators.broadcast import cut_lineage, materialize
+from carbonlens.operators.broadcast import cut_lineage, stored
 from carbonlens.operators.quantiles import exact_medians
 from carbonlens.plans import context as C
 from carbonlens.plans import refresh as RF
@@ -69,7 +69,7 @@ def co2_city_stats(facts: DataFrame) -> DataFrame:
     share of all rows); the other statistics are partial aggregates, and the
     most frequent target is counted per (city, target) first.
     """
-    f = materialize(facts.where(F.col("city").isNotNull()).select("city", "xco2", "latitude", "longitude", "target_name"))
+    f = stored(facts.where(F.col("city").isNotNull()).select("city", "xco2", "latitude", "longitude", "target_name"))
     base = f.groupBy("city").agg(
         F.count("xco2").alias("xco2_numsams"),
         F.stddev_samp("xco2").alias("xco2_std"),
@@ -95,7 +95,7 @@ def co2_city_stats(facts: DataFrame) -> DataFrame:
 
 def sif_city_stats(facts: DataFrame) -> DataFrame:
     """Per-city fluorescence median, count and sample deviation (fill values count as values)."""
-    f = materialize(facts.where(F.col("city").isNotNull()).select("city", "daily_sif_757nm"))
+    f = stored(facts.where(F.col("city").isNotNull()).select("city", "daily_sif_757nm"))
     base = f.groupBy("city").agg(
         F.count("daily_sif_757nm").alias("sif_numsams"), F.stddev_samp("daily_sif_757nm").alias("sif_std")
     )

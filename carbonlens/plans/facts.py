@@ -144,20 +144,15 @@ def build_sif_facts(
 def funnel(archive: Archive, catalog: str = C.DEFAULT_CATALOG) -> DataFrame:
     """Per CO2 granule: rows read, past the quality and mode filter, inside a site, and (sounding, site) pairs."""
     d = S.dedupe(archive.co2_soundings.select("source_file", "row_index", "mode_code", "quality_flag", "latitude", "longitude"))
-    read = d.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows_read"))
-    good = S.sam_good(d, "co2")
-    ngood = good.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows_good"))
-    hits = C.site_index(archive, catalog).hits(good, "longitude", "latitude", boundary=False)
-    inside = hits.where(F.size("_hits") > 0).groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("rows_in_site"), F.sum(F.size("_hits")).cast("long").alias("pairs")
-    )
-    out = read.join(ngood, "source_file", "left").join(inside, "source_file", "left")
-    return out.select(
-        "source_file",
-        "rows_read",
-        F.coalesce("rows_good", F.lit(0)).alias("rows_good"),
-        F.coalesce("rows_in_site", F.lit(0)).alias("rows_in_site"),
-        F.coalesce("pairs", F.lit(0)).cast("long").alias("pairs"),
+    good = F.coalesce((F.col("quality_flag") == 0) & (F.col("mode_code") == S.SAM_CODE["co2"]), F.lit(False))
+    # Other soundings lose their longitude, so they are counted but looked up in no site.
+    d = d.select("source_file", good.alias("good"), "latitude", F.when(good, F.col("longitude")).alias("longitude"))
+    sites = F.size("_hits")
+    return C.site_index(archive, catalog).hits(d, "longitude", "latitude", boundary=False).groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("rows_read"),
+        F.count_if("good").alias("rows_good"),
+        F.count_if(sites > 0).alias("rows_in_site"),
+        F.sum(sites).cast("long").alias("pairs"),
     )
 
 

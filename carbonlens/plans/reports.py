@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carbonlens.operators.broadcast import materialize
+from carbonlens.operators.broadcast import stored
 from carbonlens.operators.quantiles import exact_medians
 from carbonlens.plans import context as C
 from carbonlens.plans import facts as FX
@@ -95,7 +95,7 @@ def first_per_coordinate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grouped_with_median(df: DataFrame, keys: list[str], value: str, out: str, *aggs) -> DataFrame:
     """Partial aggregates per group joined with the distributed exact median of `value`."""
-    f = materialize(df)
+    f = stored(df)
     base = f.groupBy(*keys).agg(*aggs)
     med = exact_medians(f, keys, [value]).withColumnRenamed(f"{value}_median", out)
     return base.join(med, keys, "left")

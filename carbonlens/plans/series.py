@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from carbonlens.functions import names as N
 from carbonlens.functions import times as TM
 from carbonlens.operators import soundings as S
-from carbonlens.operators.broadcast import materialize
+from carbonlens.operators.broadcast import bounded, stored
 from carbonlens.operators.quantiles import exact_medians
 from carbonlens.plans import context as C
 from carbonlens.plans import facts as FX
@@ -45,6 +45,11 @@ def clean_labels(a: Archive) -> DataFrame:
     return a.co2_soundings.select(N.clean_label(F.col("target_name")).alias("target_name")).distinct()
 
 
+def parsed_labels(a: Archive) -> DataFrame:
+    """City and country of each cleaned label: broadcast while there are few, so that soundings of one hot target stay put."""
+    return bounded(stored(N.parse_target_names(clean_labels(a), a.countries), "labels"))
+
+
 def co2_good(a: Archive, codes: list[int]) -> DataFrame:
     s = a.co2_soundings
     return S.dedupe(S.only_valid_files(S.good(s, codes), a.granules, "co2")).withColumn(
@@ -58,7 +63,7 @@ def target_summary(df: DataFrame, keys: list[str], value: str, mode_col: str, fl
     The median is the distributed exact one (one target can hold a large
     share of the rows); everything else is a partial aggregate.
     """
-    f = materialize(df.select(*keys, value, "latitude", "longitude", "datetime", mode_col, "quality_flag", "source_file", "row_index"))
+    f = stored(df.select(*keys, value, "latitude", "longitude", "datetime", mode_col, "quality_flag", "source_file", "row_index"))
     base = f.groupBy(*keys).agg(
         F.avg("latitude").alias("latitude"),
         F.avg("longitude").alias("longitude"),
@@ -88,7 +93,7 @@ def target_daily_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median CO2 per cleaned target label and UTC day over good snapshot-mode soundings."""
     a = Archive(spark, data_dir)
     d = co2_good(a, [S.SAM_CODE["co2"]]).withColumn("target_name", N.clean_label(F.col("target_name")))
-    f = materialize(d.select("target_name", F.to_date("datetime").alias("day"), "xco2", "latitude", "longitude", "datetime"))
+    f = stored(d.select("target_name", F.to_date("datetime").alias("day"), "xco2", "latitude", "longitude", "datetime"))
     keys = ["target_name", "day"]
     base = f.groupBy(*keys).agg(
         F.avg("latitude").alias("latitude"),
@@ -167,8 +172,7 @@ def fossil_series(spark: SparkSession, data_dir: str, years: list[int] | None =
         first_non_null("operation_mode").alias("operation_mode"),
         first_non_null("quality_flag").alias("xco2_quality_flag"),
     )
-    parsed = N.parse_target_names(clean_labels(a), a.countries)
-    return g.join(parsed, "target_name", "left").select(
+    return g.join(parsed_labels(a), "target_name", "left").select(
         "target_name", "datetime", "xco2", "latitude", "longitude", "operation_mode", "xco2_quality_flag", "city", "country"
     )
 
@@ -191,8 +195,7 @@ def site_soundings(a: Archive, codes: list[int], catalog: str = C.DEFAULT_CATALO
     d = d.withColumn("target_name", N.clean_label(F.col("target_name")))
     d = FX.within_sites(a, d, catalog).where(F.col("site_name").startswith(FOSSIL_SITE_PREFIX))
     d = with_abbreviation(a, FX.with_local_time(a, d))
-    parsed = N.parse_target_names(clean_labels(a), a.countries)
-    d = d.join(parsed, "target_name", "left")
+    d = d.join(parsed_labels(a), "target_name", "left")
     return d.select(
         "sounding_id",
         "xco2",

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carbonlens.functions import times as TM
 from carbonlens.operators import soundings as S
+from carbonlens.operators.broadcast import stored
+from carbonlens.session import shared_dir
 from carbonlens.sources.tables import Archive
 
 # Value of the first href attribute on a listing line.
@@ -65,6 +69,33 @@ def quarantine(granules: DataFrame) -> DataFrame:
     return k.where(F.col("kind") != "hdf5").select("source_file", "product", "url", "landed_at", "size_bytes", F.col("kind").alias("reason"))
 
 
+def archive_gaps(spark: SparkSession, data_dir: str, list_path: str | None = None) -> DataFrame:
+    """Listed against landed files: complete, missing, broken or no longer listed.
+
+    The addresses of missing and broken files are written as text, one per
+    line, to `list_path` (by default a new folder in the shared one) for the
+    next download.
+    """
+    a = Archive(spark, data_dir)
+    listed = manifest(a.listing_pages).groupBy("source_file").agg(F.min("url").alias("url"))
+    valid = S.payload_kind(F.col("head")) == "hdf5"
+    landed = a.granules.where(F.col("source_file").isNotNull()).groupBy("source_file").agg(
+        F.count_distinct("landed_at").alias("deliveries"), F.count_distinct(F.when(valid, F.col("landed_at"))).alias("valid_deliveries")
+    )
+    both = listed.join(landed.withColumn("landed", F.lit(True)), "source_file", "full")
+    state = (
+        F.when(F.col("landed").isNull(), "missing")
+        .when(F.col("valid_deliveries") == 0, "broken")
+        .when(F.col("url").isNull(), "unlisted")
+        .otherwise("complete")
+    )
+    count = lambda c: F.coalesce(c, F.lit(0)).alias(c)
+    gaps = stored(both.select("source_file", "url", count("deliveries"), count("valid_deliveries"), state.alias("state")), "gaps")
+    wanted = gaps.where(F.col("state").isin("missing", "broken") & F.col("url").isNotNull()).select("url")
+    wanted.write.text(list_path or f"{shared_dir(spark)}/to-download-{uuid.uuid4().hex}")
+    return gaps
+
+
 def granule_name_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Base name, observation year and date, CSV export name and directory of every landed URL."""
     g = Archive(spark, data_dir).granules.select("url").where(F.col("url").isNotNull()).distinct()
