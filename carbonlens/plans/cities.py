@@ -19,6 +19,7 @@ from carbonlens.operators.quantiles import exact_medians
 from carbonlens.plans import context as C
 from carbonlens.plans import refresh as RF
 from carbonlens.plans.sites import COASTAL_KM, coast_distance, with_centre
+from carbonlens.sources.store import with_csv
 from carbonlens.sources.tables import Archive
 
 log = logging.getLogger(__name__)
@@ -172,15 +173,19 @@ def quadrants_from(archive: Archive, co2_facts: DataFrame, sif_facts: DataFrame)
     return prof.withColumn("quadrant", quadrant(em_t, conc_t)).select(*PROFILE_COLUMNS)
 
 
-def city_quadrants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cities classified by study emissions against observed median CO2, with CO2 and SIF statistics."""
+def quadrant_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     a = Archive(spark, data_dir)
     return quadrants_from(a, RF.refresh_facts(spark, data_dir), RF.refresh_sif_facts(spark, data_dir))
 
 
+def city_quadrants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cities classified by study emissions against observed median CO2, with CO2 and SIF statistics; also as sorted CSV."""
+    return written_profile(quadrant_rows(spark, data_dir), data_dir, "city_quadrants")
+
+
 def quadrant_thresholds(spark: SparkSession, data_dir: str, p: float = QUADRANT_PERCENTILE) -> DataFrame:
     """The two percentile thresholds over the city rows, as one row."""
-    q = city_quadrants(spark, data_dir)
+    q = quadrant_rows(spark, data_dir)
     return q.agg(
         F.percentile("annual_co2_em_mtco2", F.lit(p / 100.0)).cast("double").alias("em_threshold"),
         F.percentile("xco2_ppm", F.lit(p / 100.0)).cast("double").alias("conc_threshold"),
@@ -189,13 +194,13 @@ def quadrant_thresholds(spark: SparkSession, data_dir: str, p: float = QUADRANT_
 
 def quadrant_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cities per quadrant, largest first."""
-    q = city_quadrants(spark, data_dir)
+    q = quadrant_rows(spark, data_dir)
     return q.groupBy("quadrant").agg(F.count(F.lit(1)).alias("cities")).orderBy(F.desc("cities"), F.asc("quadrant"))
 
 
 def unmatched_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile cities without a site centre, and which products saw them."""
-    q = city_quadrants(spark, data_dir)
+    q = quadrant_rows(spark, data_dir)
     return q.where(F.col("wkt_center").isNull()).select(
         "city", F.col("xco2_numsams").isNotNull().alias("in_co2"), F.col("sif_numsams").isNotNull().alias("in_sif")
     )
@@ -209,23 +214,14 @@ def check_column_names(df: DataFrame) -> list[str]:
     return bad
 
 
-def write_city_profile(profile: DataFrame, path: str) -> list[str]:
-    """Warn about cities without a site centre, check names, and write CSV sorted by quadrant then emissions.
-
-    Returns the names of cities without a site centre (a short list, one per city).
-    """
-    missing = [r["city"] for r in profile.where(F.col("wkt_center").isNull()).select("city").collect()]
+def written_profile(profile: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Write the profile as CSV, by quadrant and then emissions; log awkward column names and cities without a site centre."""
+    check_column_names(profile)
+    rows = with_csv(profile, data_dir, name, F.asc_nulls_last("quadrant"), F.desc_nulls_last("annual_co2_em_mtco2"))
+    missing = [r["city"] for r in rows.where("wkt_center is null").select("city").collect()]
     if missing:
         log.warning("cities without a site centre: %s", missing)
-    check_column_names(profile)
-    (
-        profile.orderBy(F.asc_nulls_last("quadrant"), F.desc_nulls_last("annual_co2_em_mtco2"))
-        .coalesce(1)
-        .write.option("header", True)
-        .option("escape", '"')
-        .csv(path)
-    )
-    return missing
+    return rows
 
 
 def coastal_profile(archive: Archive, profile: DataFrame, threshold_km: float = COASTAL_KM) -> DataFrame:
@@ -236,8 +232,9 @@ def coastal_profile(archive: Archive, profile: DataFrame, threshold_km: float =
 
 
 def coastal_city_profile(spark: SparkSession, data_dir: str, threshold_km: float = COASTAL_KM) -> DataFrame:
-    """The city profile plus distance to the coast and a coastal flag."""
-    return coastal_profile(Archive(spark, data_dir), city_quadrants(spark, data_dir), threshold_km)
+    """The city profile plus distance to the coast and a coastal flag; also as sorted CSV."""
+    profile = coastal_profile(Archive(spark, data_dir), quadrant_rows(spark, data_dir), threshold_km)
+    return written_profile(profile, data_dir, "coastal_city_profile")
 
 
 def approx_city_medians(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:

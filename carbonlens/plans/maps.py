@@ -22,7 +22,7 @@ FILL_VALUE = -999999.0
 MEASURES = ("concentration", "enhancement")
 
 
-def _measured(*names: str) -> Column:
+def measured(*names: str) -> Column:
     """Whether all columns hold a measured value."""
     kept = F.lit(True)
     for n in names:
@@ -35,7 +35,7 @@ def monthly_grid(spark: SparkSession, data_dir: str, cell_deg: float = 1.0) -> D
     a = Archive(spark, data_dir)
 
     def good(table: DataFrame, product: str, value: str, time: Column) -> DataFrame:
-        rows = table.where((F.col("quality_flag") == 0) & _measured(value, "latitude", "longitude"))
+        rows = table.where((F.col("quality_flag") == 0) & measured(value, "latitude", "longitude"))
         rows = S.only_valid_files(rows, a.granules, product).withColumn("datetime", time)
         rows = S.dedupe(rows.select("source_file", "row_index", "latitude", "longitude", "datetime", F.col(value).cast("double").alias("value")))
         return rows.where("datetime is not null").withColumn("product", F.lit(product))
@@ -89,7 +89,7 @@ def site_enhancements(
     Both medians come from the same pass, so season, trend and latitude cancel out.
     """
     a = Archive(spark, data_dir)
-    points = FX.co2_candidates(a).where(_measured("xco2", "latitude", "longitude"))
+    points = FX.co2_candidates(a).where(measured("xco2", "latitude", "longitude"))
     points = points.select("source_file", "datetime", "latitude", "longitude", F.col("xco2").cast("double").alias("xco2"))
     points = stored(C.site_index(a, catalog).hits(points, "longitude", "latitude", boundary=False), "points")
     keys = ["source_file", "target_id"]
@@ -145,7 +145,7 @@ def correlation(pairs: DataFrame) -> DataFrame:
 
 def emissions_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether cities that emit more show higher CO2, as measured and against their surroundings."""
-    city = stored(cities.city_quadrants(spark, data_dir).select("target_name", "xco2_ppm", F.col("annual_co2_em_mtco2").alias("emissions")), "cities")
+    city = stored(cities.quadrant_rows(spark, data_dir).select("target_name", "xco2_ppm", F.col("annual_co2_em_mtco2").alias("emissions")), "cities")
     period = F.col("first_time").between(*(F.lit(t).cast("timestamp_ntz") for t in (cities.STUDY_START, cities.STUDY_END)))
     above = site_enhancements(spark, data_dir).where(period).groupBy("target_name").agg(F.median("enhancement").alias("enhancement"))
     measures = F.array(

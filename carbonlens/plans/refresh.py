@@ -7,8 +7,8 @@ by (source_file, datetime, target_id, remaining columns). Rows in no revised
 site are dropped. Site name and city attributes then come from the labelled
 revised catalog.
 
-Kept matches flow through without any shuffle. The fallback is a per-
-coordinate aggregation (any kept? and a min over an ordered struct), which
+Kept matches flow through without any shuffle. Only matches at coordinates
+without a kept one are aggregated, as a min over an ordered struct, which
 Spark pre-aggregates map-side, so a coordinate holding a large share of the
 rows does not land whole in one task.
 """
@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbonlens import schemas
+from carbonlens.operators.broadcast import stored as stored_rows
 from carbonlens.plans import context as C
 from carbonlens.plans import facts as FX
 from carbonlens.plans.sites import labelled_sites, site_attributes_by_name
@@ -46,17 +47,16 @@ def reassign(archive: Archive, stored: DataFrame, value_col: str, catalog: str =
     """Re-assign stored fact rows (columns in stored order) to the sites of `catalog`."""
     cols = [value_col, *schemas.FACT_TAIL]
     m = FX.within_sites(archive, stored.select(*cols), catalog)
-    m = m.withColumn("_kept", F.coalesce(F.col("site_name") == F.col("target_name"), F.lit(False)))
+    m = stored_rows(m.withColumn("_kept", F.coalesce(F.col("site_name") == F.col("target_name"), F.lit(False))), "matches")
     matched = m.where("_kept")
 
+    at = ["latitude", "longitude"]
     rest = [c for c in cols if c not in ("source_file", "datetime")]
     order = F.struct(*nulls_last("source_file", "datetime", "target_id", *rest, "site_name"))
     payload = F.struct(*[F.col(c) for c in cols], "target_id", "site_name")
-    per_coord = m.groupBy("latitude", "longitude").agg(
-        F.max("_kept").alias("_any_kept"),
-        F.min(F.struct(order.alias("k"), payload.alias("p"))).alias("_first"),
-    )
-    fallback = per_coord.where(~F.col("_any_kept")).select("_first.p.*")
+    renamed = m.where("not _kept").join(matched.select(*at).distinct(), at, "left_anti")
+    first = renamed.groupBy(*at).agg(F.min(F.struct(order.alias("k"), payload.alias("p"))).alias("_first"))
+    fallback = first.select("_first.p.*")
 
     both = matched.select(*cols, "target_id", "site_name").unionByName(fallback)
     attrs = site_attributes_by_name(labelled_sites(archive, catalog)).select(
@@ -78,8 +78,7 @@ def reassign(archive: Archive, stored: DataFrame, value_col: str, catalog: str =
 def refresh_facts(spark: SparkSession, data_dir: str, catalog: str = C.REVISED_CATALOG) -> DataFrame:
     """Stored CO2 facts (catalog 2025-11) re-assigned to the revised catalog.
 
-    The table-reload job (carbonlens.sources.store.reload) keeps the stored
-    table unchanged when this result is empty.
+    `jobs.refresh_co2_table` reloads and exports the stored table with them.
     """
     a = Archive(spark, data_dir)
     # City columns of the stored rows are replaced, so the stored side skips the city lookup.

@@ -17,14 +17,18 @@ from carbonlens.sources.tables import Archive
 
 def summary(df: DataFrame, name: str) -> DataFrame:
     """Rows, distinct files, targets and cities, and time range of one fact table."""
-    return df.agg(
+    # Distinct keys first, which are few, so that the rows are not multiplied for each distinct count.
+    keys = df.groupBy("source_file", "target_name", "city").agg(
+        F.count("*").alias("rows"), F.min("datetime").alias("first_time"), F.max("datetime").alias("last_time")
+    )
+    return keys.agg(
         F.lit(name).alias("table_name"),
-        F.count(F.lit(1)).alias("rows"),
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"),
         F.count_distinct("source_file").alias("files"),
         F.count_distinct("target_name").alias("targets"),
         F.count_distinct("city").alias("cities"),
-        F.min("datetime").alias("first_time"),
-        F.max("datetime").alias("last_time"),
+        F.min("first_time").alias("first_time"),
+        F.max("last_time").alias("last_time"),
     )
 
 
@@ -158,11 +162,6 @@ def slim_facts(archive: Archive, catalog: str = C.DEFAULT_CATALOG) -> DataFrame:
     return f.select(F.col("xco2").cast("float").alias("xco2"), *SLIM_COLUMNS[1:])
 
 
-def city_population_slim(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stored CO2 fact with its planar-nearest city, as a slim eight-column table."""
-    return slim_facts(Archive(spark, data_dir))
-
-
 def pending_granules(
     spark: SparkSession, data_dir: str, product: str = "co2", cutoff: str = "2024-01-01 00:00:00"
 ) -> DataFrame:

@@ -13,6 +13,7 @@ from carbonlens.operators.quantiles import exact_medians
 from carbonlens.plans import context as C
 from carbonlens.plans import facts as FX
 from carbonlens.plans.places import with_abbreviation
+from carbonlens.sources.store import with_csv
 from carbonlens.sources.tables import Archive
 
 GRAINS = ("all", "year", "day", "second")
@@ -76,7 +77,7 @@ def target_summary(df: DataFrame, keys: list[str], value: str, mode_col: str, fl
 
 
 def co2_target_medians(spark: SparkSession, data_dir: str, grain: str = "all") -> DataFrame:
-    """Median CO2 per cleaned target label (and period), with mean position and first time, mode and flag."""
+    """Median CO2 per cleaned target label (and period), with mean position and first time, mode and flag; also as CSV."""
     a = Archive(spark, data_dir)
     d = S.with_mode_label(co2_good(a, [S.SAM_CODE["co2"]]), "co2", "operation_mode")
     d = d.withColumn("target_name", N.clean_label(F.col("target_name")))
@@ -86,7 +87,7 @@ def co2_target_medians(spark: SparkSession, data_dir: str, grain: str = "all") -
         d = d.withColumn("period", p)
     out = target_summary(d, keys, "xco2", "operation_mode", "xco2_quality_flag", "operation_mode")
     cols = ["target_name", *([] if p is None else ["period"]), "xco2", "latitude", "longitude", "datetime", "operation_mode", "xco2_quality_flag"]
-    return out.select(*cols)
+    return with_csv(out.select(*cols), data_dir, f"co2_target_medians_{grain}")
 
 
 def target_daily_medians(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +134,7 @@ def sif_good(a: Archive, codes: list[int]) -> DataFrame:
     )
 
 
-def _sif_medians(spark: SparkSession, data_dir: str, codes: list[int], grain: str) -> DataFrame:
+def _sif_medians(spark: SparkSession, data_dir: str, codes: list[int], grain: str, name: str) -> DataFrame:
     a = Archive(spark, data_dir)
     d = S.with_mode_label(sif_good(a, codes), "sif", "measurement_mode")
     d = with_sequence_name(a, d, "", strip=True).where(F.col("sequence_name") != "")
@@ -143,21 +144,21 @@ def _sif_medians(spark: SparkSession, data_dir: str, codes: list[int], grain: st
         d = d.withColumn("period", p)
     out = target_summary(d, keys, "daily_sif_757nm", "measurement_mode", "quality_flag", "measurement_mode")
     cols = ["sequence_name", *([] if p is None else ["period"]), "daily_sif_757nm", "latitude", "longitude", "datetime", "measurement_mode", "quality_flag"]
-    return out.select(*cols)
+    return with_csv(out.select(*cols), data_dir, f"{name}_{grain}")
 
 
 def sif_sequence_medians(spark: SparkSession, data_dir: str, grain: str = "all") -> DataFrame:
-    """Median fluorescence per sequence name over good snapshot-mode soundings."""
-    return _sif_medians(spark, data_dir, [S.SAM_CODE["sif"]], grain)
+    """Median fluorescence per sequence name over good snapshot-mode soundings; also as CSV."""
+    return _sif_medians(spark, data_dir, [S.SAM_CODE["sif"]], grain, "sif_sequence_medians")
 
 
 def sif_survey_medians(spark: SparkSession, data_dir: str, grain: str = "all") -> DataFrame:
-    """Median fluorescence per sequence name over good nadir and glint soundings."""
-    return _sif_medians(spark, data_dir, S.SURVEY_CODES, grain)
+    """Median fluorescence per sequence name over good nadir and glint soundings; also as CSV."""
+    return _sif_medians(spark, data_dir, S.SURVEY_CODES, grain, "sif_survey_medians")
 
 
 def fossil_series(spark: SparkSession, data_dir: str, years: list[int] | None = None) -> DataFrame:
-    """Per-second median CO2 of fossil targets with city and country parsed from the label."""
+    """Per-second median CO2 of fossil targets with city and country parsed from the label; also as CSV."""
     a = Archive(spark, data_dir)
     d = S.with_mode_label(co2_good(a, [S.SAM_CODE["co2"]]), "co2", "operation_mode")
     d = d.withColumn("target_name", N.clean_label(F.col("target_name"))).where(
@@ -172,21 +173,23 @@ def fossil_series(spark: SparkSession, data_dir: str, years: list[int] | None =
         first_non_null("operation_mode").alias("operation_mode"),
         first_non_null("quality_flag").alias("xco2_quality_flag"),
     )
-    return g.join(parsed_labels(a), "target_name", "left").select(
+    out = g.join(parsed_labels(a), "target_name", "left").select(
         "target_name", "datetime", "xco2", "latitude", "longitude", "operation_mode", "xco2_quality_flag", "city", "country"
     )
+    return with_csv(out, data_dir, "fossil_series")
 
 
 def sif_named_soundings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Good snapshot-mode fluorescence soundings with time, mode, sequence name, city and country."""
+    """Good snapshot-mode fluorescence soundings with time, mode, sequence name, city and country; also as CSV."""
     a = Archive(spark, data_dir)
     d = S.with_mode_label(sif_good(a, [S.SAM_CODE["sif"]]), "sif", "measurement_mode")
     d = with_sequence_name(a, d, UNKNOWN_SEQUENCE, strip=False)
     city, country = N.parse_sequence_name(F.col("sequence_name"))
-    return d.select(
+    out = d.select(
         "daily_sif_757nm", "latitude", "longitude", "datetime", "measurement_mode", "sequence_name",
         city.alias("city"), country.alias("country"),
     )
+    return with_csv(out, data_dir, "sif_named_soundings")
 
 
 def site_soundings(a: Archive, codes: list[int], catalog: str = C.DEFAULT_CATALOG) -> DataFrame:
@@ -214,10 +217,10 @@ def site_soundings(a: Archive, codes: list[int], catalog: str = C.DEFAULT_CATALO
 
 
 def site_soundings_sam(spark: SparkSession, data_dir: str, catalog: str = C.DEFAULT_CATALOG) -> DataFrame:
-    """Good snapshot-mode CO2 soundings inside fossil sites, with local time text and zone abbreviation."""
-    return site_soundings(Archive(spark, data_dir), [S.SAM_CODE["co2"]], catalog)
+    """Good snapshot-mode CO2 soundings inside fossil sites, with local time text and zone abbreviation; also as CSV."""
+    return with_csv(site_soundings(Archive(spark, data_dir), [S.SAM_CODE["co2"]], catalog), data_dir, "site_soundings_sam")
 
 
 def site_soundings_survey(spark: SparkSession, data_dir: str, catalog: str = C.DEFAULT_CATALOG) -> DataFrame:
-    """Good nadir and glint CO2 soundings inside fossil sites, with local time text and zone abbreviation."""
-    return site_soundings(Archive(spark, data_dir), S.SURVEY_CODES, catalog)
+    """Good nadir and glint CO2 soundings inside fossil sites, with local time text and zone abbreviation; also as CSV."""
+    return with_csv(site_soundings(Archive(spark, data_dir), S.SURVEY_CODES, catalog), data_dir, "site_soundings_survey")

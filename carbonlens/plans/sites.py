@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+import math
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,6 +12,8 @@ from pyspark.sql import functions as F
 from carbonlens.functions import geo, wkt
 from carbonlens.plans import context as C
 from carbonlens.plans.facts import with_nearest_city
+from carbonlens.operators.broadcast import bounded
+from carbonlens.sources.store import with_csv
 from carbonlens.sources.tables import Archive
 
 log = logging.getLogger(__name__)
@@ -65,13 +69,8 @@ def labelled_sites(archive: Archive, catalog: str = C.REVISED_CATALOG) -> DataFr
 
 
 def label_sites(spark: SparkSession, data_dir: str, catalog: str = C.REVISED_CATALOG) -> DataFrame:
-    """Each catalog site with its centre and the city, country and population of the nearest city."""
-    return labelled_sites(Archive(spark, data_dir), catalog)
-
-
-def write_labelled_sites(df: DataFrame, path: str) -> None:
-    """Write the labelled catalog as CSV with a header."""
-    df.write.option("header", True).option("escape", '"').csv(path)
+    """Each catalog site with its centre and the city, country and population of the nearest city; also as CSV."""
+    return with_csv(labelled_sites(Archive(spark, data_dir), catalog), data_dir, f"labelled_sites_{catalog}")
 
 
 def site_attributes_by_name(labelled: DataFrame) -> DataFrame:
@@ -120,19 +119,60 @@ def site_economics_rows(archive: Archive, catalog: str = C.REVISED_CATALOG, gdp_
 
 
 def site_economics(spark: SparkSession, data_dir: str, catalog: str = C.REVISED_CATALOG, gdp_year: str = "gdp_2024") -> DataFrame:
-    """Labelled sites with country code, pro-rated city GDP and distance to the coast."""
+    """Labelled sites with country code, pro-rated city GDP and distance to the coast; also as CSV.
+
+    Ids used by several sites and sites without a GDP value are logged.
+    """
     e = site_economics_rows(Archive(spark, data_dir), catalog, gdp_year)
-    return e.select(
-        "target_id",
-        "target_name",
-        "city",
-        "country",
-        "population",
-        "countrycode",
-        "gdp_per_capita",
-        "gdp_bil_usd",
-        "coastal_km",
-        "is_coastal",
+    columns = ["city", "country", "population", "countrycode", "gdp_per_capita", "gdp_bil_usd", "coastal_km", "is_coastal"]
+    out = with_csv(e.select("target_id", "target_name", *columns), data_dir, f"site_economics_{catalog}")
+    # Lists of sites of one catalog, so they are short.
+    repeated = [r["target_id"] for r in out.groupBy("target_id").count().where("count > 1").collect()]
+    missing = [r["target_id"] for r in out.where("gdp_per_capita is null").select("target_id").collect()]
+    if repeated:
+        log.warning("site ids used more than once: %s", repeated)
+    if missing:
+        log.warning("sites without a GDP value: %s", missing)
+    return out
+
+
+@dataclass
+class EmissionFit:
+    """ln(emissions) = a + b ln(population) + c ln(GDP); null coefficients where the cities leave them open."""
+
+    a: float | None
+    b: float | None
+    c: float | None
+    cities: int
+    residual_spread: float | None
+
+
+def fit_emissions(emissions: DataFrame) -> EmissionFit:
+    """Least squares over the cities with emissions, population and GDP above 0."""
+    names = {"y": "annual_co2_em_mtco2", "p": "population", "g": "gdp_bil_usd"}
+    known = emissions.where(" and ".join(f"{c} > 0" for c in names.values())).select(*(F.ln(c).alias(n) for n, c in names.items()))
+    pairs = ("yy", "pp", "gg", "pg", "py", "gy")
+    m = known.agg(F.count("*").alias("n"), *(F.avg(n).alias(n) for n in names), *(F.covar_pop(*p).alias(p) for p in pairs)).first()
+    det = m["pp"] * m["gg"] - m["pg"] ** 2 if m["n"] else 0.0
+    if m["n"] < 3 or det <= 1e-12 * m["pp"] * m["gg"]:
+        return EmissionFit(None, None, None, m["n"], None)
+    b = (m["py"] * m["gg"] - m["gy"] * m["pg"]) / det
+    c = (m["gy"] * m["pp"] - m["py"] * m["pg"]) / det
+    left = max(m["n"] * (m["yy"] - b * m["py"] - c * m["gy"]), 0.0)
+    return EmissionFit(m["y"] - b * m["p"] - c * m["g"], b, c, m["n"], math.sqrt(left / (m["n"] - 3)) if m["n"] > 3 else None)
+
+
+def estimate_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly CO2 emissions of every fossil site, estimated from city population and GDP, beside the study's own figure."""
+    a = Archive(spark, data_dir)
+    fit = fit_emissions(a.emissions)
+    log.info("emission estimate: %s", fit)
+    sites = site_economics_rows(a).where(F.col("target_name").startswith("fossil"))
+    study = a.emissions.select(F.col("target_name").alias("city"), F.col("annual_co2_em_mtco2").alias("study_em"))
+    fitted = F.lit(fit.a) + F.lit(fit.b) * F.ln("population") + F.lit(fit.c) * F.ln("gdp_bil_usd")
+    estimate = F.when((F.col("population") > 0) & (F.col("gdp_bil_usd") > 0), F.exp(fitted)).cast("double")
+    return sites.join(bounded(study), "city", "left").select(
+        "target_id", "target_name", "city", "population", "gdp_bil_usd", "study_em", estimate.alias("estimated_em")
     )
 
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,8 +13,11 @@ from carbonlens.functions import times as TM
 from carbonlens.operators import soundings as S
 from carbonlens.operators.broadcast import stored
 from carbonlens.session import shared_dir
+from carbonlens.sources.store import store_for
 from carbonlens.sources.tables import Archive
 
+QUARANTINE_TABLE = "quarantine"
+
 # Value of the first href attribute on a listing line.
 HREF_RE = r'href\s*=\s*"([^"]*)"'
 
@@ -58,8 +63,9 @@ def granule_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_granules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every landing-log row with its payload kind: hdf5, html or invalid."""
+    """Every landing-log row with its payload kind: hdf5, html or invalid. The others than hdf5 also go to a quarantine table."""
     g = Archive(spark, data_dir).granules
+    store_for(spark, data_dir, "triage").replace(QUARANTINE_TABLE, quarantine(g), partition_by_year=False)
     return g.select("source_file", "landed_at", "size_bytes", S.payload_kind(F.col("head")).alias("kind"))
 
 
@@ -125,34 +131,40 @@ def _distinct_rows(soundings: DataFrame) -> DataFrame:
 
 
 def granule_status(
-    spark: SparkSession, data_dir: str, catalog: str = "2025-11", files: DataFrame | None = None
+    spark: SparkSession,
+    data_dir: str,
+    catalog: str = "2025-11",
+    files: DataFrame | None = None,
+    products: Sequence[str] = ("co2", "sif"),
 ) -> DataFrame:
     """Per landed granule: deliveries, status (loaded, invalid or empty), rows read, good and inside a site.
 
     `files` (column source_file) restricts the work to some granules, so an
     incremental run only looks at files it has not loaded yet.
     """
-    from carbonlens.plans import facts as FX
+    from carbonlens.plans import context as C
 
     a = Archive(spark, data_dir)
-    landed = a.granules if files is None else a.granules.join(files, "source_file", "left_semi")
+    landed = a.granules.where(F.col("product").isin(*products))
+    if files is not None:
+        landed = landed.join(files, "source_file", "left_semi")
     g = landed.groupBy("product", "source_file").agg(
         F.count(F.lit(1)).alias("deliveries"),
         F.max((F.col("head") == F.lit(S.HDF5_SIGNATURE)).cast("int")).alias("_valid"),
     )
     parts = []
-    for product, df in (("co2", a.co2_soundings), ("sif", a.sif_soundings)):
+    for product in products:
+        df = a.table(f"{product}_soundings")
         if files is not None:
             df = df.join(files, "source_file", "left_semi")
         d = S.dedupe(df.select("source_file", "row_index", "mode_code", "quality_flag", "latitude", "longitude"))
         good = (F.col("quality_flag") == 0) & (F.col("mode_code") == S.SAM_CODE[product])
-        inside = FX.within_sites(a, d, catalog).select("source_file", "row_index").distinct()
-        counts = d.groupBy("source_file").agg(
-            F.count(F.lit(1)).alias("rows_read"), F.count_if(good).alias("rows_good")
+        hits = C.site_index(a, catalog).hits(d, "longitude", "latitude", boundary=False)
+        counts = hits.groupBy("source_file").agg(
+            F.count(F.lit(1)).alias("rows_read"), F.count_if(good).alias("rows_good"), F.count_if(F.size("_hits") > 0).alias("rows_in_site")
         )
-        ins = inside.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows_in_site"))
-        parts.append(counts.join(ins, "source_file", "left").withColumn("product", F.lit(product)))
-    counts = parts[0].unionByName(parts[1])
+        parts.append(counts.withColumn("product", F.lit(product)))
+    counts = reduce(DataFrame.unionByName, parts)
     j = g.join(counts, ["product", "source_file"], "left")
     status = (
         F.when(F.coalesce(F.col("_valid"), F.lit(0)) == 0, F.lit("invalid"))

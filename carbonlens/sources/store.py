@@ -11,14 +11,22 @@ it as a replacement; the data being read is never overwritten.
 
 from __future__ import annotations
 
+import hashlib
+import logging
 import time
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from carbonlens.operators.broadcast import stored
+from carbonlens.session import shared_dir
+from carbonlens.sources.tables import write_csv
+
+log = logging.getLogger(__name__)
+
 LOG_SCHEMA = T.StructType(
     [
         T.StructField("run", T.StringType()),
@@ -28,6 +36,8 @@ LOG_SCHEMA = T.StructType(
     ]
 )
 
+FILES_SCHEMA = "source_file string, rows long"
+
 APPEND, REPLACE = "append", "replace"
 
 
@@ -43,6 +53,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: set[str] = set()
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -70,30 +81,36 @@ class TableStore:
     def exists(self, table: str) -> bool:
         return bool(self._log(table))
 
+    def _live_rows(self, table: str) -> DataFrame | None:
+        live = self.live_runs(table)
+        reader = self.spark.read.option("basePath", self.path(table))
+        return reader.parquet(*(f"{self.path(table)}/run={r}" for r in live)) if live else None
+
     def read(self, table: str, schema: T.StructType | None = None) -> DataFrame | None:
         """The committed rows of a table (None when the table was never written)."""
-        live = self.live_runs(table)
-        if not live:
+        df = self._live_rows(table)
+        if df is None:
             return None
-        reader = self.spark.read.option("basePath", self.path(table))
-        paths = [f"{self.path(table)}/run={r}" for r in live]
-        df = reader.parquet(*paths).drop("run", "year")
+        df = df.drop("run", "year")
         if schema is not None:
             df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         return df
 
-    def stored_files(self, table: str) -> DataFrame:
-        """Distinct non-null source_file values of a table; empty when the table is missing.
+    def rows_per_file(self, table: str) -> DataFrame:
+        """Rows of a table per non-null source_file; empty when the table is missing.
 
         Read from the per-run file lists written next to each run (one row per
         granule), so the cost grows with the number of files, not fact rows.
         """
         live = self.live_runs(table)
         if not live:
-            return self.spark.createDataFrame([], "source_file string")
-        paths = [f"{self.path(table)}/_files/run={r}" for r in live]
-        files = self.spark.read.schema("source_file string").parquet(*paths)
-        return files.where(F.col("source_file").isNotNull()).distinct()
+            return self.spark.createDataFrame([], FILES_SCHEMA)
+        files = self.spark.read.schema(FILES_SCHEMA).parquet(*(f"{self.path(table)}/_files/run={r}" for r in live))
+        return files.groupBy("source_file").agg(F.sum("rows").alias("rows"))
+
+    def stored_files(self, table: str) -> DataFrame:
+        """Distinct non-null source_file values of a table; empty when the table is missing."""
+        return self.rows_per_file(table).select("source_file")
 
     def _write_run(self, table: str, df: DataFrame, run: str, partition_by_year: bool) -> int:
         target = f"{self.path(table)}/run={run}"
@@ -103,14 +120,12 @@ class TableStore:
         if partition_by_year:
             w = w.partitionBy("year")
         w.parquet(target)
+        self._written.add(run)
         written = self.spark.read.schema(out.schema).parquet(target)
+        files = self.spark.createDataFrame([], FILES_SCHEMA)
         if "source_file" in out.columns:
-            files = written.select("source_file").where(F.col("source_file").isNotNull()).distinct()
-            files.coalesce(1).write.mode("errorifexists").parquet(f"{self.path(table)}/_files/run={run}")
-        else:
-            self.spark.createDataFrame([], "source_file string").write.mode("errorifexists").parquet(
-                f"{self.path(table)}/_files/run={run}"
-            )
+            files = written.where(F.col("source_file").isNotNull()).groupBy("source_file").agg(F.count("*").alias("rows"))
+        files.write.mode("errorifexists").parquet(f"{self.path(table)}/_files/run={run}")
         return written.count()
 
     def _commit(self, table: str, run: str, action: str, rows: int) -> None:
@@ -146,6 +161,68 @@ class TableStore:
         self._commit(table, run, REPLACE, n)
         return n
 
+    def _data_files(self, table: str) -> dict[int | None, tuple[int, int]]:
+        """Rows and data files of a table per year."""
+        files = self._live_rows(table).groupBy("year", F.col("_metadata.file_path").alias("file")).agg(F.count("*").alias("rows"))
+        years = files.groupBy(F.col("year").cast("int").alias("year")).agg(F.sum("rows").alias("rows"), F.count("*").alias("files"))
+        return {r["year"]: (r["rows"], r["files"]) for r in years.collect()}
+
+    def compact(self, table: str, rows_per_file: int) -> DataFrame:
+        """Rewrite a table kept by year so that no year has more than 1 + rows / `rows_per_file` data files.
+
+        The new run replaces the earlier ones only once it holds the same rows,
+        each as often. Readers see the old table or the new one. Superseded
+        folders are removed if this object wrote them; older ones may still
+        have readers and stay. Returns rows, files_before and files_after per year.
+        """
+        schema = "year int, rows long, files_before long, files_after long"
+        old = self.live_runs(table)
+        if not old:
+            return self.spark.createDataFrame([], schema)
+        before = self._data_files(table)
+        rows = self._live_rows(table).drop("run").withColumn("year", F.col("year").cast("int"))
+        columns = [c for c in rows.columns if c != "year"]
+        files = {y: 1 + n // rows_per_file for y, (n, _) in before.items()}
+        count = F.lit(files.get(None, 1))
+        for year, n in files.items():
+            if year is not None:
+                count = F.when(F.col("year") == year, n).otherwise(count)
+        # Every part of a year is written by one task, as one file.
+        parts = rows.repartition(sum(files.values()), "year", F.pmod(F.xxhash64(*columns), count))
+        run = uuid.uuid4().hex
+        target = f"{self.path(table)}/run={run}"
+        parts.write.mode("errorifexists").partitionBy("year").parquet(target)
+        self._written.add(run)
+        digest = (F.count("*"), F.sum(F.xxhash64(*columns, F.year("datetime")).cast("decimal(38,0)")))
+        total, check = rows.agg(*digest).first()
+        if self.spark.read.schema(rows.schema).parquet(target).agg(*digest).first() != (total, check):
+            raise RuntimeError(f"compacting {table} changed its rows; table left unchanged")
+        self.rows_per_file(table).write.mode("errorifexists").parquet(f"{self.path(table)}/_files/run={run}")
+        self._commit(table, run, REPLACE, total)
+        after = self._data_files(table)
+        for r in self._written.intersection(old):
+            self._remove_run(table, r)
+        return self.spark.createDataFrame([(y, n, k, after[y][1]) for y, (n, k) in before.items()], schema)
+
+    def _remove_run(self, table: str, run: str) -> None:
+        """Remove a run that this object wrote."""
+        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        for folder in (f"{self.path(table)}/run={run}", f"{self.path(table)}/_files/run={run}"):
+            path = hadoop(folder)
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        self._written.discard(run)
+
+    def publish_csv(self, name: str, df: DataFrame) -> None:
+        """Write rows as CSV with a header; `csv_path` names the folder from now on, instead of an earlier one."""
+        run = uuid.uuid4().hex
+        write_csv(df, f"{self.path(name)}/run={run}")
+        self._commit(name, run, REPLACE, df.count())
+
+    def csv_path(self, name: str) -> str | None:
+        """Folder of the current CSV under this name (None when there is none)."""
+        live = self.live_runs(name)
+        return f"{self.path(name)}/run={live[-1]}" if live else None
+
     def register(self, table: str) -> bool:
         """Expose a committed table as a temporary view under its own name."""
         df = self.read(table)
@@ -153,3 +230,18 @@ class TableStore:
             return False
         df.createOrReplaceTempView(table)
         return True
+
+
+def store_for(spark: SparkSession, data_dir: str, purpose: str = "store") -> TableStore:
+    """The store of the jobs over one input folder, in the session's shared folder."""
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return TableStore(spark, f"{shared_dir(spark)}/carbonlens/{purpose}-{tag}")
+
+
+def with_csv(df: DataFrame, data_dir: str, name: str, *order: Column) -> DataFrame:
+    """Write a job's result once, and from there as its current CSV (`store_for(..., "csv").csv_path(name)`)."""
+    rows = stored(df, name)
+    store = store_for(df.sparkSession, data_dir, "csv")
+    store.publish_csv(name, rows.orderBy(*order) if order else rows)
+    log.info("%s written to %s", name, store.csv_path(name))
+    return rows

@@ -1,14 +1,14 @@
 """Write paths: incremental ingest, reload, exports and the streaming ingest."""
 
-import glob
 import os
 from collections import Counter
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from carbonlens.plans import checks, facts, jobs, places, refresh
-from carbonlens.sources.store import TableStore
+from carbonlens.plans import checks, facts, jobs, places, refresh, series
+from carbonlens.sources import granules
+from carbonlens.sources.store import TableStore, store_for
 from carbonlens.sources.tables import read_csv, write_csv
 from carbonlens.streaming import facts_stream
 
@@ -83,14 +83,16 @@ def test_export_round_trip(spark, sf001, scratch):
     store = TableStore(spark, f"{scratch}/store")
     for p in ("co2", "sif"):
         jobs.ingest(spark, sf001, store, p)
-    rep = jobs.export_tables(store, ["co2_sam", "sif_sam"], f"{scratch}/exp", {"co2_sam": jobs.FACT_SCHEMA["co2"], "sif_sam": jobs.FACT_SCHEMA["sif"]})
+    exports = TableStore(spark, f"{scratch}/exports")
+    schemas = {table: jobs.FACT_SCHEMA[product] for product, table in jobs.FACT_TABLES.items()}
+    for _ in range(2):  # the second export takes the place of the first
+        rep = jobs.export_tables(store, exports, schemas)
     totals = {r.table_name: r.n for r in rep.groupBy("table_name").agg(F.sum("rows").alias("n")).collect()}
-    assert totals["co2_sam"] == store.read("co2_sam").count()
-    assert totals["sif_sam"] == store.read("sif_sam").count()
-    (export_dir,) = glob.glob(f"{scratch}/exp/export-*")
-    for product, table in jobs.FACT_TABLES.items():
-        back = read_csv(spark, f"{export_dir}/csv/{table}", jobs.FACT_SCHEMA[product])
-        assert _sorted(back) == _sorted(store.read(table, jobs.FACT_SCHEMA[product]))
+    for table, schema in schemas.items():
+        want = _sorted(store.read(table, schema))
+        assert totals[table] == sum(want.values())
+        assert _sorted(exports.read(table, schema)) == want
+        assert _sorted(read_csv(spark, exports.csv_path(f"{table}_csv"), schema)) == want
 
 
 def test_csv_keeps_times_spaces_and_nulls(spark, scratch):
@@ -150,3 +152,24 @@ def test_column_names_are_read_from_the_files(spark, scratch):
     spark.sql("SELECT 1 AS `gdp 2022`, 2 AS ok").write.parquet(f"{scratch}/gdp.parquet")
     rows = checks.column_name_check(spark, scratch, ["gdp"]).orderBy("position").collect()
     assert [(r.column_name, r.new_name, r.flagged) for r in rows] == [("gdp 2022", "gdp_2022", True), ("ok", "ok", False)]
+
+
+def test_registered_jobs_return_what_they_store(spark, sf001):
+    assert _sorted(jobs.load_sif_facts(spark, sf001)) == _sorted(facts.build_sif_facts(spark, sf001))
+    for _ in range(2):  # refreshing again starts from the same stored rows
+        assert _sorted(jobs.refresh_co2_table(spark, sf001)) == _sorted(refresh.refresh_facts(spark, sf001))
+    slim = jobs.city_population_slim(spark, sf001)
+    assert dict(slim.dtypes)["xco2"] == "float" and slim.count() == facts.build_co2_facts(spark, sf001).count()
+    assert _sorted(store_for(spark, sf001).read(jobs.SLIM_TABLE)) == _sorted(slim)
+
+
+def test_summaries_are_also_written_as_csv(spark, sf001):
+    rows = series.co2_target_medians(spark, sf001)
+    path = store_for(spark, sf001, "csv").csv_path("co2_target_medians_all")
+    assert _sorted(read_csv(spark, path, rows.schema)) == _sorted(rows) != Counter()
+
+
+def test_invalid_payloads_are_kept_apart(spark, sf001):
+    kinds = granules.validate_granules(spark, sf001)
+    apart = store_for(spark, sf001, "triage").read(granules.QUARANTINE_TABLE)
+    assert _sorted(apart.select("source_file", "reason")) == _sorted(kinds.where("kind <> 'hdf5'").select("source_file", "kind")) != Counter()
