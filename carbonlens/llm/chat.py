@@ -41,18 +41,23 @@ class Template:
     def controls(self) -> tuple[str, ...]:
         return (self.start, self.body, self.turn, self.end, *self.reserved)
 
-    def _after_first(self, escape: str) -> str:
-        """Pattern for `escape` between the first character and the (already escaped) rest of a control string."""
+    def _openings(self, escape: str) -> str:
+        """Pattern for the first character of a control string and `escape`, before the (already escaped) rest of it."""
         rests: dict[str, list[str]] = {}
         for c in self.controls:
             rests.setdefault(c[0], []).append(re.escape(c[1:]))
-        return "|".join(rf"(?<={re.escape(c)}){escape}(?=\\*(?:{'|'.join(r)}))" for c, r in rests.items())
+        return "|".join(rf"({re.escape(c)}){escape}(?=\\*(?:{'|'.join(r)}))" for c, r in rests.items())
+
+    @property
+    def _first(self) -> str:
+        """What `_openings` matched, without the escape."""
+        return "".join(f"${i}" for i, _ in enumerate({c[0] for c in self.controls}, 1))
 
     def escaped(self, text: Column) -> Column:
-        return F.regexp_replace(text, self._after_first(""), r"\\")
+        return F.regexp_replace(text, self._openings(""), self._first + r"\\")
 
     def unescaped(self, text: Column) -> Column:
-        return F.regexp_replace(text, self._after_first(r"\\"), "")
+        return F.regexp_replace(text, self._openings(r"\\"), self._first)
 
 
 def format_conversations(
