@@ -34,7 +34,9 @@ _ASSIGN = re.compile(
 )
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+# A '=' belongs to a candidate only as padding at its end; before a value it ends the name.
+_CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{14,}(?:={1,2}(?![A-Za-z0-9+/_=-]))?")
+SHORTEST = 16
 
 # Encodings from the smallest alphabet to the largest.
 ALPHABETS = (
@@ -96,7 +98,7 @@ def random_spans(text: str, taken: list[Span], false_share: float = FALSE_SHARE)
     """Runs of key characters outside `taken` that pass the tests, by Benjamini-Hochberg within the text."""
     tested = []
     for m in _CANDIDATE.finditer(text):
-        if not any(a < m.end() and m.start() < b for a, _, b in taken):
+        if m.end() - m.start() >= SHORTEST and not any(a < m.end() and m.start() < b for a, _, b in taken):
             tested.append((text_chance(m.group()), m.start(), m.end()))
     tested.sort()
     kept = max((i for i, (p, _, _) in enumerate(tested, 1) if p <= false_share * i / len(tested)), default=0)
