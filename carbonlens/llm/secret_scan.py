@@ -1,13 +1,13 @@
 """Secret scans: known patterns, and a battery of randomness tests for the rest.
 
 Fixed patterns find assigned credentials, access keys and hexadecimal keys. Any
-other run of key characters is a candidate. Its encoding is inferred from its
-characters, and three statistics say how random it looks there: the chi-squared
-distance from a uniform alphabet, the number of runs above and below the
-alphabet's middle, and the serial correlation. Each is set against what ordinary
-text of that length gives, so a short string needs a clearer result, and the
-Benjamini-Hochberg procedure holds the expected share of false finds among all
-candidates of a document.
+other run of key characters is a candidate if an encoding can be inferred from its
+characters. How much likelier the encoding gives it than a model of ordinary words
+and identifiers bounds the chance that text looks so random; a short string thus
+needs a clearer result. Three statistics must agree that it is random: the
+chi-squared distance from a uniform alphabet, the number of runs above and below
+the alphabet's middle, and the serial correlation. The Benjamini-Hochberg procedure
+holds the expected share of false finds among all candidates of a document.
 
 Defined cases: a null or empty text has no secrets; repeated rows give equal
 results; other columns are ignored, or kept by `masked`.
@@ -18,6 +18,7 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -44,13 +45,16 @@ ALPHABETS = (
     "0123456789ABCDEF",
     "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
     "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ",
+    "0123456789abcdefghijklmnopqrstuvwxyz",
     "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz",
     "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
     "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_",
 )
 _PLACES = tuple({c: i for i, c in enumerate(a)} for a in ALPHABETS)
-# Squared distance of ordinary words and identifiers from a uniform alphabet, for each character more.
-TEXT_DISTANCE = 1.5
+# Ordinary words and identifiers: how often each letter occurs (in thousandths), and how often
+# a lower-case letter, a capital, a digit or a mark is followed by each of these.
+_LETTERS = dict(zip("etaoinshrdlcumwfgypbvkjxqz", (120, 85, 80, 72, 70, 68, 62, 50, 60, 42, 42, 32, 32, 28, 20, 22, 22, 18, 24, 18, 12, 12, 5, 5, 4, 6)))
+_FOLLOWS = ((0.90, 0.03, 0.03, 0.04), (0.35, 0.50, 0.07, 0.08), (0.08, 0.08, 0.70, 0.14), (0.40, 0.25, 0.30, 0.05))
 FALSE_SHARE = 0.01
 
 
@@ -67,20 +71,38 @@ def _below(z: float) -> float:
     return 0.5 * math.erfc(-z / math.sqrt(2))
 
 
-def text_chance(token: str) -> float:
-    """How likely ordinary text is to look as random as `token`; 1 for what no encoding of keys produces."""
+def _class(c: str) -> int:
+    return 0 if c.islower() else 1 if c.isupper() else 2 if c.isdigit() else 3
+
+
+def _within_class() -> dict[str, float]:
+    total = sum(_LETTERS.values())
+    letters = {x: math.log(n / total) for c, n in _LETTERS.items() for x in (c, c.upper())}
+    return letters | dict.fromkeys("0123456789", -math.log(10)) | dict.fromkeys("+/-_", -math.log(2))
+
+
+_WITHIN = _within_class()
+# Log chance of each character after each other one in ordinary text.
+_AFTER = {a + b: math.log(_FOLLOWS[_class(a)][_class(b)]) + _WITHIN[b] for a in _WITHIN for b in _WITHIN}
+
+
+def encoding(token: str) -> dict[str, int] | None:
+    """The smallest alphabet that holds `token`, as places of its characters; None for what is no key, such as a word."""
+    body = token.rstrip("=")
+    if len({_class(c) for c in body} - {3}) < 2:
+        return None
+    return next((p for p in _PLACES if all(c in p for c in body)), None)
+
+
+def text_chance(token: str, place: dict[str, int]) -> float:
+    """At most how likely ordinary text is to look as random as `token` in its encoding."""
     body = token.rstrip("=")
-    if not (re.search(r"\d", body) and re.search(r"[A-Za-z]", body)):
-        return 1.0
-    place = next((p for p in _PLACES if all(c in p for c in body)), None)
-    if place is None:
-        return 1.0
     values, n, k = [place[c] for c in body], len(body), len(place)
-    counts = [values.count(v) for v in set(values)]
+    # By Markov's inequality text reaches a likelihood ratio of x with a chance of 1 / x at most.
+    text = _WITHIN[body[0]] - math.log(4) + sum(_AFTER[body[i : i + 2]] for i in range(n - 1))
+    counts = Counter(values).values()
     chi = sum(c * c for c in counts) * k / n - n
-    extra = TEXT_DISTANCE * n * min(1.0, k / 26)
-    freedom = k - 1
-    uniform = _below((chi - freedom - extra) / math.sqrt(2 * (freedom + 2 * extra)))
+    uniform = _below((k - 1 - chi) / math.sqrt(2 * (k - 1)))
     high = [v >= k / 2 for v in values]
     ones = sum(high)
     expected = 1 + 2 * ones * (n - ones) / n
@@ -90,16 +112,18 @@ def text_chance(token: str) -> float:
     variance = sum((v - mean) ** 2 for v in values)
     serial = sum((a - mean) * (b - mean) for a, b in zip(values, values[1:])) / variance if variance else 1.0
     correlation = 2 * _below(-abs(serial) * math.sqrt(n))
-    # A random key passes both order tests; the less likely its order, the more it counts as text.
-    return min(1.0, uniform / max(1e-9, min(1.0, 20 * runs) * min(1.0, 20 * correlation)))
+    # A random key passes all three; the less likely a result is for one, the more it counts as text.
+    chance = text + n * math.log(k) - sum(math.log(max(1e-300, min(1.0, 20 * p))) for p in (uniform, runs, correlation))
+    return math.exp(min(0.0, chance))
 
 
 def random_spans(text: str, taken: list[Span], false_share: float = FALSE_SHARE) -> list[Span]:
-    """Runs of key characters outside `taken` that pass the tests, by Benjamini-Hochberg within the text."""
+    """Runs of key characters outside `taken` that pass the tests, by Benjamini-Hochberg among those with an encoding."""
     tested = []
     for m in _CANDIDATE.finditer(text):
         if m.end() - m.start() >= SHORTEST and not any(a < m.end() and m.start() < b for a, _, b in taken):
-            tested.append((text_chance(m.group()), m.start(), m.end()))
+            if place := encoding(m.group()):
+                tested.append((text_chance(m.group(), place), m.start(), m.end()))
     tested.sort()
     kept = max((i for i, (p, _, _) in enumerate(tested, 1) if p <= false_share * i / len(tested)), default=0)
     return [(a, 3, b) for _, a, b in tested[:kept]]
