@@ -17,8 +17,9 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import accumulate, groupby
 
 import numpy as np
 import pandas as pd
@@ -39,8 +40,8 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _STRETCH = re.compile(r"[^\s0-9@]*[0-9@]\S*(?:\x20[^\s0-9@]*[0-9@]\S*)*")
 _PARTS = re.compile(r"[0-9]+|[^\W\d_]+|\s|.", re.DOTALL)
 LONGEST_SEGMENT = 14
-LONGEST_STRETCH = 400
-# The random field is fitted on so many documents with digits, chosen by the hash of their ids.
+# The random field is fitted on so many documents with digits, chosen by the hash of their ids, and on pieces of bounded length.
+LONGEST_EXAMPLE = 400
 SAMPLED_DOCUMENTS = 1500
 SAMPLED_STRETCHES = 600
 
@@ -97,18 +98,20 @@ def _features(span: str) -> tuple[str, ...]:
     )
 
 
+def _bounds(text: str) -> list[int]:
+    """Boundaries of the parts of a stretch."""
+    return [0, *(m.end() for m in _PARTS.finditer(text))]
+
+
+def _may_be_entity(span: str) -> bool:
+    return (span[0].isalnum() or span[0] in "+(@") and span[-1].isalnum() and ("@" in span or sum(c.isdigit() for c in span) >= 4)
+
+
 def _segments(text: str) -> tuple[list[int], list[tuple[int, int]]]:
     """Boundaries of the parts of a stretch, and the segments (first and last boundary) that may be entities."""
-    bounds = [0, *(m.end() for m in _PARTS.finditer(text))]
-    edge = lambda c: c.isalnum() or c in "+(@"
-    segments = []
-    for i in range(len(bounds) - 1):
-        if edge(text[bounds[i]]):
-            for j in range(i + 1, min(len(bounds), i + 1 + LONGEST_SEGMENT)):
-                span = text[bounds[i] : bounds[j]]
-                if span[-1].isalnum() and ("@" in span or sum(c.isdigit() for c in span) >= 4):
-                    segments.append((i, j))
-    return bounds, segments
+    bounds = _bounds(text)
+    ends = lambda i: range(i + 1, min(len(bounds), i + 1 + LONGEST_SEGMENT))
+    return bounds, [(i, j) for i in range(len(bounds) - 1) for j in ends(i) if _may_be_entity(text[bounds[i] : bounds[j]])]
 
 
 def _barred(span: str) -> np.ndarray:
@@ -164,19 +167,20 @@ class RandomField:
         return [np.exp(before[i] + score + after[j] - before[-1]) for (i, j), score in zip(segments, scores)]
 
     def decode(self, text: str) -> list[Span]:
-        """The best segmentation of a stretch."""
-        bounds, segments = _segments(text)
+        """The best segmentation of a stretch, in time and memory that grow with its length only."""
+        bounds = _bounds(text)
         best: list[tuple[float, tuple[int, int] | None]] = [(0.0, None)] * len(bounds)
-        ending: dict[int, list[int]] = {}
-        for i, j in segments:
-            ending.setdefault(j, []).append(i)
         for j in range(1, len(bounds)):
             best[j] = (best[j - 1][0], None)
-            for i in ending.get(j, ()):
-                scores = self.scores(_features(text[bounds[i] : bounds[j]])) + _barred(text[bounds[i] : bounds[j]])
-                kind = int(scores.argmax())
-                if (value := best[i][0] + float(scores[kind])) > best[j][0]:
-                    best[j] = (value, (i, kind))
+            if not text[bounds[j] - 1].isalnum():
+                continue
+            for i in range(max(0, j - LONGEST_SEGMENT), j):
+                span = text[bounds[i] : bounds[j]]
+                if _may_be_entity(span):
+                    scores = self.scores(_features(span)) + _barred(span)
+                    kind = int(scores.argmax())
+                    if (value := best[i][0] + float(scores[kind])) > best[j][0]:
+                        best[j] = (value, (i, kind))
         found, j = [], len(bounds) - 1
         while j > 0:
             if best[j][1] is None:
@@ -188,16 +192,16 @@ class RandomField:
         return found[::-1]
 
 
-def _stretches(text: str) -> Iterator[tuple[int, str]]:
-    """Parts of a text with digits or an @; very long ones are cut at spaces or, without any, at their length."""
+def _examples(text: str) -> Iterator[str]:
+    """Parts of a text with digits or an @ to learn from; very long ones are cut at spaces or, without any, at their length."""
     for m in _STRETCH.finditer(text):
         start = m.start()
         while start < m.end():
             end = m.end()
-            if end - start > LONGEST_STRETCH:
-                cut = text.rfind(" ", start + LONGEST_STRETCH // 2, start + LONGEST_STRETCH)
-                end = cut + 1 if cut > 0 else start + LONGEST_STRETCH
-            yield start, text[start:end]
+            if end - start > LONGEST_EXAMPLE:
+                cut = text.rfind(" ", start + LONGEST_EXAMPLE // 2, start + LONGEST_EXAMPLE)
+                end = cut + 1 if cut > 0 else start + LONGEST_EXAMPLE
+            yield text[start:end]
             start = end
 
 
@@ -216,7 +220,7 @@ def fit(docs: DataFrame, documents_sampled: int = SAMPLED_DOCUMENTS) -> RandomFi
 
     @F.pandas_udf("array<string>")
     def cut(texts: pd.Series) -> pd.Series:
-        return pd.Series([[s for _, s in _stretches(t)][:20] for t in texts])
+        return pd.Series([list(_examples(t))[:20] for t in texts])
 
     found = with_digits.where(F.xxhash64("doc_id") <= ids).select(F.explode(cut("text")).alias("s")).distinct()
     rows = [r["s"] for r in found.orderBy(F.xxhash64("s")).limit(SAMPLED_STRETCHES).collect()]
@@ -231,13 +235,17 @@ def spans(text: str | None, field: RandomField) -> tuple[list[Span], list[Span]]
     """The base spans of a text, and all spans."""
     text = text or ""
     base = base_spans(text)
+    starts, reached = [a for a, _, _ in base], list(accumulate((b for _, _, b in base), max))
     more = []
-    for start, stretch in _stretches(text):
-        inside = [(a, b) for a, _, b in base if a < start + len(stretch) and b > start]
-        if sum(b - a for a, b in inside) < len(stretch) - 2:
-            for a, kind, b in field.decode(stretch):
-                if not any(x < start + b and start + a < y for x, y in inside):
-                    more.append((start + a, kind, start + b))
+    for m in _STRETCH.finditer(text):
+        inside = base[bisect_right(reached, m.start()) : bisect_left(starts, m.end())]
+        if sum(b - a for a, _, b in inside) < len(m.group()) - 2:
+            for a, kind, b in field.decode(m.group()):
+                a, b = m.start() + a, m.start() + b
+                # Of the base spans that start before b, none may reach beyond a.
+                before = bisect_left(starts, b)
+                if not before or reached[before - 1] <= a:
+                    more.append((a, kind, b))
     return base, sorted(base + more)
 
 
