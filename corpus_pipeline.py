@@ -14,8 +14,11 @@ from carbonlens.llm.common import documents, saved
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language: without text or any letter. A missing `lang` is filled in."""
-    found = docs.select(F.struct("*").alias("row"), language.language(F.col("text"), language.fit(docs), spark).alias("found"))
+    """Drop documents in no language: without text or any letter. A missing `lang` is filled in if any document has one."""
+    model = language.fit(docs)
+    if not model.languages:  # nothing to learn from
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = docs.select(F.struct("*").alias("row"), language.language(F.col("text"), model, spark).alias("found"))
     kept = found.where(F.col("found.lang_pred") != language.UNKNOWN)
     return kept.select("row.*", "found.lang_pred").withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
