@@ -8,7 +8,7 @@ corpus that overfills it more rows are shuffled, with the same result.
 
 Defined cases: a null text counts as empty, and all empty texts are copies of
 each other. Among equally long copies the smallest id stays, a null id last.
-Rows equal in id and text are copies like any others. Extra columns are allowed
+Rows equal in id and text are copies like any others: exactly one row of a group stays. Extra columns are allowed
 under any name. An empty table gives an empty result.
 """
 
@@ -46,19 +46,20 @@ def copies(docs: DataFrame, key: str = "doc_id", text: str = "text", bits: int =
     """One row per document: doc_id, keep_id (the row that stays), group_size, kept, text_sha256."""
     n_chars = F.length(F.coalesce(F.col(text), F.lit("")))
     rows = docs.select(F.col(key).alias("doc_id"), n_chars.alias("n_chars"), digest(F.col(text)).alias("digest"))
-    rows = saved(rows, "digests")
+    # The row number, fixed by writing it, tells apart rows with the same id.
+    rows = saved(rows.withColumn("place", F.monotonically_increasing_id()), "digests")
     tested = rows.withColumn("suspect", may_repeat(rows.select("digest"), F.col("digest"), bits))
-    unique = tested.where("not suspect").select("doc_id", "digest", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
-    suspects = tested.where("suspect").select("doc_id", "n_chars", "digest")
-    best = F.max(F.struct(F.col("n_chars"), (-F.col("doc_id")).alias("id")))
-    groups = suspects.groupBy("digest").agg((-best["id"]).alias("keep_id"), F.count("*").alias("group_size"))
+    unique = tested.where("not suspect").select("doc_id", "digest", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"))
+    suspects = tested.where("suspect").select("doc_id", "n_chars", "digest", "place")
+    best = F.max(F.struct(F.col("n_chars"), (-F.col("doc_id")).alias("id"), (-F.col("place")).alias("place")))
+    groups = suspects.groupBy("digest").agg((-best["id"]).alias("keep_id"), (-best["place"]).alias("keep_place"), F.count("*").alias("group_size"))
     # Written first, the groups leave the join free to split the rows of a very large group.
-    repeated = suspects.join(saved(groups, "groups"), "digest").select("doc_id", "digest", "keep_id", "group_size")
+    repeated = suspects.join(saved(groups, "groups"), "digest").select("doc_id", "digest", "keep_id", "group_size", (F.col("place") == F.col("keep_place")).alias("kept"))
     return unique.unionByName(repeated).select(
         "doc_id",
         "keep_id",
         "group_size",
-        F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
+        "kept",
         F.lower(F.hex("digest")).alias("text_sha256"),
     )
 

@@ -27,6 +27,13 @@ def test_exact_copies(spark):
     assert exact_dedup.copies(rows.limit(0)).count() == exact_dedup.drop_copies(rows.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_is_kept(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (2, "a"), (None, "b"), (None, "b"), (3, "c")], "doc_id long, text string")
+    kept = [r["doc_id"] for r in exact_dedup.copies(rows, bits=10).where("kept").collect()]
+    assert sorted(kept, key=str) == [1, 3, None]
+    assert sorted((r["doc_id"] for r in exact_dedup.drop_copies(rows, bits=10).collect()), key=str) == [1, 3, None]
+
+
 def _groups(texts, width, percent):
     sets = {}
     for i, t in texts.items():
