@@ -3,8 +3,8 @@
 Texts are equal when they match after removing ASCII white space. A first pass
 counts how often each bit of a Bloom filter is hit; a second pass tests every
 row against the bits hit twice or more. A row that misses one of them is
-certainly unique and passes straight through. The filter has a fixed size: on a
-corpus that overfills it more rows are shuffled, with the same result.
+certainly unique and passes straight through. The filter grows with the number of
+rows, in blocks of a fixed size, so that the share of unique rows shuffled stays small.
 
 Defined cases: a null text counts as empty, and all empty texts are copies of
 each other. Among equally long copies the smallest id stays, a null id last.
@@ -14,13 +14,17 @@ under any name. An empty table gives an empty result.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carbonlens.llm.common import bitmap, documents, in_bitmap, saved
+from carbonlens.llm.common import documents, saved
 
 WHITESPACE = " \t\n\x0b\x0c\r"
+# A block of the filter has 2**24 places; with 20 places a row, about 1 % of the unique rows are suspected.
 FILTER_BITS = 24
+PLACES_PER_ROW = 20
 
 
 def digest(text: Column) -> Column:
@@ -28,18 +32,37 @@ def digest(text: Column) -> Column:
     return F.unhex(F.sha2(F.translate(F.coalesce(text, F.lit("")), WHITESPACE, ""), 256))
 
 
-def _hashes(of: Column) -> list[Column]:
-    return [F.xxhash64(of), F.xxhash64(of, F.lit(1))]
+def _slots(of: Column, bits: int, blocks: int) -> list[Column]:
+    """Two places in the filter: the upper half of a hash chooses the block, the lower bits the place in it."""
+    block = lambda h: F.shiftrightunsigned(h, 32) % F.lit(blocks)
+    return [F.shiftleft(block(h), bits) + h.bitwiseAND(F.lit((1 << bits) - 1)) for h in (F.xxhash64(of), F.xxhash64(of, F.lit(1)))]
+
+
+def _filter(slots: DataFrame, bits: int, blocks: int) -> Column:
+    """The blocks as a scalar array of bitmaps, with the bit of every `slot` set. Each block is put together on its own."""
+    word, bit = F.shiftright("slot", 6).alias("word"), F.col("slot").bitwiseAND(F.lit(63)).cast("int").alias("bit")
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bit"))
+    words = slots.select(word, bit).groupBy("word").agg(F.bit_or(one).alias("bits"))
+    every = slots.sparkSession.range(blocks << (bits - 6)).withColumnRenamed("id", "word")
+    row = F.struct("word", F.coalesce("bits", F.lit(0).cast("long")).alias("bits"))
+    parts = every.join(words, "word", "left").groupBy(F.shiftright("word", bits - 6).alias("block")).agg(F.sort_array(F.collect_list(row)).alias("rows"))
+    block = F.struct("block", F.col("rows.bits").alias("bits"))
+    return parts.agg(F.sort_array(F.collect_list(block)).alias("blocks")).select(F.col("blocks.bits").alias("bits")).scalar()
 
 
 def may_repeat(digests: DataFrame, of: Column, bits: int = FILTER_BITS) -> Column:
     """A condition on `of`: true for every value that occurs twice or more in the one column `digests`."""
-    name = F.col(digests.columns[0])
-    slots = F.array(*(h.bitwiseAND(F.lit((1 << bits) - 1)) for h in _hashes(name)))
+    blocks = max(1, math.ceil(digests.count() * PLACES_PER_ROW / (1 << bits)))
+    slots = F.array(*_slots(F.col(digests.columns[0]), bits, blocks))
     hit_twice = digests.select(F.explode(slots).alias("slot")).groupBy("slot").count().where("count > 1").select("slot")
-    seen = bitmap(hit_twice, bits)
-    first, second = _hashes(of)
-    return in_bitmap(seen, first, bits) & in_bitmap(seen, second, bits)
+    seen = _filter(hit_twice, bits, blocks)
+
+    def hit(slot: Column) -> Column:
+        word = F.shiftright(slot.bitwiseAND(F.lit((1 << bits) - 1)), 6).cast("int")
+        return F.getbit(F.get(F.get(seen, F.shiftright(slot, bits).cast("int")), word), slot.bitwiseAND(F.lit(63)).cast("int")) == 1
+
+    first, second = _slots(of, bits, blocks)
+    return hit(first) & hit(second)
 
 
 def copies(docs: DataFrame, key: str = "doc_id", text: str = "text", bits: int = FILTER_BITS) -> DataFrame:

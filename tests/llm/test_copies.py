@@ -34,6 +34,13 @@ def test_one_row_of_each_group_is_kept(spark):
     assert sorted((r["doc_id"] for r in exact_dedup.drop_copies(rows, bits=10).collect()), key=str) == [1, 3, None]
 
 
+def test_few_unique_rows_are_suspected_at_any_size(spark):
+    rows = spark.range(4000).select(F.sha2(F.greatest("id", F.lit(20)).cast("string"), 256).alias("digest"))
+    suspects = rows.where(exact_dedup.may_repeat(rows, F.col("digest"), bits=10))
+    assert suspects.where(F.col("digest") == F.sha2(F.lit("20"), 256)).count() == 21
+    assert suspects.count() < 21 + 200
+
+
 def _groups(texts, width, percent):
     sets = {}
     for i, t in texts.items():
