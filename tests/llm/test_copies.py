@@ -72,6 +72,12 @@ def test_near_copies_equal_brute_force(spark, monkeypatch, long_list):
     assert near_copies.drop_near_copies(rows, 3, 80).columns == rows.columns
 
 
+def test_documents_without_id_have_their_row(spark):
+    rows = [(1, "a b c d"), (None, "a b c d"), (None, "x y z"), (None, None), (2, "")]
+    got = near_copies.near_copies(spark.createDataFrame(rows, "doc_id long, text string"), 2, 80).collect()
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, [(1, 3, 1), (None, 3, 1), (None, 2, None), (None, 0, None), (2, 0, 2)]))
+
+
 def test_near_copies_of_nothing(spark):
     assert near_copies.near_copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
