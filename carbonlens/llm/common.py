@@ -49,8 +49,10 @@ def bitmap(hashes: DataFrame, bits: int) -> Column:
     )
     every = hashes.sparkSession.range(1 << (bits - 6)).withColumnRenamed("id", "word")
     row = F.struct("word", F.coalesce("bits", F.lit(0).cast("long")).alias("bits"))
-    packed = every.join(words, "word", "left").agg(F.sort_array(F.collect_list(row)).alias("rows"))
-    return packed.select(F.col("rows.bits").alias("bits")).scalar()
+    # Put together in parts of 4,096 words, so that no task holds more than these as single rows.
+    parts = every.join(words, "word", "left").groupBy(F.shiftright("word", 12).alias("part")).agg(F.sort_array(F.collect_list(row)).alias("rows"))
+    packed = parts.agg(F.sort_array(F.collect_list(F.struct("part", F.col("rows.bits").alias("bits")))).alias("parts"))
+    return packed.select(F.flatten("parts.bits").alias("bits")).scalar()
 
 
 def in_bitmap(bits_set: Column, value: Column, bits: int) -> Column:

@@ -3,8 +3,8 @@
 Texts are equal when they match after removing ASCII white space. A first pass
 counts how often each bit of a Bloom filter is hit; a second pass tests every
 row against the bits hit twice or more. A row that misses one of them is
-certainly unique and passes straight through. The filter grows with the number of
-rows, in blocks of a fixed size, so that the share of unique rows shuffled stays small.
+certainly unique and passes straight through. Each filter has a bounded size; large
+tables are tested in ranges of their hashes.
 
 Defined cases: a null text counts as empty, and all empty texts are copies of
 each other. Among equally long copies the smallest id stays, a null id last.
@@ -14,17 +14,13 @@ under any name. An empty table gives an empty result.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbonlens.llm.common import documents, saved
+from carbonlens.llm.repeats import MOST_BITS, among, mark_repeats
 
 WHITESPACE = " \t\n\x0b\x0c\r"
-# A block of the filter has 2**24 places; with 20 places a row, about 1 % of the unique rows are suspected.
-FILTER_BITS = 24
-PLACES_PER_ROW = 20
 
 
 def digest(text: Column) -> Column:
@@ -32,46 +28,12 @@ def digest(text: Column) -> Column:
     return F.unhex(F.sha2(F.translate(F.coalesce(text, F.lit("")), WHITESPACE, ""), 256))
 
 
-def _slots(of: Column, bits: int, blocks: int) -> list[Column]:
-    """Two places in the filter: the upper half of a hash chooses the block, the lower bits the place in it."""
-    block = lambda h: F.shiftrightunsigned(h, 32) % F.lit(blocks)
-    return [F.shiftleft(block(h), bits) + h.bitwiseAND(F.lit((1 << bits) - 1)) for h in (F.xxhash64(of), F.xxhash64(of, F.lit(1)))]
-
-
-def _filter(slots: DataFrame, bits: int, blocks: int) -> Column:
-    """The blocks as a scalar array of bitmaps, with the bit of every `slot` set. Each block is put together on its own."""
-    word, bit = F.shiftright("slot", 6).alias("word"), F.col("slot").bitwiseAND(F.lit(63)).cast("int").alias("bit")
-    one = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bit"))
-    words = slots.select(word, bit).groupBy("word").agg(F.bit_or(one).alias("bits"))
-    every = slots.sparkSession.range(blocks << (bits - 6)).withColumnRenamed("id", "word")
-    row = F.struct("word", F.coalesce("bits", F.lit(0).cast("long")).alias("bits"))
-    parts = every.join(words, "word", "left").groupBy(F.shiftright("word", bits - 6).alias("block")).agg(F.sort_array(F.collect_list(row)).alias("rows"))
-    block = F.struct("block", F.col("rows.bits").alias("bits"))
-    return parts.agg(F.sort_array(F.collect_list(block)).alias("blocks")).select(F.col("blocks.bits").alias("bits")).scalar()
-
-
-def may_repeat(digests: DataFrame, of: Column, bits: int = FILTER_BITS) -> Column:
-    """A condition on `of`: true for every value that occurs twice or more in the one column `digests`."""
-    blocks = max(1, math.ceil(digests.count() * PLACES_PER_ROW / (1 << bits)))
-    slots = F.array(*_slots(F.col(digests.columns[0]), bits, blocks))
-    hit_twice = digests.select(F.explode(slots).alias("slot")).groupBy("slot").count().where("count > 1").select("slot")
-    seen = _filter(hit_twice, bits, blocks)
-
-    def hit(slot: Column) -> Column:
-        word = F.shiftright(slot.bitwiseAND(F.lit((1 << bits) - 1)), 6).cast("int")
-        return F.getbit(F.get(F.get(seen, F.shiftright(slot, bits).cast("int")), word), slot.bitwiseAND(F.lit(63)).cast("int")) == 1
-
-    first, second = _slots(of, bits, blocks)
-    return hit(first) & hit(second)
-
-
-def copies(docs: DataFrame, key: str = "doc_id", text: str = "text", bits: int = FILTER_BITS) -> DataFrame:
+def copies(docs: DataFrame, key: str = "doc_id", text: str = "text", most_bits: int = MOST_BITS) -> DataFrame:
     """One row per document: doc_id, keep_id (the row that stays), group_size, kept, text_sha256."""
     n_chars = F.length(F.coalesce(F.col(text), F.lit("")))
     rows = docs.select(F.col(key).alias("doc_id"), n_chars.alias("n_chars"), digest(F.col(text)).alias("digest"))
     # The row number, fixed by writing it, tells apart rows with the same id.
-    rows = saved(rows.withColumn("place", F.monotonically_increasing_id()), "digests")
-    tested = rows.withColumn("suspect", may_repeat(rows.select("digest"), F.col("digest"), bits))
+    tested = mark_repeats(saved(rows.withColumn("place", F.monotonically_increasing_id()), "digests"), most_bits)
     unique = tested.where("not suspect").select("doc_id", "digest", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"))
     suspects = tested.where("suspect").select("doc_id", "n_chars", "digest", "place")
     best = F.max(F.struct(F.col("n_chars"), (-F.col("doc_id")).alias("id"), (-F.col("place")).alias("place")))
@@ -87,15 +49,19 @@ def copies(docs: DataFrame, key: str = "doc_id", text: str = "text", bits: int =
     )
 
 
-def drop_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", bits: int = FILTER_BITS) -> DataFrame:
-    """The documents that stay, with all their columns. Certainly unique rows are not shuffled."""
-    digests = saved(docs.select(digest(F.col(text)).alias("digest")), "digests")
-    rows = docs.select(F.struct("*").alias("row"), digest(F.col(text)).alias("digest"))
-    suspect = may_repeat(digests, F.col("digest"), bits)
-    n_chars = F.length(F.coalesce(F.col("row")[text], F.lit("")))
-    best = F.max_by("row", F.struct(n_chars.alias("n"), (-F.col("row")[key]).alias("id"))).alias("row")
-    merged = rows.where(suspect).groupBy("digest").agg(best).select("row.*")
-    return rows.where(~suspect).select("row.*").unionByName(merged)
+def drop_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", most_bits: int = MOST_BITS) -> DataFrame:
+    """The documents that stay, with all their columns. Only documents that may be dropped are shuffled."""
+    found = copies(docs, key, text, most_bits).where("not kept")
+    # Rows that repeat the id and text of the one that stays are merged with it; all others go.
+    repeats = F.col("keep_id").eqNullSafe(F.col("doc_id")).alias("repeats")
+    found = saved(found.select(F.col("doc_id").alias("id"), F.unhex("text_sha256").alias("digest"), repeats).distinct(), "dropped")
+    maybe = among(found.select("id"), F.col(key), most_bits)
+    rows = docs.where(maybe).select(F.struct("*").alias("row"), digest(F.col(text)).alias("own"))
+    same = F.col("row")[key].eqNullSafe(F.col("id")) & (F.col("own") == F.col("digest"))
+    rows = rows.join(found, same, "left")
+    merged = rows.where("repeats").groupBy("id", "digest").agg(F.any_value("row").alias("row"))
+    stay = rows.where("repeats is null").select("row.*").unionByName(merged.select("row.*"))
+    return docs.where(~maybe).unionByName(stay)
 
 
 def document_copies(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def _byte_letters() -> dict[int, str]:
+def byte_letters() -> dict[int, str]:
     """How byte-level tokenizers write bytes: printable ones as themselves, the rest in order from U+0100."""
     plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
     rest = iter(range(256, 512))
@@ -48,7 +48,7 @@ class PieceEncoder:
         self.model, self.normalizer, self.splitter = self.tokenizer.model, self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
         self.keeps_space = self.splitter.pre_tokenize_str(" a")[0][0] != "a"
         self.lowers = self.normalizer is not None and self.normalizer.normalize_str("A") == "a"
-        self.letters = _byte_letters()
+        self.letters = byte_letters()
         self.max_pieces = max_pieces
         self.known: dict[str, bytes] = {}
 

@@ -6,22 +6,23 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from carbonlens.llm import exact_dedup, lexicon_hash, near_copies
+from carbonlens.llm import exact_dedup, lexicon_hash, near_copies, repeats
 from carbonlens.llm.components import components
 
 TEXTS = ["a b", "ab", "a\tb\n", "x", None, "", " \x0b", "a\xa0b", "x"]
 
 
-def test_exact_copies(spark):
+@pytest.mark.parametrize("bits", [6, 27])  # the small filters take three ranges
+def test_exact_copies(spark, bits):
     rows = spark.createDataFrame([(i, t, "k") for i, t in enumerate(TEXTS)], "doc_id long, text string, digest string")
-    got = {r["doc_id"]: (r["keep_id"], r["group_size"], r["kept"]) for r in exact_dedup.copies(rows, bits=10).collect()}
+    got = {r["doc_id"]: (r["keep_id"], r["group_size"], r["kept"]) for r in exact_dedup.copies(rows, most_bits=bits).collect()}
     groups = {}
     for i, t in enumerate(TEXTS):
         groups.setdefault(re.sub(r"[\x20\x09-\x0D]", "", t or ""), []).append(i)
     for ids in groups.values():
         keep = min(ids, key=lambda i: (-len(TEXTS[i] or ""), i))
         assert all(got[i] == (keep, len(ids), i == keep) for i in ids)
-    kept = exact_dedup.drop_copies(rows, bits=10)
+    kept = exact_dedup.drop_copies(rows, most_bits=bits)
     assert kept.columns == rows.columns
     assert {r["doc_id"] for r in kept.collect()} == {i for i, g in got.items() if g[2]}
     assert exact_dedup.copies(rows.limit(0)).count() == exact_dedup.drop_copies(rows.limit(0)).count() == 0
@@ -29,14 +30,17 @@ def test_exact_copies(spark):
 
 def test_one_row_of_each_group_is_kept(spark):
     rows = spark.createDataFrame([(1, "a"), (1, "a"), (2, "a"), (None, "b"), (None, "b"), (3, "c")], "doc_id long, text string")
-    kept = [r["doc_id"] for r in exact_dedup.copies(rows, bits=10).where("kept").collect()]
+    kept = [r["doc_id"] for r in exact_dedup.copies(rows).where("kept").collect()]
     assert sorted(kept, key=str) == [1, 3, None]
-    assert sorted((r["doc_id"] for r in exact_dedup.drop_copies(rows, bits=10).collect()), key=str) == [1, 3, None]
+    assert sorted((r["doc_id"] for r in exact_dedup.drop_copies(rows).collect()), key=str) == [1, 3, None]
 
 
-def test_few_unique_rows_are_suspected_at_any_size(spark):
+@pytest.mark.parametrize("bits", [27, 15])
+def test_few_unique_rows_are_suspected_at_any_size(spark, bits):
     rows = spark.range(4000).select(F.sha2(F.greatest("id", F.lit(20)).cast("string"), 256).alias("digest"))
-    suspects = rows.where(exact_dedup.may_repeat(rows, F.col("digest"), bits=10))
+    tested = repeats.mark_repeats(rows, bits)
+    assert tested.count() == 4000
+    suspects = tested.where("suspect")
     assert suspects.where(F.col("digest") == F.sha2(F.lit("20"), 256)).count() == 21
     assert suspects.count() < 21 + 200
 
