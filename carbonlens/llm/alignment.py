@@ -23,8 +23,8 @@ import hashlib
 import os
 import re
 from array import array
-from collections import Counter
 from collections.abc import Iterator
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +42,7 @@ GROUP_CHARS = 1 << 20
 # A block ends after so many different pieces of its documents, and after 2**16 documents in any case.
 BLOCK_PIECES = 1 << 19
 BLOCK_DOCUMENTS = 1 << 16
+_AFTER = ",|;"  # after an id: another of its side, the other side, the next group
 
 _POSTINGS = pa.schema(
     [("block", pa.int64()), ("a", pa.int32()), ("b", pa.int32()), ("plane", pa.int32()), ("n_documents", pa.int64()), ("dense", pa.bool_()), ("documents", pa.binary())]
@@ -78,40 +79,45 @@ class Tokenizers:
         self.a.encode_special_tokens = True
         self.b = SentencePieceProcessor(model_file=pieces_file)
         byte = {letter: b for b, letter in byte_letters().items()}
-        self.a_bytes = {i: bytes(byte[c] for c in t) for t, i in self.a.get_vocab(with_added_tokens=False).items() if all(c in byte for c in t)}
+        tokens = self.a.get_vocab(with_added_tokens=False).items()
+        self.a_bytes = [b""] * (1 + max(i for _, i in tokens))
+        for token, i in tokens:
+            self.a_bytes[i] = bytes(byte.get(c, 0) for c in token)
         self.b_bytes = [self._piece_bytes(self.b.id_to_piece(i)) for i in range(self.b.get_piece_size())]
+        self.a_sizes, self.b_sizes = (np.array([*map(len, table)]) for table in (self.a_bytes, self.b_bytes))
         self.blank = self.b.piece_to_id("▁")
+        # Every id as text, followed by each mark that can come after it.
+        most = max(len(self.a_bytes), len(self.b_bytes))
+        self.written = np.array([f"{i}{mark}" for i in range(most) for mark in _AFTER], object)
 
     @staticmethod
     def _piece_bytes(piece: str) -> bytes:
         code = re.fullmatch("<0x([0-9A-F]{2})>", piece)
         return bytes.fromhex(code[1]) if code else piece.replace("▁", " ").encode()
 
-    def encode(self, pieces: list[str]) -> Iterator[tuple[list[int], list[int]]]:
+    def encode(self, pieces: list[str]) -> tuple[list[list[int]], list[list[int]]]:
         """Ids of both for texts that begin with a blank, which the second tokenizer adds itself."""
-        a = self.a.encode_batch(pieces, add_special_tokens=False)
+        a = [x.ids for x in self.a.encode_batch(pieces, add_special_tokens=False)]
         b = self.b.encode([p[1:] for p in pieces], num_threads=1)
-        return ((x.ids, y if len(p) > 1 else [self.blank]) for p, x, y in zip(pieces, a, b))
-
-
-def groups(a: list[int], b: list[int], a_sizes: list[int], b_sizes: list[int]) -> Iterator[tuple[list[int], list[int]]]:
-    """The tokens of both sides between ends that they share."""
-    i = j = first_a = first_b = 0
-    end_a, end_b = a_sizes[0], b_sizes[0]
-    while True:
-        if end_a == end_b:
-            yield a[first_a : i + 1], b[first_b : j + 1]
-            i, j = i + 1, j + 1
-            if i == len(a):
-                return
-            first_a, first_b = i, j
-            end_a, end_b = end_a + a_sizes[i], end_b + b_sizes[j]
-        elif end_a < end_b:
-            i += 1
-            end_a += a_sizes[i]
-        else:
-            j += 1
-            end_b += b_sizes[j]
+        return a, [y if len(p) > 1 else [self.blank] for p, y in zip(pieces, b)]
+
+    def returned(self, pieces: list[str], a: list[list[int]], b: list[list[int]]) -> list[bool]:
+        """Whether both give back each piece byte for byte."""
+        same = [True] * len(pieces)
+        for table, ids in ((self.a_bytes, a), (self.b_bytes, b)):
+            joined = lambda some: b"".join(map(table.__getitem__, chain.from_iterable(some)))
+            if joined(ids) != "".join(pieces).encode():
+                same = [x and joined([y]) == p.encode() for x, y, p in zip(same, ids, pieces)]
+        return same
+
+
+def _runs(sizes: np.ndarray, most: int = 1 << 21) -> Iterator[tuple[int, int]]:
+    """Stretches whose sizes add up to about `most`, so that a group of very many links takes bounded memory."""
+    total, start = np.cumsum(sizes), 0
+    while start < len(sizes):
+        end = max(start + 1, int(np.searchsorted(total, (total[start - 1] if start else 0) + most)))
+        yield start, end
+        start = end
 
 
 class Aligner:
@@ -123,31 +129,61 @@ class Aligner:
 
     def forget(self) -> None:
         self.known: dict[str, int] = {}
-        self.texts: list[str | None] = []  # the groups as text; None where a tokenizer changed the piece
+        self.texts: list[str | None] = []  # the groups as text, each with a mark after it; None where a tokenizer changed the piece
         self.numbers = array("q")  # per piece: n_a, n_b, n_groups, n_links and how many pairs come before its own
         self.pairs, self.times = array("q"), array("q")
 
     def learn(self, pieces: set[str]) -> None:
+        """Align the pieces that are new, all at once: their tokens form one long row on each side."""
         new = list(pieces.difference(self.known))
-        a_bytes, b_bytes = self.tokenizers.a_bytes, self.tokenizers.b_bytes
-        for piece, (a, b) in zip(new, self.tokenizers.encode(new)):
+        a, b = self.tokenizers.encode(new)
+        same = self.tokenizers.returned(new, a, b)
+        for piece in (p for p, s in zip(new, same) if not s):
             self.known[piece] = len(self.texts)
-            first, data = len(self.pairs), piece.encode()
-            a_parts, b_parts = [a_bytes[x] for x in a], [b_bytes[x] for x in b]
-            if b"".join(a_parts) != data or b"".join(b_parts) != data:
-                self.texts.append(None)
-                self.numbers.extend((0, 0, 0, 0, first))
-                continue
-            found = list(groups(a, b, [*map(len, a_parts)], [*map(len, b_parts)]))
-            self.texts.append(";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in found))
-            linked: Counter[int] = Counter()
-            for x, y in found:
-                for p, m in Counter(x).items():
-                    for q, n in Counter(y).items():
-                        linked[p << 16 | q] += m * n
-            self.pairs.extend(linked.keys())
-            self.times.extend(linked.values())
-            self.numbers.extend((len(a), len(b), len(found), sum(linked.values()), first))
+            self.texts.append(None)
+            self.numbers.extend((0, 0, 0, 0, len(self.pairs)))
+        if not all(same):
+            new, a, b = (list(compress(x, same)) for x in (new, a, b))
+        if not new:
+            return
+        n_a, n_b = (np.fromiter(map(len, ids), np.int64, len(ids)) for ids in (a, b))
+        a, b = (np.fromiter(chain.from_iterable(ids), np.int64, n.sum()) for ids, n in ((a, n_a), (b, n_b)))
+        a_ends, b_ends = np.cumsum(self.tokenizers.a_sizes[a]), np.cumsum(self.tokenizers.b_sizes[b])
+        cuts = np.intersect1d(a_ends, b_ends, assume_unique=True)
+        # Up to which token of each side every group goes, and how many it has.
+        a_to, b_to = np.searchsorted(a_ends, cuts) + 1, np.searchsorted(b_ends, cuts) + 1
+        in_a, in_b = np.diff(a_to, prepend=0), np.diff(b_to, prepend=0)
+        a_group, b_group = np.repeat(np.arange(len(cuts)), in_a), np.repeat(np.arange(len(cuts)), in_b)
+
+        # The groups as text: of each group first the tokens of one side, then those of the other.
+        a_mark, b_mark = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+        a_mark[a_to - 1], b_mark[b_to - 1] = 1, 2
+        row = np.empty(len(a) + len(b), np.int64)
+        row[np.arange(len(a)) + (b_to - in_b)[a_group]] = len(_AFTER) * a + a_mark
+        row[np.arange(len(b)) + a_to[b_group]] = len(_AFTER) * b + b_mark
+        texts = self.tokenizers.written[row].tolist()
+        ends = np.cumsum(n_a + n_b).tolist()
+        self.known.update(zip(new, range(len(self.texts), len(self.texts) + len(new))))
+        self.texts += ["".join(texts[start:end]) for start, end in zip([0, *ends], ends)]
+
+        # Every token of one side with every token of its group on the other; equal pairs of a piece are counted.
+        piece = np.repeat(np.arange(len(new)), n_a)
+        keys, links = [], []
+        for start, end in _runs(in_b[a_group]):
+            group = a_group[start:end]
+            own = in_b[group]
+            other = np.repeat((b_to - in_b)[group] - (np.cumsum(own) - own), own) + np.arange(own.sum())
+            key, n = np.unique(np.repeat(piece[start:end] << 32 | a[start:end] << 16, own) | b[other], return_counts=True)
+            keys.append(key)
+            links.append(n)
+        keys, at = np.unique(np.concatenate(keys), return_inverse=True)
+        links = np.bincount(at, np.concatenate(links)).astype(np.int64)
+        of_piece = keys >> 32
+        n_groups, n_links = np.bincount(piece[a_to - 1], minlength=len(new)), np.bincount(of_piece, links, len(new)).astype(np.int64)
+        first = len(self.pairs) + np.searchsorted(of_piece, np.arange(len(new)))
+        self.pairs.frombytes((keys & 0xFFFFFFFF).tobytes())
+        self.times.frombytes(links.tobytes())
+        self.numbers.frombytes(np.stack([n_a, n_b, n_groups, n_links, first], 1).tobytes())
 
 
 def _pieces(text: str) -> list[str]:
@@ -170,7 +206,7 @@ class _Block:
         if not texts or None in texts:
             self.rows.append((doc_id, 0, 0, 0, 0, ""))
             return
-        digest = hashlib.sha256(";".join(texts).encode()).hexdigest()
+        digest = hashlib.sha256("".join(texts)[:-1].encode()).hexdigest()
         different, times = np.unique(used, return_counts=True)
         self.places.append(np.full(len(different), len(self.rows)))
         self.pieces.append(different)
@@ -317,7 +353,8 @@ def align(docs: DataFrame, bytes_file: str, pieces_file: str) -> DataFrame:
     index = saved(_index(docs, bytes_file, pieces_file), "postings")
     postings = index.where("place is null").select(*_POSTINGS.names)
     scores = saved(pair_counts(postings), "pair-counts")
-    scored = postings.join(scores, ["a", "b"]).select("block", "plane", "dense", "documents", "count", "best")
+    # There are ever more pairs as the corpus grows, so they are never sent to every task.
+    scored = postings.join(scores.hint("merge"), ["a", "b"]).select("block", "plane", "dense", "documents", "count", "best")
     rows = scored.unionByName(index.where("place is not null").select(*_DOCUMENTS.names), allowMissingColumns=True)
     in_blocks = rows.repartition("block").sortWithinPartitions("block", "place")
     types = {n: "string" if n == "groups_sha256" else "long" for n in _RESULT}
