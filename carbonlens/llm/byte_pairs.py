@@ -39,7 +39,7 @@ START, JOINED, IN_WHITE, IN_LETTERS, IN_NUMBERS, IN_OTHERS, ONE_MORE, TWO_MORE,
 _RUNS = {LETTER: IN_LETTERS, NUMBER: IN_NUMBERS, OTHER: IN_OTHERS}
 _BLOCK = 128
 _BATCH_CHARS = 1 << 20
-_REMEMBERED = 900_000
+_REMEMBERED = 600_000
 _LONG_WORD = 200
 
 

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from carbonlens.session import shared_dir
 
 
+ROW_GROUP_BYTES = 16 << 20
+
+
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The corpus: doc_id, text, lang, source, n_chars."""
     return spark.read.parquet(f"{sf_dir}/documents.parquet")
@@ -24,7 +27,8 @@ def shared_path(spark: SparkSession, name: str) -> str:
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write `df` to the shared folder and read it back: computed once, safe when executors are lost."""
     path = shared_path(df.sparkSession, name)
-    df.write.parquet(path)
+    # Each running task buffers a row group, which can hold whole texts.
+    df.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -112,7 +112,7 @@ class _Scorer:
         """Add the evidence of new tokens: for each of their words the mean of its rows."""
         flat, weights, starts = [], [], []
         for token in tokens:
-            words = [token] if token.isalpha() else _LETTERS.findall(token)
+            words = [token] if token.isalpha() else [w for w in _LETTERS.findall(token) if any(map(str.isalpha, w))]  # `½` is no letter
             if not words:
                 self.rows[token] = 0
                 continue

@@ -32,12 +32,13 @@ KINDS = ("email", "ip", "card", "phone")
 Span = tuple[int, int, int]  # start, place of the kind in KINDS, end
 
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# A search starts at the first of several digits only, and a stretch at the start of a word, so that long runs are read once.
+_IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 # Words with a digit or an @, one space apart: nothing outside them can be part of a segment.
-_STRETCH = re.compile(r"[^\s0-9@]*[0-9@]\S*(?:\x20[^\s0-9@]*[0-9@]\S*)*")
+_STRETCH = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*(?:\x20[^\s0-9@]*+[0-9@]\S*)*")
 _PARTS = re.compile(r"[0-9]+|[^\W\d_]+|\s|.", re.DOTALL)
 LONGEST_SEGMENT = 14
 # The random field is fitted on so many documents with digits, chosen by the hash of their ids, and on pieces of bounded length.

@@ -18,8 +18,10 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -120,8 +122,10 @@ def text_chance(token: str, place: dict[str, int]) -> float:
 def random_spans(text: str, taken: list[Span], false_share: float = FALSE_SHARE) -> list[Span]:
     """Runs of key characters outside `taken` that pass the tests, by Benjamini-Hochberg among those with an encoding."""
     tested = []
+    starts, reached = [a for a, _, _ in taken], list(accumulate((b for _, _, b in taken), max))
     for m in _CANDIDATE.finditer(text):
-        if m.end() - m.start() >= SHORTEST and not any(a < m.end() and m.start() < b for a, _, b in taken):
+        before = bisect_left(starts, m.end())  # of these spans, none may reach into the candidate
+        if m.end() - m.start() >= SHORTEST and (not before or reached[before - 1] <= m.start()):
             if place := encoding(m.group()):
                 tested.append((text_chance(m.group(), place), m.start(), m.end()))
     tested.sort()

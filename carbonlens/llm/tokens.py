@@ -11,6 +11,7 @@ import os
 import re
 import string
 from array import array
+from collections.abc import Callable
 
 # White space as the tokenizers' split patterns see it.
 SPACES = "\t-\r \x85\xa0" + "{}{}-{}{}{}{}{}{}".format(*map(chr, (0x1680, 0x2000, 0x200A, 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
@@ -36,11 +37,12 @@ def byte_letters() -> dict[int, str]:
 class PieceEncoder:
     """Encodes whole texts to packed little-endian unsigned 32-bit ids, without special tokens.
 
-    At most `max_pieces` pieces are remembered at a time; beyond that the
-    encoder forgets long ones, with equal results.
+    Words are remembered apart from the pieces they occur in, with marks after
+    them or without: pieces are soon put together again, words take long to encode.
+    Of each, a bounded number of characters is kept, with equal results.
     """
 
-    def __init__(self, path: str, max_pieces: int = 500_000) -> None:
+    def __init__(self, path: str, max_chars: int = 6_000_000) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -49,8 +51,10 @@ class PieceEncoder:
         self.keeps_space = self.splitter.pre_tokenize_str(" a")[0][0] != "a"
         self.lowers = self.normalizer is not None and self.normalizer.normalize_str("A") == "a"
         self.letters = byte_letters()
-        self.max_pieces = max_pieces
+        self.max_chars = max_chars
         self.known: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
+        self.known_chars = self.word_chars = 0
 
     def _word(self, word: str) -> bytes:
         """Ids of letters with at most a space before them: one word to every splitter used here."""
@@ -74,24 +78,29 @@ class PieceEncoder:
         letters = piece.rstrip(string.punctuation)
         if not letters.removeprefix(" ").isalpha():
             return self._any(piece)
-        if letters == piece:
-            return self._word(piece)
-        known, marks = self.known, piece[len(letters) :]
-        if letters not in known:
-            known[letters] = self._word(letters)
-        if marks not in known:
-            known[marks] = self._any(marks)
-        return known[letters] + known[marks]
+        return self._kept(letters, self._word) + self._kept(piece[len(letters) :], self._any) if letters != piece else self._kept(piece, self._word)
+
+    def _kept(self, word: str, encode: Callable[[str], bytes]) -> bytes:
+        ids = self.words.get(word)
+        if ids is None:
+            if self.word_chars > self.max_chars:
+                # Long words seldom recur.
+                self.words = {w: i for w, i in self.words.items() if len(w) <= 8}
+                self.word_chars = sum(map(len, self.words))
+                if self.word_chars > self.max_chars // 2:
+                    self.words, self.word_chars = {}, 0
+            ids = self.words[word] = encode(word)
+            self.word_chars += len(word)
+        return ids
 
     def encode(self, text: str) -> bytes:
         cut = _PIECES.findall(text) if _UNSAFE.search(text) else text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
+        if self.known_chars > self.max_chars:
+            self.known, self.known_chars = {}, 0
         known = self.known
-        if len(known) > self.max_pieces:
-            # Long pieces seldom recur.
-            short = {p: i for p, i in known.items() if len(p) <= 8}
-            known = self.known = short if len(short) < self.max_pieces // 2 else {}
         for piece in set(cut).difference(known):
             known[piece] = self._piece(piece)
+            self.known_chars += len(piece)
         return b"".join(map(known.__getitem__, cut))
 
 
