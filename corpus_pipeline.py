@@ -20,7 +20,8 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
         return docs.where(F.col("text").rlike(r"\p{L}"))
     found = docs.select(F.struct("*").alias("row"), language.language(F.col("text"), model, spark).alias("found"))
     kept = found.where(F.col("found.lang_pred") != language.UNKNOWN)
-    return kept.select("row.*", "found.lang_pred").withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    filled = F.coalesce(F.col("row.lang"), F.col("found.lang_pred")).alias("lang")
+    return kept.select(*(filled if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
