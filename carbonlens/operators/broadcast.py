@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbonlens.session import shared_dir
@@ -14,12 +16,38 @@ from carbonlens.session import shared_dir
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
+# Folders written within `passing_rows` blocks, innermost last.
+_passing: list[list[str]] = []
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run has written."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+@contextmanager
+def passing_rows(spark: SparkSession) -> Iterator[None]:
+    """What `stored` writes inside the block is removed at its end.
+
+    For jobs that keep their result in tables of their own.
+    """
+    _passing.append([])
+    try:
+        yield
+    finally:
+        for path in _passing.pop():
+            remove(spark, path)
+
+
 def stored(df: DataFrame, name: str = "rows") -> DataFrame:
     """Write rows that several jobs read to the shared folder, and read them back.
 
     They take no executor memory afterwards and survive the loss of executors.
     """
     path = f"{shared_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    if _passing:
+        _passing[-1].append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -58,14 +58,23 @@ def sif_candidates(
     return S.dedupe(s).withColumn("datetime", times.tai93_time(F.col("time_tai93")))
 
 
-def within_sites(archive: Archive, points: DataFrame, catalog: str) -> DataFrame:
-    """One row per point and catalog site strictly containing it; adds target_id, site_name."""
-    hits = C.site_index(archive, catalog).hits(points, "longitude", "latitude", boundary=False)
+def with_sites(archive: Archive, points: DataFrame, catalog: str) -> DataFrame:
+    """The points with an array `_hits` of the catalog sites strictly containing each."""
+    return C.site_index(archive, catalog).hits(points, "longitude", "latitude", boundary=False)
+
+
+def per_site(hits: DataFrame) -> DataFrame:
+    """One row per point and site in its `_hits`; adds target_id, site_name."""
     return hits.withColumn("_site", F.explode("_hits")).drop("_hits").select(
         "*", F.col("_site.target_id").alias("target_id"), F.col("_site.site_name").alias("site_name")
     ).drop("_site")
 
 
+def within_sites(archive: Archive, points: DataFrame, catalog: str) -> DataFrame:
+    """One row per point and catalog site strictly containing it; adds target_id, site_name."""
+    return per_site(with_sites(archive, points, catalog))
+
+
 def with_zone(archive: Archive, df: DataFrame) -> DataFrame:
     """Add tz: the lowest-id zone whose area contains the point, boundary included; 'UTC' outside all zones."""
     hits = C.zone_index(archive).hits(df, "longitude", "latitude", boundary=True, out_col="_zones")
@@ -92,8 +101,8 @@ def with_nearest_city(index, df: DataFrame, id_col: str | None = None) -> DataFr
     return n.select("*", *cols).drop("_city")
 
 
-def _finish(archive: Archive, df: DataFrame, value: str, catalog: str, with_city: bool) -> DataFrame:
-    d = within_sites(archive, df, catalog).withColumn("target_name", F.col("site_name"))
+def _finish(archive: Archive, inside: DataFrame, value: str, with_city: bool) -> DataFrame:
+    d = inside.withColumn("target_name", F.col("site_name"))
     d = with_local_time(archive, d)
     if with_city:
         d = with_nearest_city(C.city_index_for_sites(archive), d)
@@ -114,7 +123,7 @@ def co2_facts(
     soundings: DataFrame | None = None,
 ) -> DataFrame:
     """Rows of the CO2 fact table (columns of schemas.CO2_FACTS)."""
-    return _finish(archive, co2_candidates(archive, files, soundings), "xco2", catalog, with_city)
+    return _finish(archive, within_sites(archive, co2_candidates(archive, files, soundings), catalog), "xco2", with_city)
 
 
 def sif_facts(
@@ -126,7 +135,29 @@ def sif_facts(
     soundings: DataFrame | None = None,
 ) -> DataFrame:
     """Rows of the fluorescence fact table (columns of schemas.SIF_FACTS)."""
-    return _finish(archive, sif_candidates(archive, gate, files, soundings), "daily_sif_757nm", catalog, with_city)
+    return _finish(archive, within_sites(archive, sif_candidates(archive, gate, files, soundings), catalog), "daily_sif_757nm", with_city)
+
+
+_VALUE_AND_TIME = {"co2": ("xco2", "sounding_id"), "sif": ("daily_sif_757nm", "time_tai93")}
+
+
+def matched_soundings(archive: Archive, product: str, catalog: str, files: DataFrame) -> DataFrame:
+    """Every sounding of some files once, good or not, with the sites that contain it (`_hits`).
+
+    Both the facts and the per-file counts of an ingest run follow from these rows.
+    """
+    columns = ["source_file", "row_index", *_VALUE_AND_TIME[product], "mode_code", "quality_flag", "latitude", "longitude"]
+    rows = archive.table(f"{product}_soundings").select(*columns)
+    return with_sites(archive, S.dedupe(_restrict(rows, files)), catalog)
+
+
+def facts_of_matched(archive: Archive, matched: DataFrame, product: str, gate: str = PER_FILE_GATE) -> DataFrame:
+    """Rows of the product's fact table from matched soundings of valid files."""
+    value, time = _VALUE_AND_TIME[product]
+    by_file = product == "sif" and gate == PER_FILE_GATE
+    good = S.granule_gate(matched, S.SAM_CODE[product]) if by_file else S.sam_good(matched, product)
+    utc = times.sounding_time if product == "co2" else times.tai93_time
+    return _finish(archive, per_site(good.where(F.size("_hits") > 0)).withColumn("datetime", utc(F.col(time))), value, True)
 
 
 def build_co2_facts(spark: SparkSession, data_dir: str, catalog: str = C.DEFAULT_CATALOG) -> DataFrame:

@@ -7,6 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from carbonlens.operators import soundings as S
 from carbonlens.operators.broadcast import stored
 from carbonlens.operators.quantiles import exact_medians
 from carbonlens.plans import context as C
@@ -64,13 +65,11 @@ def column_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview(df: DataFrame, n: int) -> DataFrame:
-    """First n rows by datetime, then source_file, target_name and the other columns, nulls last.
+    """First n rows by datetime, then by the other columns in table order, nulls last.
 
-    The measured value comes last among the tie-breakers. Spark runs this as
-    a top-n (TakeOrderedAndProject), not a full sort.
+    Spark runs this as a top-n (TakeOrderedAndProject), not a full sort.
     """
-    rest = [c for c in df.columns if c != "datetime"]
-    order = ["datetime", *rest[1:], rest[0]]
+    order = ["datetime", *(c for c in df.columns if c != "datetime")]
     return df.orderBy(*[F.asc_nulls_last(c) for c in order]).limit(n)
 
 
@@ -168,11 +167,8 @@ def pending_granules(
     """Landed granules not yet in the fact table built from granules landed before `cutoff` (UTC)."""
     a = Archive(spark, data_dir)
     cut_s = int(datetime.fromisoformat(cutoff).replace(tzinfo=timezone.utc).timestamp())
-    landed_before = (
-        a.granules.where((F.col("product") == product) & (F.unix_seconds("landed_at") < F.lit(cut_s)))
-        .select("source_file")
-        .distinct()
-    )
+    # A file counts only if a valid delivery had landed by then.
+    landed_before = S.valid_files(a.granules.where(F.unix_seconds("landed_at") < F.lit(cut_s)), product)
     cands = FX.co2_candidates(a, landed_before) if product == "co2" else FX.sif_candidates(a, files=landed_before)
     stored = FX.within_sites(a, cands.select("source_file", "latitude", "longitude"), C.DEFAULT_CATALOG)
     stored = stored.select("source_file").where(F.col("source_file").isNotNull()).distinct()

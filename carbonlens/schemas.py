@@ -124,7 +124,16 @@ ZONE_RULES = T.StructType(
     ]
 )
 
+ARCHIVE_FILES = T.StructType(
+    [
+        T.StructField("source_file", T.StringType()),
+        T.StructField("product", T.StringType()),
+        T.StructField("payload", T.BinaryType()),
+    ]
+)
+
 INPUTS: dict[str, T.StructType] = {
+    "archive_files": ARCHIVE_FILES,
     "co2_soundings": CO2_SOUNDINGS,
     "sif_soundings": SIF_SOUNDINGS,
     "granules": GRANULES,

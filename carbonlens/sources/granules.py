@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -130,42 +128,23 @@ def _distinct_rows(soundings: DataFrame) -> DataFrame:
     return soundings.select("source_file", "row_index").distinct()
 
 
-def granule_status(
-    spark: SparkSession,
-    data_dir: str,
-    catalog: str = "2025-11",
-    files: DataFrame | None = None,
-    products: Sequence[str] = ("co2", "sif"),
-) -> DataFrame:
-    """Per landed granule: deliveries, status (loaded, invalid or empty), rows read, good and inside a site.
+STATUS_SCHEMA = "product string, source_file string, deliveries long, status string, rows_read long, rows_good long, rows_in_site long"
 
-    `files` (column source_file) restricts the work to some granules, so an
-    incremental run only looks at files it has not loaded yet.
-    """
-    from carbonlens.plans import context as C
 
-    a = Archive(spark, data_dir)
-    landed = a.granules.where(F.col("product").isin(*products))
-    if files is not None:
-        landed = landed.join(files, "source_file", "left_semi")
-    g = landed.groupBy("product", "source_file").agg(
+def file_status(landed: DataFrame, matched: DataFrame, product: str) -> DataFrame:
+    """Per landed granule of a product: deliveries, status (loaded, invalid or empty), rows read, good and inside a site.
+
+    `matched` holds the soundings of these files, each once, with the sites that contain it as `_hits`.
+    """
+    good = (F.col("quality_flag") == 0) & (F.col("mode_code") == S.SAM_CODE[product])
+    counts = matched.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("rows_read"), F.count_if(good).alias("rows_good"), F.count_if(F.size("_hits") > 0).alias("rows_in_site")
+    )
+    g = landed.where(F.col("product") == product).groupBy("product", "source_file").agg(
         F.count(F.lit(1)).alias("deliveries"),
         F.max((F.col("head") == F.lit(S.HDF5_SIGNATURE)).cast("int")).alias("_valid"),
     )
-    parts = []
-    for product in products:
-        df = a.table(f"{product}_soundings")
-        if files is not None:
-            df = df.join(files, "source_file", "left_semi")
-        d = S.dedupe(df.select("source_file", "row_index", "mode_code", "quality_flag", "latitude", "longitude"))
-        good = (F.col("quality_flag") == 0) & (F.col("mode_code") == S.SAM_CODE[product])
-        hits = C.site_index(a, catalog).hits(d, "longitude", "latitude", boundary=False)
-        counts = hits.groupBy("source_file").agg(
-            F.count(F.lit(1)).alias("rows_read"), F.count_if(good).alias("rows_good"), F.count_if(F.size("_hits") > 0).alias("rows_in_site")
-        )
-        parts.append(counts.withColumn("product", F.lit(product)))
-    counts = reduce(DataFrame.unionByName, parts)
-    j = g.join(counts, ["product", "source_file"], "left")
+    j = g.join(counts, "source_file", "left")
     status = (
         F.when(F.coalesce(F.col("_valid"), F.lit(0)) == 0, F.lit("invalid"))
         .when(F.col("rows_read").isNull(), F.lit("empty"))

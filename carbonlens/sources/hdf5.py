@@ -1,136 +1,151 @@
-"""Decoding landed granule files into sounding rows on the executors.
-
-A manifest (one row per file) is spread over tasks; each task opens its files
-and yields Arrow batches of at most `chunk_rows` soundings, so no file is
-ever materialised as one Python object on the driver. Reading HDF5 needs
-h5py on the executors; it is imported lazily, and any opener returning a
-mapping from dataset path to a sliceable array can stand in (tests use NumPy
-archives with the same paths). A file that cannot be opened after
-`retries` attempts yields no rows; `scan_status` reports it.
+"""Granule files as tables: soundings with chosen variables, and the structure of each file.
+
+The payloads of the files are rows of a DataFrame, from a table that keeps them or from a folder
+(`folder`). Each task opens the files it was dealt and yields Arrow batches of a
+bounded number of soundings, with the variables asked for and no others. What a
+file lacks is null. An unreadable file gives one row that holds the reason in
+`problem`, so one pass over the archive yields both the rows and the report.
 """
 
 from __future__ import annotations
 
-import time
+import logging
+import struct
+import zlib
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import types as T
-
-from carbonlens import schemas
-from carbonlens.sources.variables import CO2_PATHS, SIF_PATHS
-
-Opener = Callable[[str], Mapping[str, np.ndarray]]
-
-SCHEMA = {"co2": schemas.CO2_SOUNDINGS, "sif": schemas.SIF_SOUNDINGS}
-PATHS = {"co2": CO2_PATHS, "sif": SIF_PATHS}
-STATUS_SCHEMA = T.StructType(
-    [
-        T.StructField("source_file", T.StringType()),
-        T.StructField("status", T.StringType()),
-        T.StructField("rows", T.LongType()),
-        T.StructField("attempts", T.IntegerType()),
-        T.StructField("error", T.StringType()),
-    ]
-)
-
-
-def h5py_opener(path: str) -> Mapping[str, np.ndarray]:
-    import h5py
-
-    return h5py.File(path, "r")
-
-
-def _decode_text(a: np.ndarray) -> list:
-    return [v.decode("utf-8", "replace").strip() if isinstance(v, bytes) else (None if v is None else str(v).strip()) for v in a]
-
-
-def _open(opener: Opener, path: str, retries: int, wait_s: float):
-    last = None
-    for attempt in range(1, retries + 1):
-        try:
-            return opener(path), attempt, None
-        except Exception as e:  # any failure to open is retried, then reported
-            last = e
-            if attempt < retries:
-                time.sleep(wait_s * (2 ** (attempt - 1)))
-    return None, retries, repr(last)
-
-
-def _batches(product: str, files: Iterator, opener: Opener, chunk_rows: int, retries: int, wait_s: float):
-    schema = SCHEMA[product]
-    arrow_schema = pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in schema.fields])
-    paths = PATHS[product]
-    for source_file, path in files:
-        h5, _, _ = _open(opener, path, retries, wait_s)
-        if h5 is None:
-            continue
-        n = len(h5[next(iter(paths))])
-        for start in range(0, n, chunk_rows):
-            stop = min(start + chunk_rows, n)
-            cols = {}
-            for ds, col in paths.items():
-                data = h5[ds][start:stop] if ds in h5 else np.full(stop - start, None)
-                cols[col] = _decode_text(data) if col == "target_name" else data
-            cols["source_file"] = [source_file] * (stop - start)
-            cols["row_index"] = np.arange(start, stop, dtype=np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(cols[f.name], type=arrow_schema.field(f.name).type) for f in schema.fields], schema=arrow_schema
-            )
-
-
-def _arrow_type(t: T.DataType) -> pa.DataType:
-    return {
-        T.LongType(): pa.int64(),
-        T.IntegerType(): pa.int32(),
-        T.ByteType(): pa.int8(),
-        T.DoubleType(): pa.float64(),
-        T.StringType(): pa.string(),
-    }[t]
-
-
-def scan(
-    manifest: DataFrame,
-    product: str,
-    opener: Opener = h5py_opener,
-    chunk_rows: int = 50_000,
-    retries: int = 3,
-    wait_s: float = 1.0,
-    partitions: int | None = None,
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from carbonlens.sources.hdf5_file import Dataset, UnreadableFile, datasets
+
+log = logging.getLogger(__name__)
+
+_ARROW = {"long": pa.int64(), "int": pa.int32(), "tinyint": pa.int8(), "double": pa.float64(), "string": pa.string()}
+CHUNK_ROWS = 50_000
+UNLISTED = "UNKNOWN"  # the name of a position outside a file's list of names
+
+
+@dataclass(frozen=True)
+class Variable:
+    """A column to read: an array with one element per sounding, and its Spark type.
+
+    With `names`, the array holds positions in that list of the same file, and the column their texts.
+    """
+
+    path: str
+    type: str = "double"
+    names: str | None = None
+
+
+def folder(spark: SparkSession, path: str, glob: str = "*.nc4") -> DataFrame:
+    """The files of a folder and those below it: source_file and payload."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", True).load(path)
+    return files.select(F.element_at(F.split("path", "/"), -1).alias("source_file"), F.col("content").alias("payload"))
+
+
+def soundings_in(arrays: Mapping[str, Dataset]) -> int:
+    """Number of soundings of a file: the length that most of its arrays share."""
+    lengths = Counter(map(len, arrays.values()))
+    return max(lengths, key=lambda n: (lengths[n], n), default=0)
+
+
+def _texts(values: np.ndarray) -> list[str]:
+    return [v.decode("utf-8", "replace") if isinstance(v, bytes) else str(v) for v in values.tolist()]
+
+
+def _column(arrays: Mapping[str, Dataset], variable: Variable, n: int, start: int, stop: int) -> pa.Array:
+    """Elements `start` to `stop` of a variable; all null if the file has no such array with one element per sounding."""
+    kind, array = _ARROW[variable.type], arrays.get(variable.path)
+    if array is None or len(array) != n or variable.names and variable.names not in arrays:
+        return pa.nulls(stop - start, kind)
+    values = array.read(start, stop)
+    if variable.names:
+        names = _texts(arrays[variable.names].read())
+        return pa.array([names[i] if 0 <= i < len(names) else UNLISTED for i in values.tolist()], kind)
+    if variable.type == "string":
+        return pa.array(_texts(values), kind)
+    if values.dtype.kind == "S":
+        raise UnreadableFile(f"text in {variable.path}")
+    values = values.astype(values.dtype.newbyteorder("="))
+    return pa.array(values, from_pandas=True).cast(kind, safe=False)  # NaN becomes null
+
+
+def _decoded(
+    files: DataFrame, schema: str, names: list[str], types: list[pa.DataType], rows: Callable[[dict[str, Dataset]], Iterator[list[pa.Array]]]
 ) -> DataFrame:
-    """Sounding rows of every file in `manifest` (columns source_file, path), decoded in parallel."""
-    m = manifest.select("source_file", "path")
-    if partitions:
-        m = m.repartition(partitions, "source_file")
-
-    def run(it):
-        for batch in it:
-            rows = zip(batch.column("source_file").to_pylist(), batch.column("path").to_pylist())
-            yield from _batches(product, rows, opener, chunk_rows, retries, wait_s)
-
-    return m.mapInArrow(run, SCHEMA[product])
-
-
-def scan_status(manifest: DataFrame, product: str, opener: Opener = h5py_opener, retries: int = 3, wait_s: float = 1.0) -> DataFrame:
-    """Per file: 'loaded' with its row count, 'empty', or 'invalid' with the error after `retries` attempts."""
-    paths = PATHS[product]
-
-    def run(it):
-        for batch in it:
-            out = []
-            for source_file, path in zip(batch.column("source_file").to_pylist(), batch.column("path").to_pylist()):
-                h5, attempts, err = _open(opener, path, retries, wait_s)
-                if h5 is None:
-                    out.append((source_file, "invalid", 0, attempts, err))
+    """Rows of all files, each with its source_file and a null `problem`; one row with the reason for unreadable files."""
+    types = [pa.string(), pa.string(), *types]
+    names = ["source_file", "problem", *names]
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, payload in zip(batch["source_file"], batch["payload"]):
+                try:
+                    # All or nothing: a file that turns out to be damaged half-way gives no soundings.
+                    found = [(len(columns[0]), columns) for columns in rows(datasets(payload.as_py()))]
+                except (UnreadableFile, zlib.error, struct.error, ValueError, IndexError, MemoryError) as e:
+                    row = [pa.array([name.as_py()]), pa.array([str(e)]), *(pa.nulls(1, t) for t in types[2:])]
+                    yield pa.RecordBatch.from_arrays(row, names=names)
                     continue
-                n = len(h5[next(iter(paths))])
-                out.append((source_file, "loaded" if n else "empty", n, attempts, None))
-            yield pa.RecordBatch.from_pylist(
-                [dict(zip(STATUS_SCHEMA.fieldNames(), r)) for r in out],
-                schema=pa.schema([("source_file", pa.string()), ("status", pa.string()), ("rows", pa.int64()), ("attempts", pa.int32()), ("error", pa.string())]),
-            )
+                for n, columns in found:
+                    whole = [pa.repeat(name, n), pa.nulls(n, pa.string()), *columns]
+                    yield pa.RecordBatch.from_arrays([c.cast(t) for c, t in zip(whole, types)], names=names)
+
+    return files.select("source_file", "payload").mapInArrow(scan, f"source_file string, problem string, {schema}")
+
+
+def scan(files: DataFrame, variables: Mapping[str, Variable], chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """source_file, problem, row_index and one column per variable; a row per sounding in the order of the file."""
+
+    def rows(arrays: dict[str, Dataset]) -> Iterator[list[pa.Array]]:
+        n = soundings_in(arrays)
+        for start in range(0, n, chunk_rows):
+            stop = min(n, start + chunk_rows)
+            yield [pa.array(np.arange(start, stop)), *(_column(arrays, v, n, start, stop) for v in variables.values())]
+
+    schema = ", ".join(["row_index long", *(f"`{c}` {v.type}" for c, v in variables.items())])
+    return _decoded(files, schema, ["row_index", *variables], [pa.int64(), *(_ARROW[v.type] for v in variables.values())], rows)
+
+
+_KINDS = {"S": "text", "i": "integer", "u": "integer", "f": "float"}
+
+
+def structure(files: DataFrame) -> DataFrame:
+    """source_file, problem, and for every array: path, kind (text, integer or float), its length and the file's soundings."""
+
+    def rows(arrays: dict[str, Dataset]) -> Iterator[list[pa.Array]]:
+        n = soundings_in(arrays)
+        yield [
+            pa.array(list(arrays), pa.string()),
+            pa.array([_KINDS[a.dtype.kind] for a in arrays.values()], pa.string()),
+            pa.array([len(a) for a in arrays.values()], pa.int64()),
+            pa.array([n] * len(arrays), pa.int64()),
+        ]
+
+    return _decoded(files, "path string, kind string, length long, soundings long", ["path", "kind", "length", "soundings"], [pa.string(), pa.string(), pa.int64(), pa.int64()], rows)
+
+
+def elements(files: DataFrame, paths: list[str]) -> DataFrame:
+    """source_file, path, position and text of every element of arrays that belong to a file as a whole."""
+
+    def rows(arrays: dict[str, Dataset]) -> Iterator[list[pa.Array]]:
+        for path in paths:
+            if path in arrays:
+                texts = _texts(arrays[path].read())
+                yield [pa.array([path] * len(texts), pa.string()), pa.array(range(len(texts)), pa.int64()), pa.array(texts, pa.string())]
+
+    out = _decoded(files, "path string, position long, value string", ["path", "position", "value"], [pa.string(), pa.int64(), pa.string()], rows)
+    return out.where("problem is null").drop("problem")
 
-    return manifest.select("source_file", "path").mapInArrow(run, STATUS_SCHEMA)
 
+def report_unreadable(decoded: DataFrame) -> DataFrame:
+    """Name and reason of each unreadable file in a decoded table; also logged."""
+    bad = decoded.where("problem is not null").select("source_file", F.col("problem").alias("reason")).distinct()
+    for r in bad.groupBy(F.split("reason", ":")[0].alias("reason")).agg(F.count("*").alias("n")).collect():
+        log.warning("%s unreadable files: %s", r["n"], r["reason"])
+    return bad

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carbonlens.operators.broadcast import stored
+from carbonlens.operators.broadcast import remove, stored
 from carbonlens.session import shared_dir
 from carbonlens.sources.tables import write_csv
 
@@ -106,7 +106,7 @@ class TableStore:
         if not live:
             return self.spark.createDataFrame([], FILES_SCHEMA)
         files = self.spark.read.schema(FILES_SCHEMA).parquet(*(f"{self.path(table)}/_files/run={r}" for r in live))
-        return files.groupBy("source_file").agg(F.sum("rows").alias("rows"))
+        return files.where(F.col("source_file").isNotNull()).groupBy("source_file").agg(F.sum("rows").alias("rows"))
 
     def stored_files(self, table: str) -> DataFrame:
         """Distinct non-null source_file values of a table; empty when the table is missing."""
@@ -122,11 +122,11 @@ class TableStore:
         w.parquet(target)
         self._written.add(run)
         written = self.spark.read.schema(out.schema).parquet(target)
-        files = self.spark.createDataFrame([], FILES_SCHEMA)
-        if "source_file" in out.columns:
-            files = written.where(F.col("source_file").isNotNull()).groupBy("source_file").agg(F.count("*").alias("rows"))
-        files.write.mode("errorifexists").parquet(f"{self.path(table)}/_files/run={run}")
-        return written.count()
+        # Only the names are read back; rows without one are counted under null.
+        name = "source_file" if "source_file" in out.columns else F.lit(None).cast("string").alias("source_file")
+        files = f"{self.path(table)}/_files/run={run}"
+        written.groupBy(name).agg(F.count("*").alias("rows")).write.mode("errorifexists").parquet(files)
+        return self.spark.read.schema(FILES_SCHEMA).parquet(files).agg(F.sum("rows")).first()[0] or 0
 
     def _commit(self, table: str, run: str, action: str, rows: int) -> None:
         entry = self.spark.createDataFrame([(run, action, rows, int(time.time() * 1000))], LOG_SCHEMA)
@@ -147,14 +147,16 @@ class TableStore:
             self._commit(table, attempt, APPEND, n)
         return n
 
-    def replace(self, table: str, df: DataFrame, expected_rows: int | None = None, partition_by_year: bool = True) -> int:
+    def replace(
+        self, table: str, df: DataFrame, expected_rows: int | None = None, partition_by_year: bool = True, keep_if_empty: bool = True
+    ) -> int:
         """Write the full new contents to a new run, verify the row count, then commit it as the table.
 
-        An empty result leaves the table untouched (returns 0).
+        An empty result leaves the table untouched (returns 0), unless `keep_if_empty` is off.
         """
         run = uuid.uuid4().hex
         n = self._write_run(table, df, run, partition_by_year)
-        if n == 0:
+        if n == 0 and (keep_if_empty or not self.exists(table)):
             return 0
         if expected_rows is not None and n != expected_rows:
             raise RuntimeError(f"reload of {table} wrote {n} rows, expected {expected_rows}; table left unchanged")
@@ -206,10 +208,8 @@ class TableStore:
 
     def _remove_run(self, table: str, run: str) -> None:
         """Remove a run that this object wrote."""
-        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         for folder in (f"{self.path(table)}/run={run}", f"{self.path(table)}/_files/run={run}"):
-            path = hadoop(folder)
-            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+            remove(self.spark, folder)
         self._written.discard(run)
 
     def publish_csv(self, name: str, df: DataFrame) -> None:

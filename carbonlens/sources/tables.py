@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from carbonlens import schemas
+from carbonlens.operators.broadcast import remove
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -51,6 +55,10 @@ class Archive:
     def listing_pages(self) -> DataFrame:
         return self.table("listing_pages")
 
+    @property
+    def archive_files(self) -> DataFrame:
+        return self.table("archive_files")
+
     @property
     def sites(self) -> DataFrame:
         return self.table("sites")
@@ -108,3 +116,29 @@ def write_csv(df: DataFrame, path: str, partition_by: str | None = None) -> None
     w = w.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
     w = w.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
     (w.partitionBy(partition_by) if partition_by else w).csv(path)
+
+
+def write_named_csv(df: DataFrame, folder: str, name: str) -> None:
+    """Write rows as one plain CSV file for each value of the column `name`, in a new folder.
+
+    The tasks write to a folder of their own. Only when all have succeeded do the
+    files get their names, and the folder appears with all of them at once, so a
+    failed task leaves none behind.
+    """
+    spark = df.sparkSession
+    parts, ready = (f"{folder.rstrip('/')}.{step}-{uuid.uuid4().hex}" for step in ("parts", "ready"))
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        # All rows of a name go to one task, which writes them as one file.
+        write_csv(df.repartition(name), parts, partition_by=name)
+        files.mkdirs(path(ready))
+        for part in files.listStatus(path(parts)):
+            if part.isDirectory():
+                (written,) = (f.getPath() for f in files.listStatus(part.getPath()) if f.getPath().getName().startswith("part-"))
+                files.rename(written, path(f"{ready}/{unquote(part.getPath().getName().split('=', 1)[1])}"))
+        if files.exists(path(folder)) or not files.rename(path(ready), path(folder)):
+            raise FileExistsError(folder)
+    finally:
+        for made in (parts, ready):
+            remove(spark, made)

@@ -1,40 +1,169 @@
-"""Decoding granule files through an injected opener, and listing/triage of the archive."""
+"""Granule files: reading, converting, comparing and exporting them, and listing and triage of the archive."""
+
+import os
+import struct
 
 import numpy as np
+import pandas as pd
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
-from carbonlens.sources import granules, hdf5
+from carbonlens.plans import granule_tables, jobs, places, soundings
+from carbonlens.sources import granules, hdf5, hdf5_file
+from carbonlens.sources.hdf5 import Variable
+from carbonlens.sources.store import store_for
+from carbonlens.sources.tables import write_named_csv
 
 
-def _npz_opener(path):
-    if path.endswith("bad.npz"):
-        raise OSError("not an HDF5 file")
-    return dict(np.load(path))
+def _hdf5(arrays):
+    """A small HDF5 file of one group per path prefix, made up for the test: every array in one piece."""
+    out = bytearray(96)
 
+    def put(data):
+        at = len(out)
+        out.extend(data + bytes(-len(data) % 8))
+        return at
 
-def test_scan_decodes_chunks_and_skips_bad_files(spark, scratch):
-    # Made-up granule content stored as NumPy archives keyed by dataset path.
-    n = 7
-    arrays = {
-        "sounding_id": np.arange(2019080600000001, 2019080600000001 + n, dtype=np.int64),
-        "xco2": np.linspace(400, 410, n),
-        "Sounding/operation_mode": np.array([4, 4, 1, 4, 9, 4, 4], dtype=np.int32),
-        "xco2_quality_flag": np.zeros(n, dtype=np.int8),
-        "Sounding/target_name": np.array([b"fossil_A ", b"\tfossil_A", b"", b"x", b"x", b"x", b"x"]),
-        "latitude": np.linspace(10, 11, n),
-        "longitude": np.linspace(20, 21, n),
-    }
-    np.savez(f"{scratch}/good.npz", **arrays)
-    open(f"{scratch}/bad.npz", "wb").write(b"<!DOCTYPE html>")
-    manifest = spark.createDataFrame(
-        [("good.nc4", f"{scratch}/good.npz"), ("bad.nc4", f"{scratch}/bad.npz")], "source_file string, path string"
+    def message(kind, body):
+        body += bytes(-len(body) % 8)
+        return struct.pack("<HHI", kind, len(body), 0) + body
+
+    def header(*messages):
+        body = b"".join(messages)
+        return put(struct.pack("<BxHIIxxxx", 1, len(messages), 1, len(body)) + body)
+
+    def array(a):
+        kind, bits = {"f": (0x11, 0), "i": (0x10, 8), "S": (0x13, 0)}[a.dtype.kind]
+        space = struct.pack("<BBBxxxxxQ", 1, 1, 0, len(a))
+        layout = struct.pack("<BBQQ", 3, 1, put(a.tobytes()), a.nbytes)
+        return header(message(1, space), message(3, struct.pack("<BBBBI", kind, bits | (a.dtype.byteorder == ">"), 0, 0, a.dtype.itemsize) + bytes(12)), message(8, layout))
+
+    def group(tree):
+        children = [(name, group(x) if isinstance(x, dict) else array(x)) for name, x in sorted(tree.items())]
+        names, places = b"", []
+        for name, _ in children:
+            places.append(len(names))
+            names += name.encode() + b"\0"
+        heap = put(b"HEAP" + bytes(4) + struct.pack("<QQQ", len(names), 0, put(names)))
+        links = b"".join(struct.pack("<QQ24x", place, at) for place, (_, at) in zip(places, children))
+        node = put(b"SNOD" + struct.pack("<BxH", 1, len(children)) + links)
+        root = put(b"TREE" + struct.pack("<BBHQQQQQ", 0, 0, 1, 0, 0, 0, node, 0))
+        return header(message(17, struct.pack("<QQ", root, heap)))
+
+    tree = {}
+    for path, a in arrays.items():
+        *groups, name = path.split("/")
+        at = tree
+        for g in groups:
+            at = at.setdefault(g, {})
+        at[name] = a
+    root = group(tree)
+    out[:8] = hdf5_file.SIGNATURE
+    out[40:48], out[64:72] = struct.pack("<Q", len(out)), struct.pack("<Q", root)
+    return bytes(out)
+
+
+def test_files_give_rows_or_the_reason(spark, scratch):
+    whole = _hdf5(
+        {
+            "Daily/value": np.array([1.5, np.nan, -999999], ">f4"),
+            "flag": np.array([0, 1, 0], "i1"),
+            "A/B/index": np.array([1, -1, 0], "i4"),
+            "A/names": np.array(["é ".encode(), b"b"]),
+        }
     )
-    rows = hdf5.scan(manifest, "co2", opener=_npz_opener, chunk_rows=3, retries=2, wait_s=0.0).collect()
-    assert len(rows) == n
-    assert sorted(r.row_index for r in rows) == list(range(n))
-    assert {r.target_name for r in rows} == {"fossil_A", "", "x"}
-    st = {r.source_file: r for r in hdf5.scan_status(manifest, "co2", opener=_npz_opener, retries=2, wait_s=0.0).collect()}
-    assert st["good.nc4"].status == "loaded" and st["good.nc4"].rows == n
-    assert st["bad.nc4"].status == "invalid" and st["bad.nc4"].attempts == 2
+    files = {"whole.nc4": whole, "short.nc4": whole[:-9], "page.nc4": b"<html>", "none.nc4": b"", "sparse.nc4": _hdf5({"flag": np.array([7], "<i8")})}
+    for name, data in files.items():
+        with open(f"{scratch}/{name}", "wb") as f:
+            f.write(data)
+    wanted = {"value": Variable("Daily/value"), "flag": Variable("flag", "int"), "label": Variable("A/B/index", "string", names="A/names")}
+    rows = hdf5.scan(hdf5.folder(spark, scratch), wanted, chunk_rows=2).collect()
+    good = {(r.source_file, r.row_index): (r.value, r.flag, r.label) for r in rows if r.problem is None}
+    assert good == {
+        ("whole.nc4", 0): (1.5, 0, "b"),
+        ("whole.nc4", 1): (None, 1, "UNKNOWN"),
+        ("whole.nc4", 2): (-999999, 0, "é "),
+        ("sparse.nc4", 0): (None, 7, None),
+    }
+    assert {r.source_file: r.problem.split(":")[0] for r in rows if r.problem} == {"short.nc4": "cut off", "page.nc4": "web page", "none.nc4": "empty"}
+
+
+def _python_rows(data_dir, product, columns):
+    """The soundings of all readable files, read array by array."""
+    for f in pq.read_table(f"{data_dir}/archive_files.parquet").to_pylist():
+        try:
+            arrays = hdf5_file.datasets(f["payload"]) if f["product"] == product else {}
+        except hdf5_file.UnreadableFile:
+            continue
+        if arrays:
+            yield f["source_file"], [arrays[c].read().tolist() if c in arrays else None for c in columns]
+
+
+def test_archive_soundings_match_the_current_edition(spark, sf01):
+    """Most archived soundings are in the current edition too, at the same place and time."""
+    old = granule_tables.read_granule_files(spark, sf01)
+    new = spark.read.parquet(f"{sf01}/co2_soundings.parquet").select("sounding_id", F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
+    both = old.where("product = 'co2'").join(new.distinct(), "sounding_id")
+    assert both.count() > 0.9 * old.where("product = 'co2'").count()
+    assert both.where("abs(latitude - lat) > 1e-4 or abs(longitude - lon) > 1e-4").count() == 0
+    want = sum(len(a[0]) for p, c in (("co2", "xco2"), ("sif", "Daily_SIF_757nm")) for _, a in _python_rows(sf01, p, [c]))
+    assert old.count() == want
+    bad = store_for(spark, sf01).read(granule_tables.UNREADABLE)
+    assert bad.where("reason is null").count() == 0 and bad.count() > 0
+
+
+def test_conversion_keeps_every_value(spark, sf01):
+    got = {(r["product"], r["path"]): r for r in granule_tables.convert_archive(spark, sf01).collect()}
+    for path in ("Retrieval/xco2_uncertainty", "xco2_uncertainty", "xco2", "sounding_id"):
+        values = [a for _, (a,) in _python_rows(sf01, "co2", [path]) if a is not None]
+        there = [v for a in values for v in a if v == v and v != -999999]
+        r = got["co2", path]
+        assert (r["files"], r["values"], r["missing"]) == (len(values), sum(map(len, values)), sum(map(len, values)) - len(there))
+        assert (r["smallest"], r["largest"]) == (min(there), max(there))
+    names = [a for _, (a,) in _python_rows(sf01, "sif", ["Sequences/SequencesName"])]
+    assert got["sif", "Sequences/SequencesName"]["values"] == sum(map(len, names))
+    table = store_for(spark, sf01, "converted").read("co2_archive")
+    assert table.count() == got["co2", "xco2"]["values"]
+    chosen = granule_tables.extract_variables(spark, sf01, ("uncertainty", "nothing"))
+    assert chosen.columns == ["source_file", "row_index", "Retrieval_xco2_uncertainty", "xco2_uncertainty"]
+    assert chosen.where("(Retrieval_xco2_uncertainty is null) = (xco2_uncertainty is null)").count() == 0
+
+
+def test_edition_shift_equals_plain_pairs(spark, sf01):
+    got = {r["target_id"]: r for r in granule_tables.edition_shift(spark, sf01).collect()}
+    columns = ["sounding_id", "xco2", "xco2_quality_flag"]
+    old = pd.concat(pd.DataFrame(dict(zip(["id", "old", "old_flag"], a))) for _, a in _python_rows(sf01, "co2", columns))
+    inside = places.within_site(spark, sf01, catalog="2026-04").select("source_file", "row_index", "target_id").distinct().toPandas()
+    new = pq.read_table(f"{sf01}/co2_soundings.parquet").to_pandas().drop_duplicates(["source_file", "row_index"])
+    new = new.drop_duplicates("sounding_id", keep=False).merge(inside, on=["source_file", "row_index"])
+    pairs = old.drop_duplicates("id", keep=False).merge(new, left_on="id", right_on="sounding_id")
+    pairs = pairs[pairs.old.notna() & pairs.xco2.notna() & (pairs.old != -999999) & (pairs.xco2 != -999999)]
+    assert set(got) == set(pairs.target_id)
+    for site, p in pairs.groupby("target_id"):
+        both = p[(p.old_flag == 0) & (p.quality_flag == 0)]
+        r = got[site]
+        assert (r["pairs"], r["good_both"]) == (len(p), len(both))
+        assert r["lost"] == ((p.old_flag == 0) & (p.quality_flag != 0)).sum()
+        assert (r["shift_median"] is None) == (len(both) == 0)
+        if len(both) > 1:
+            assert abs(r["shift_median"] - (both.xco2 - both.old).median()) < 1e-9
+            assert abs(r["shift_std"] - (both.xco2 - both.old).std()) < 1e-9
+
+
+def test_each_granule_gets_a_plain_file(spark, sf001, scratch):
+    rows = spark.createDataFrame([("a b.csv", 1), ("a b.csv", 2), ("c=d.csv", 3)], "name string, x int")
+    write_named_csv(rows, f"{scratch}/named", "name")
+    assert sorted(n for n in os.listdir(f"{scratch}/named") if not n.startswith(".")) == ["a b.csv", "c=d.csv"]
+    with open(f"{scratch}/named/a b.csv") as f:
+        assert sorted(f.read().split()) == ["1", "2", "x"]
+    fails = F.when(F.col("x") == 3, F.raise_error(F.lit("made up"))).otherwise(F.col("x"))
+    with pytest.raises(Exception, match="made up"):
+        write_named_csv(rows.select("name", fails.cast("int").alias("x")), f"{scratch}/failed", "name")
+    assert [n for n in os.listdir(scratch) if not n.startswith(".")] == ["named"]
+    got = jobs.csv_per_granule(spark, sf001).collect()
+    want = soundings.filter_sam(spark, sf001).groupBy("source_file").count().collect()
+    assert {r["source_file"]: r["rows"] for r in got} == {r["source_file"]: r["count"] for r in want}
 
 
 def test_manifest_from_listing_lines(spark):
@@ -72,7 +201,7 @@ def test_validate_granules_kinds(spark, sf01):
 
 
 def test_granule_status_matches_pandas(spark, odd):
-    got = granules.granule_status(spark, odd).toPandas().set_index(["product", "source_file"])
+    got = jobs.granule_status(spark, odd).toPandas().set_index(["product", "source_file"])
     g = spark.read.parquet(f"{odd}/granules.parquet").toPandas()
     g["valid"] = g["head"].apply(bytes) == b"\x89HDF\r\n\x1a\n"
     per = g.groupby(["product", "source_file"]).agg(deliveries=("valid", "size"), valid=("valid", "any"))
