@@ -30,22 +30,28 @@ def measured(*names: str) -> Column:
     return kept
 
 
+def located_soundings(a: Archive, product: str, files: DataFrame | None = None) -> DataFrame:
+    """Good soundings of a product with a position, value and time, each once; of some files only, if given."""
+    value, time = ("xco2", TM.sounding_time(F.col("sounding_id"))) if product == "co2" else ("daily_sif_757nm", TM.tai93_time(F.col("time_tai93")))
+    rows = a.table(f"{product}_soundings").where((F.col("quality_flag") == 0) & measured(value, "latitude", "longitude"))
+    rows = S.only_valid_files(rows, a.granules, product) if files is None else rows.join(files, "source_file", "left_semi")
+    rows = rows.withColumn("datetime", time)
+    rows = S.dedupe(rows.select("source_file", "row_index", "latitude", "longitude", "datetime", F.col(value).cast("double").alias("value")))
+    return rows.where("datetime is not null").withColumn("product", F.lit(product))
+
+
+def grid_cell(cell_deg: float) -> tuple[Column, Column]:
+    """Row and column of a position's cell, counted from the south and the west."""
+    # A point on the far edge of the globe belongs to the topmost row, or to the first column.
+    row = F.least(F.floor((F.col("latitude") + 90) / cell_deg), F.lit(math.ceil(180 / cell_deg) - 1))
+    return row, F.when(F.col("longitude") == 180, 0).otherwise(F.floor((F.col("longitude") + 180) / cell_deg))
+
+
 def monthly_grid(spark: SparkSession, data_dir: str, cell_deg: float = 1.0) -> DataFrame:
     """Monthly maps of both products: mean, median, soundings and passes per grid cell."""
     a = Archive(spark, data_dir)
-
-    def good(table: DataFrame, product: str, value: str, time: Column) -> DataFrame:
-        rows = table.where((F.col("quality_flag") == 0) & measured(value, "latitude", "longitude"))
-        rows = S.only_valid_files(rows, a.granules, product).withColumn("datetime", time)
-        rows = S.dedupe(rows.select("source_file", "row_index", "latitude", "longitude", "datetime", F.col(value).cast("double").alias("value")))
-        return rows.where("datetime is not null").withColumn("product", F.lit(product))
-
-    both = good(a.co2_soundings, "co2", "xco2", TM.sounding_time(F.col("sounding_id"))).unionByName(
-        good(a.sif_soundings, "sif", "daily_sif_757nm", TM.tai93_time(F.col("time_tai93")))
-    )
-    # A point on the far edge of the globe belongs to the topmost row, or to the first column.
-    row = F.least(F.floor((F.col("latitude") + 90) / cell_deg), F.lit(math.ceil(180 / cell_deg) - 1))
-    column = F.when(F.col("longitude") == 180, 0).otherwise(F.floor((F.col("longitude") + 180) / cell_deg))
+    both = located_soundings(a, "co2").unionByName(located_soundings(a, "sif"))
+    row, column = grid_cell(cell_deg)
     month = F.trunc("datetime", "month")
     cells = stored(both.select("product", month.alias("month"), row.alias("row"), column.alias("column"), "value", "source_file"), "cells")
     keys = ["product", "month", "row", "column"]

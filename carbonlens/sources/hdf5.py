@@ -43,7 +43,7 @@ class Variable:
 
 
 def folder(spark: SparkSession, path: str, glob: str = "*.nc4") -> DataFrame:
-    """The files of a folder and those below it: source_file and payload."""
+    """The files of a folder and those below it, but for empty ones: source_file and payload."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", True).load(path)
     return files.select(F.element_at(F.split("path", "/"), -1).alias("source_file"), F.col("content").alias("payload"))
 

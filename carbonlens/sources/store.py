@@ -112,7 +112,7 @@ class TableStore:
         """Distinct non-null source_file values of a table; empty when the table is missing."""
         return self.rows_per_file(table).select("source_file")
 
-    def _write_run(self, table: str, df: DataFrame, run: str, partition_by_year: bool) -> int:
+    def _write_run(self, table: str, df: DataFrame, run: str, partition_by_year: bool, files: DataFrame | None = None) -> int:
         target = f"{self.path(table)}/run={run}"
         out = df.withColumn("year", F.year("datetime")) if partition_by_year else df
         # Run folders are new for every attempt, so nothing is ever overwritten.
@@ -124,17 +124,24 @@ class TableStore:
         written = self.spark.read.schema(out.schema).parquet(target)
         # Only the names are read back; rows without one are counted under null.
         name = "source_file" if "source_file" in out.columns else F.lit(None).cast("string").alias("source_file")
-        files = f"{self.path(table)}/_files/run={run}"
-        written.groupBy(name).agg(F.count("*").alias("rows")).write.mode("errorifexists").parquet(files)
-        return self.spark.read.schema(FILES_SCHEMA).parquet(files).agg(F.sum("rows")).first()[0] or 0
+        listed = f"{self.path(table)}/_files/run={run}"
+        if files is not None:
+            files.select("source_file", F.lit(0).cast("long").alias("rows")).write.mode("errorifexists").parquet(listed)
+            return written.count()
+        written.groupBy(name).agg(F.count("*").alias("rows")).write.mode("errorifexists").parquet(listed)
+        return self.spark.read.schema(FILES_SCHEMA).parquet(listed).agg(F.sum("rows")).first()[0] or 0
 
     def _commit(self, table: str, run: str, action: str, rows: int) -> None:
         entry = self.spark.createDataFrame([(run, action, rows, int(time.time() * 1000))], LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(f"{self.path(table)}/_log")
 
-    def append(self, table: str, df: DataFrame, run: str | None = None, partition_by_year: bool = True) -> int:
+    def append(
+        self, table: str, df: DataFrame, run: str | None = None, partition_by_year: bool = True, files: DataFrame | None = None
+    ) -> int:
         """Write rows as a new run and commit it; returns the rows written.
 
+        `files` (source_file) names the granules that the rows sum up, where these do not name them.
+
         A run already committed (a replayed batch) is skipped, and an empty run
         is not committed, so the table never lists runs without files.
         """
@@ -142,7 +149,7 @@ class TableStore:
             return 0
         # Each attempt writes its own folder: a replay after a crash never touches the earlier attempt.
         attempt = uuid.uuid4().hex if run is None else f"{run}.{uuid.uuid4().hex[:8]}"
-        n = self._write_run(table, df, attempt, partition_by_year)
+        n = self._write_run(table, df, attempt, partition_by_year, files)
         if n > 0:
             self._commit(table, attempt, APPEND, n)
         return n

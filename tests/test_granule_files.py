@@ -73,12 +73,13 @@ def test_files_give_rows_or_the_reason(spark, scratch):
             "A/names": np.array(["é ".encode(), b"b"]),
         }
     )
-    files = {"whole.nc4": whole, "short.nc4": whole[:-9], "page.nc4": b"<html>", "none.nc4": b"", "sparse.nc4": _hdf5({"flag": np.array([7], "<i8")})}
+    files = {"whole.nc4": whole, "short.nc4": whole[:-9], "page.nc4": b"<html>", "sparse.nc4": _hdf5({"flag": np.array([7], "<i8")})}
     for name, data in files.items():
         with open(f"{scratch}/{name}", "wb") as f:
             f.write(data)
     wanted = {"value": Variable("Daily/value"), "flag": Variable("flag", "int"), "label": Variable("A/B/index", "string", names="A/names")}
-    rows = hdf5.scan(hdf5.folder(spark, scratch), wanted, chunk_rows=2).collect()
+    files = hdf5.folder(spark, scratch).unionByName(spark.createDataFrame([("none.nc4", bytearray())], "source_file string, payload binary"))
+    rows = hdf5.scan(files, wanted, chunk_rows=2).collect()
     good = {(r.source_file, r.row_index): (r.value, r.flag, r.label) for r in rows if r.problem is None}
     assert good == {
         ("whole.nc4", 0): (1.5, 0, "b"),
