@@ -73,11 +73,16 @@ def run_stream(
     q.awaitTermination()
 
 
+def table_pattern(data_dir: str, table: str) -> str:
+    """Path of an input table as a stream reads it: written as a pattern, it may be a file or a folder."""
+    return re.sub(r"(.)$", r"[\1]", table_path(data_dir, table))
+
+
 def _stream_query(spark: SparkSession, data_dir: str, product: str) -> DataFrame:
     store = store_for(spark, data_dir, "stream")
     run_stream(
         spark,
-        re.sub(r"(.)$", r"[\1]", table_path(data_dir, SOURCE_TABLE[product])),  # as a pattern, it may be a file or a folder
+        table_pattern(data_dir, SOURCE_TABLE[product]),
         data_dir,
         store,
         f"{store.root}/_checkpoint/{product}",
