@@ -12,10 +12,19 @@ from carbonlens.session import shared_dir
 
 
 ROW_GROUP_BYTES = 16 << 20
+# Rows go to Python in batches, of which a worker holds several forms at once. Texts are long, so batches are kept small.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000", "spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Apply these batch sizes to the session."""
+    for name, value in SMALL_BATCHES.items():
+        spark.conf.set(name, value)
 
 
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The corpus: doc_id, text, lang, source, n_chars."""
+    small_batches(spark)
     return spark.read.parquet(f"{sf_dir}/documents.parquet")
 
 
@@ -26,6 +35,7 @@ def shared_path(spark: SparkSession, name: str) -> str:
 
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write `df` to the shared folder and read it back: computed once, safe when executors are lost."""
+    small_batches(df.sparkSession)
     path = shared_path(df.sparkSession, name)
     # Each running task buffers a row group, which can hold whole texts.
     df.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)

@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carbonlens.llm.common import documents
+from carbonlens.llm.common import documents, small_batches
 
 UNKNOWN = "und"
 LONGEST_GRAM = 4
@@ -146,6 +146,7 @@ class _Scorer:
 
 def language(text: Column, model: LanguageModel, spark: SparkSession) -> Column:
     """A struct (lang_pred, score) for a text column. The model's size is bounded by the number of languages."""
+    small_batches(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double")
