@@ -186,6 +186,17 @@ class Aligner:
         self.numbers.frombytes(np.stack([n_a, n_b, n_groups, n_links, first], 1).tobytes())
 
 
+_ALIGNERS: dict[tuple[str, str], Aligner] = {}
+
+
+def aligner_of(bytes_file: str, pieces_file: str) -> Aligner:
+    """This worker's aligner for two tokenizer files, with the pieces it knows from earlier tasks."""
+    files = bytes_file, pieces_file
+    if files not in _ALIGNERS:
+        _ALIGNERS[files] = Aligner(Tokenizers(*files))
+    return _ALIGNERS[files]
+
+
 def _pieces(text: str) -> list[str]:
     """A blank and the text, cut before each blank that follows a word."""
     return _CUT.split(" " + text) if _WIDE.search(" " + text) else (" " + text).replace(" ", "\0 ").split("\0")[1:]
@@ -272,7 +283,7 @@ def _index(docs: DataFrame, bytes_file: str, pieces_file: str) -> DataFrame:
     """Postings of all pairs of linked tokens, and the documents of each block."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, block = Aligner(Tokenizers(bytes_file, pieces_file)), _Block()
+        aligner, block = aligner_of(bytes_file, pieces_file), _Block()
         number = TaskContext.get().partitionId() << 32
 
         def texts() -> Iterator[list[tuple[int | None, list[str]]]]:
@@ -289,7 +300,8 @@ def _index(docs: DataFrame, bytes_file: str, pieces_file: str) -> DataFrame:
 
         for group in texts():
             if len(aligner.known) > MOST_PIECES:
-                yield from block.batches(number, aligner)
+                if block.rows:
+                    yield from block.batches(number, aligner)
                 aligner.forget()
                 block, number = _Block(), number + 1
             aligner.learn({p for _, pieces in group for p in pieces})
