@@ -1,10 +1,12 @@
-"""Grids, site overlaps, enhancements, archive gaps and the filter funnel against pandas versions."""
+"""Grids, site overlaps, enhancements, hotspots, catalog revisions, archive gaps and the filter funnel against pandas versions."""
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from carbonlens.plans import facts, maps, series
+from carbonlens.operators.areas import shared_areas
+from carbonlens.operators.groups import touching_cells
+from carbonlens.plans import facts, hotspots, maps, revision, series
 from carbonlens.sources import granules
 from tests import brute
 
@@ -138,3 +140,85 @@ def test_medians_leave_nothing_cached(spark, odd):
     before = cached()
     series.co2_target_medians(spark, odd).collect()
     assert cached() == before
+
+
+def _box(x, y, size):
+    """The edges of a square from its lower left corner."""
+    corners = [(x, y), (x + size, y), (x + size, y + size), (x, y + size), (x, y)]
+    return [(*map(float, a), *map(float, b)) for a, b in zip(corners, corners[1:])]
+
+
+def test_shared_areas_of_drawn_shapes(spark):
+    shapes = {
+        "shifted": (_box(0, 0, 4), _box(2, 2, 4), (16, 16, 4)),
+        "same": (_box(0, 0, 4), _box(0, 0, 4), (16, 16, 16)),
+        "hole": (_box(0, 0, 4) + _box(1, 1, 2), _box(0, 0, 2), (12, 4, 3)),
+        "parts": (_box(0, 0, 1) + _box(5, 0, 1), _box(0, 0, 6), (2, 36, 2)),
+        "dropped": (_box(0, 0, 3), [], (9, 0, 0)),
+        "crossing": ([(0.0, 0.0, 2.0, 2.0), (2.0, 2.0, 2.0, 0.0), (2.0, 0.0, 0.0, 2.0), (0.0, 2.0, 0.0, 0.0)], _box(0, 0, 1), (2, 1, 0.5)),
+    }
+    rows = [(k, is_old, *e) for k, (old, new, _) in shapes.items() for is_old, part in ((True, old), (False, new)) for e in part]
+    edges = spark.createDataFrame(rows, "id string, old boolean, x1 double, y1 double, x2 double, y2 double")
+    got = {r.id: tuple(r)[1:] for r in shared_areas(edges, "id").collect()}
+    assert got.keys() == shapes.keys()
+    for k, (_, _, want) in shapes.items():
+        assert got[k] == pytest.approx(want), k
+
+
+def test_catalog_impact(spark, odd, passes):
+    s, new = passes
+    old = _shapes(spark, odd, "2025-11")
+    got = {r.target_id: r for r in revision.catalog_impact(spark, odd).collect()}
+    assert set(got) == set(old) | set(new)
+    before = [set(_inside(old, x, y)) for x, y in zip(s.longitude, s.latitude)]
+    for t, r in got.items():
+        pairs = [(t in b, t in n) for b, n in zip(before, s.sites)]
+        assert (r.old_soundings, r.new_soundings, r.shared_soundings) == (sum(b for b, _ in pairs), sum(n for _, n in pairs), sum(b and n for b, n in pairs))
+        assert (r.old_km2 > 0, r.new_km2 > 0) == (t in old, t in new)
+    # Shared areas against points spread evenly over the map.
+    rng = np.random.default_rng(7)
+    reshaped = [t for t in sorted(set(old) & set(new)) if abs(got[t].old_km2 - got[t].shared_km2) > 0.01 * got[t].old_km2][:6]
+    assert reshaped
+    for t in reshaped:
+        flat = lambda p: np.column_stack([6371 * np.radians(p[..., 0]), 6371 * np.sin(np.radians(p[..., 1]))])
+        shapes = [np.hstack([flat(e[:, :2]), flat(e[:, 2:])]) for e in (old[t][1], new[t][1])]
+        low, high = np.vstack([e[:, :2] for e in shapes]).min(0), np.vstack([e[:, :2] for e in shapes]).max(0)
+        points = rng.uniform(low, high, (4000, 2))
+        inside = np.array([[brute.contains(e, x, y, boundary=True) for e in shapes] for x, y in points])
+        shares = np.array([inside[:, 0].mean(), inside[:, 1].mean(), inside.all(1).mean()])
+        found = np.array([got[t].old_km2, got[t].new_km2, got[t].shared_km2]) / np.prod(high - low)
+        np.testing.assert_allclose(found, shares, atol=0.04)
+
+
+def test_touching_cells(spark):
+    # Ten columns: a winding chain, a pair across the last column, a lone cell, and two rows that don't touch.
+    groups = [[0, 11, 2, 13, 4, 15, 26, 37, 48], [60, 79], [55 + 40], [130, 131, 132]]
+    cells = spark.createDataFrame([(c,) for g in groups for c in g], "cell long")
+    assert {r.cell: r.first for r in touching_cells(cells, 10).collect()} == {c: min(g) for g in groups for c in g}
+    assert touching_cells(cells.limit(0), 10).count() == 0
+
+
+def test_co2_hotspots(spark, odd):
+    s, valid = _soundings(spark, odd, "co2")
+    s = s[valid & (s.quality_flag == 0) & (s.xco2 != -999999)].dropna(subset=["xco2", "latitude", "longitude"]).copy()
+    shapes = _shapes(spark, odd, "2026-04")
+    s["anomaly"] = s.xco2 - s.groupby("source_file").xco2.transform("median")
+    s = s[[not _inside(shapes, x, y) for x, y in zip(s.longitude, s.latitude)]].copy()
+    s["cell"] = list(zip(np.floor((s.latitude + 90) * 2).astype(int), np.floor((s.longitude + 180) * 2).astype(int) % 720))
+    by_cell = s.groupby("cell").agg(m=("anomaly", "mean"), p=("source_file", "nunique"))
+    hot = set(by_cell[(by_cell.m >= 0.2) & (by_cell.p >= 1)].index)
+    want = {}
+    while hot:
+        group, todo = set(), [min(hot)]
+        while todo:
+            row, column = cell = todo.pop()
+            if cell in hot:
+                hot.remove(cell)
+                group.add(cell)
+                todo += [(row + i, (column + j) % 720) for i in (-1, 0, 1) for j in (-1, 0, 1)]
+        rows = s[s.cell.isin(group)]
+        row, column = min(group)
+        want[row / 2 - 90, column / 2 - 180] = (len(group), len(rows), rows.source_file.nunique(), pytest.approx(rows.anomaly.mean(), abs=1e-9))
+    got = hotspots.co2_hotspots(spark, odd, cell_deg=0.5, least_anomaly=0.2, least_passes=1).collect()
+    assert {(r.south, r.west): tuple(r)[2:] for r in got} == want
+    assert any(n > 1 for n, *_ in want.values())
