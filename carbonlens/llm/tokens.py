@@ -12,13 +12,15 @@ import re
 import string
 from array import array
 from collections.abc import Callable
+from operator import attrgetter
 
 # White space as the tokenizers' split patterns see it.
 SPACES = "\t-\r \x85\xa0" + "{}{}-{}{}{}{}{}{}".format(*map(chr, (0x1680, 0x2000, 0x200A, 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
 _PIECES = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
-# Where a plain cut before each space or line feed would be wrong: white space beside it, or the text's end.
-_UNSAFE = re.compile(f"[ \n](?:[{SPACES}]|\\Z)|\0")
+# What follows a space or line feed where a plain cut before each of these would be wrong: more white space, or nothing.
+_NO_WORD = {"", *re.findall(f"[{SPACES}]", "".join(map(chr, range(0x3001))))}
 
+_ID = attrgetter("id")
 _ENCODERS: dict[str, "PieceEncoder"] = {}
 
 
@@ -51,21 +53,26 @@ class PieceEncoder:
         self.keeps_space = self.splitter.pre_tokenize_str(" a")[0][0] != "a"
         self.lowers = self.normalizer is not None and self.normalizer.normalize_str("A") == "a"
         self.letters = byte_letters()
+        self.space = self.letters[ord(" ")] if self.keeps_space else ""
         self.max_chars = max_chars
-        self.known: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
-        self.known_chars = self.word_chars = 0
+        self.word_chars = 0
+        self._forget()
 
     def _word(self, word: str) -> bytes:
-        """Ids of letters with at most a space before them: one word to every splitter used here."""
+        """Ids of letters with at most a space before them: one word to every splitter used here.
+
+        Empty if the normalizer takes marks off the letters, which then belong with what follows.
+        """
         if word.isascii():
-            text = word.lower() if self.lowers else word
+            text = (word.lower() if self.lowers else word).replace(" ", self.space)
         else:
             text = self.normalizer.normalize_str(word) if self.normalizer else word
-        if not text.removeprefix(" ").isalpha():
-            return self._any(word)
-        text = text if self.keeps_space else text.lstrip(" ")
-        return array("I", [t.id for t in self.model.tokenize(text.encode().decode("latin-1").translate(self.letters))]).tobytes()
+            if self.normalizer and not text.removeprefix(" ").isalpha():
+                return b""
+            text = text if self.keeps_space else text.lstrip(" ")
+            text = text.encode().decode("latin-1").translate(self.letters)
+        return array("I", map(_ID, self.model.tokenize(text))).tobytes()
 
     def _any(self, text: str) -> bytes:
         """Ids of any text by the tokenizer's own normalizer, splitter and model."""
@@ -78,7 +85,10 @@ class PieceEncoder:
         letters = piece.rstrip(string.punctuation)
         if not letters.removeprefix(" ").isalpha():
             return self._any(piece)
-        return self._kept(letters, self._word) + self._kept(piece[len(letters) :], self._any) if letters != piece else self._kept(piece, self._word)
+        ids = self._kept(letters, self._word)
+        if not ids:
+            return self._any(piece)
+        return ids + self._kept(piece[len(letters) :], self._any) if letters != piece else ids
 
     def _kept(self, word: str, encode: Callable[[str], bytes]) -> bytes:
         ids = self.words.get(word)
@@ -93,16 +103,29 @@ class PieceEncoder:
             self.word_chars += len(word)
         return ids
 
-    def encode(self, text: str) -> bytes:
-        cut = _PIECES.findall(text) if _UNSAFE.search(text) else text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
-        if self.known_chars > self.max_chars:
-            self.known, self.known_chars = {}, 0
-        known = self.known
-        for piece in set(cut).difference(known):
+    def _forget(self) -> None:
+        """Start anew with the ids of pieces: of plain cuts, and of texts with longer white space."""
+        self.known: dict[str, bytes] = {"": b""}
+        self.spaced: dict[str, bytes] = {}
+        self.known_chars = 0
+
+    def _joined(self, cut: list[str], new: set[str], known: dict[str, bytes]) -> bytes:
+        for piece in new:
             known[piece] = self._piece(piece)
             self.known_chars += len(piece)
         return b"".join(map(known.__getitem__, cut))
 
+    def encode(self, text: str) -> bytes:
+        if self.known_chars > self.max_chars:
+            self._forget()
+        cut = text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
+        new = set(cut).difference(self.known)
+        # Pieces that show a plain cut to be wrong are never remembered as such, so they are always new.
+        if "\0" in text or any(p[1:2] in _NO_WORD and p[0] in " \n" for p in new):
+            cut = _PIECES.findall(text)
+            return self._joined(cut, set(cut).difference(self.spaced), self.spaced)
+        return self._joined(cut, new, self.known)
+
 
 def encoder(path: str) -> PieceEncoder:
     """This worker's encoder for a tokenizer file."""

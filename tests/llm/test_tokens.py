@@ -35,7 +35,9 @@ def test_byte_pairs_equal_the_library():
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_piecewise_encoding_equals_the_library(name):
     own = encoder(tokenizer_file(name))
-    for text in odd_texts():
+    # Longer white space after plain texts with the same pieces, and a letter that loses its mark in lower case.
+    spaced = ["a b\n", "a  b", "a b", " ", "a \n", "\na", "a \tb", "a\0 b", "\u0130! \u0130", "b \u0130.", "a"]
+    for text in [*odd_texts(), *spaced]:
         assert np.frombuffer(own.encode(text), "<u4").tolist() == own.tokenizer.encode(text, add_special_tokens=False).ids
 
 
