@@ -22,7 +22,7 @@ def archive(spark, tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize("query, rows", [(soundings.decode_modes, 2 * ROWS)])
+@pytest.mark.parametrize("query, rows", [(soundings.decode_modes, 2 * ROWS), (soundings.filter_granule_gate, ROWS)])
 def test_rows_are_spread_over_tasks(spark, archive, query, rows):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "1")
