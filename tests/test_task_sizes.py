@@ -3,11 +3,18 @@
 import pytest
 from pyspark.sql import functions as F
 
-from carbonlens.plans import soundings
+from carbonlens.plans import maps, soundings
+from carbonlens.sources.tables import Archive
 
 ROWS = 600_000
 
 
+def mapped_soundings(spark, folder):
+    """The fluorescence soundings that go into the monthly maps."""
+    a = Archive(spark, folder)
+    return maps.located_soundings(a, "sif", a.sif_soundings.select("source_file").distinct())
+
+
 @pytest.fixture(scope="module")
 def archive(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("large")
@@ -22,7 +29,7 @@ def archive(spark, tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize("query, rows", [(soundings.decode_modes, 2 * ROWS), (soundings.filter_granule_gate, ROWS)])
+@pytest.mark.parametrize("query, rows", [(soundings.decode_modes, 2 * ROWS), (soundings.filter_granule_gate, ROWS), (mapped_soundings, ROWS)])
 def test_rows_are_spread_over_tasks(spark, archive, query, rows):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "1")
