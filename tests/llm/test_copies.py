@@ -1,5 +1,6 @@
 """Exact and near copies against brute force, fingerprints, and components."""
 
+import os
 import random
 import re
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from carbonlens.llm import exact_dedup, lexicon_hash, near_copies, repeats
 from carbonlens.llm.components import components
+from carbonlens.session import shared_dir
 
 TEXTS = ["a b", "ab", "a\tb\n", "x", None, "", " \x0b", "a\xa0b", "x"]
 
@@ -106,3 +108,13 @@ def test_fingerprints_tell_edited_from_other_texts(spark):
     assert all(r["text"] == 1 for r in out)
     assert all(r["edited"] > 0.3 > r["other"] for r in out[1:60])
     assert [r["text_print"] for r in out[60:]] == ["", "", ""]
+
+
+def test_near_copies_leave_no_passing_rows(spark):
+    before = set(os.listdir(shared_dir(spark)))
+    text = "one two three four five six seven eight nine ten eleven twelve"
+    rows = spark.createDataFrame([(1, text), (2, text + " end"), (3, "something else")], "doc_id long, text string")
+    got = near_copies.near_copies(rows, width=2, percent=80)
+    assert {r["doc_id"]: r["component_id"] for r in got.collect()} == {1: 1, 2: 1, 3: 3}
+    left = {f.split("-")[0] for f in set(os.listdir(shared_dir(spark))) - before}
+    assert not left & {"prefixes", "heads", "lists", "stars", "pairs", "shingles"}
