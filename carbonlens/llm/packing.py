@@ -129,9 +129,11 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
     """Each document's ids with the end token, cut into pieces of `capacity` ids; the last may be shorter."""
     end = np.uint32(end_id).tobytes()
+    # Each worker's encoder goes when other work begins there: it takes hundreds of megabytes.
+    kept = docs.sparkSession.sparkContext.broadcast({})
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer).encode
+        encode = encoder(tokenizer, kept.value).encode
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):

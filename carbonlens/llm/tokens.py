@@ -127,9 +127,14 @@ class PieceEncoder:
         return self._joined(cut, new, self.known)
 
 
-def encoder(path: str) -> PieceEncoder:
-    """This worker's encoder for a tokenizer file."""
+def encoder(path: str, kept: dict[str, PieceEncoder] | None = None) -> PieceEncoder:
+    """This worker's encoder for a tokenizer file, made once and held in `kept`.
+
+    Tasks that pass the value of a broadcast variable share the encoder while they use
+    that variable. The worker's later tasks drop it with all the pieces it remembers.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    if path not in _ENCODERS:
-        _ENCODERS[path] = PieceEncoder(path)
-    return _ENCODERS[path]
+    kept = _ENCODERS if kept is None else kept
+    if path not in kept:
+        kept[path] = PieceEncoder(path)
+    return kept[path]

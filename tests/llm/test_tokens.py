@@ -4,6 +4,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -110,3 +111,19 @@ def test_conversations_read_back(spark):
     assert chat.format_conversations(rows.limit(0)).count() == 0
     with pytest.raises(ValueError):
         chat.Template(start="<<SYS>>")
+
+
+def test_packing_leaves_no_encoder_in_the_workers(spark):
+    docs = spark.range(8).select(F.col("id").alias("doc_id"), F.lit("a zyxwv b").alias("text"))
+    assert packing.token_pieces(docs, tokenizer_file("word_bpe_49k.json"), 4096, 1).count() == 8
+
+    def remembering(batches):
+        import gc
+
+        from carbonlens.llm.tokens import PieceEncoder
+
+        for batch in batches:
+            found = [x for x in gc.get_objects() if isinstance(x, PieceEncoder) and " zyxwv" in x.known]
+            yield pa.RecordBatch.from_pydict({"n": [len(found)]})
+
+    assert spark.range(8).mapInArrow(remembering, "n long").agg(F.sum("n")).first()[0] == 0
