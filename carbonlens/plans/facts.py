@@ -144,11 +144,14 @@ _VALUE_AND_TIME = {"co2": ("xco2", "sounding_id"), "sif": ("daily_sif_757nm", "t
 def matched_soundings(archive: Archive, product: str, catalog: str, files: DataFrame) -> DataFrame:
     """Every sounding of some files once, good or not, with the sites that contain it (`_hits`).
 
-    Both the facts and the per-file counts of an ingest run follow from these rows.
+    Both the facts and the per-file counts of an ingest run follow from these rows. Soundings
+    outside all sites are only counted, so their values, times and positions are null.
     """
     columns = ["source_file", "row_index", *_VALUE_AND_TIME[product], "mode_code", "quality_flag", "latitude", "longitude"]
     rows = archive.table(f"{product}_soundings").select(*columns)
-    return with_sites(archive, S.dedupe(_restrict(rows, files)), catalog)
+    found = with_sites(archive, S.dedupe(_restrict(rows, files)), catalog)
+    inside = [F.when(F.size("_hits") > 0, F.col(c)).alias(c) for c in (*_VALUE_AND_TIME[product], "latitude", "longitude")]
+    return found.select("source_file", "mode_code", "quality_flag", *inside, "_hits")
 
 
 def facts_of_matched(archive: Archive, matched: DataFrame, product: str, gate: str = PER_FILE_GATE) -> DataFrame:

@@ -4,12 +4,13 @@ import os
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from carbonlens.plans import checks, facts, jobs, places, refresh, series
 from carbonlens.sources import granules
 from carbonlens.sources.store import TableStore, store_for
-from carbonlens.sources.tables import read_csv, write_csv
+from carbonlens.sources.tables import Archive, read_csv, write_csv
 from carbonlens.streaming import facts_stream
 
 
@@ -173,3 +174,20 @@ def test_invalid_payloads_are_kept_apart(spark, sf001):
     kinds = granules.validate_granules(spark, sf001)
     apart = store_for(spark, sf001, "triage").read(granules.QUARANTINE_TABLE)
     assert _sorted(apart.select("source_file", "reason")) == _sorted(kinds.where("kind <> 'hdf5'").select("source_file", "kind")) != Counter()
+
+
+@pytest.fixture()
+def small_archive(spark, scratch):
+    """One site, with a snapshot sounding inside it and one outside, neither of good quality."""
+    rows = "'a.nc4' AS source_file, {} AS row_index, 4 AS mode_code, cast(1 AS tinyint) AS quality_flag, {} AS latitude, 0.5D AS longitude, 400D AS xco2, 20200101000000L AS sounding_id"
+    soundings = spark.sql(" UNION ALL ".join(f"SELECT {rows.format(*r)}" for r in (("1L", "0.5D"), ("2L", "5D"))))
+    soundings.write.parquet(f"{scratch}/co2_soundings.parquet")
+    site = "SELECT '2025-11' AS catalog, 'fossil1' AS target_id, 'x' AS target_name, 'POLYGON ((0 0, 1 0, 1 1, 0 1, 0 0))' AS site_shape_wkt"
+    spark.sql(site).write.parquet(f"{scratch}/sites.parquet")
+    return scratch
+
+
+def test_soundings_outside_sites_are_kept_without_values(spark, small_archive):
+    a = Archive(spark, small_archive)
+    rows = facts.matched_soundings(a, "co2", "2025-11", a.co2_soundings.select("source_file").distinct()).collect()
+    assert sorted((len(r["_hits"]), r["latitude"], r["xco2"], r["mode_code"]) for r in rows) == [(0, None, None, 4), (1, 0.5, 400.0, 4)]
