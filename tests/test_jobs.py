@@ -191,3 +191,7 @@ def test_soundings_outside_sites_are_kept_without_values(spark, small_archive):
     a = Archive(spark, small_archive)
     rows = facts.matched_soundings(a, "co2", "2025-11", a.co2_soundings.select("source_file").distinct()).collect()
     assert sorted((len(r["_hits"]), r["latitude"], r["xco2"], r["mode_code"]) for r in rows) == [(0, None, None, 4), (1, 0.5, 400.0, 4)]
+
+
+def test_an_archive_without_good_soundings_gives_no_files(spark, small_archive):
+    assert jobs.csv_per_granule(spark, small_archive).collect() == []
