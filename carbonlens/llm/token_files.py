@@ -68,11 +68,11 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_byt
 
         shared = zstandard.ZstdCompressionDict(trained) if trained else None
         compress = zstandard.ZstdCompressor(level=3, dict_data=shared).compress
-        encode = encoder(tokenizer).encode
+        encode_all = encoder(tokenizer).encode_all
         for batch in batches:
             lengths, frames = [], []
-            for text in batch["text"]:
-                ids = np.frombuffer(encode(text.as_py() or "") + end, "<u4")
+            for found in encode_all(batch["text"]):
+                ids = np.frombuffer(found + end, "<u4")
                 lengths.append(len(ids))
                 frames.append(compress(ids.astype(dtype).tobytes()))
             columns = [batch["doc_id"], pa.array(lengths, pa.int64()), pa.array(frames, pa.binary())]

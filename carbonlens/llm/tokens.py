@@ -11,15 +11,24 @@ import os
 import re
 import string
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from operator import attrgetter
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
 # White space as the tokenizers' split patterns see it.
 SPACES = "\t-\r \x85\xa0" + "{}{}-{}{}{}{}{}{}".format(*map(chr, (0x1680, 0x2000, 0x200A, 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
 _PIECES = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
 # What follows a space or line feed where a plain cut before each of these would be wrong: more white space, or nothing.
 _NO_WORD = {"", *re.findall(f"[{SPACES}]", "".join(map(chr, range(0x3001))))}
 
+# Texts are cut together up to so many bytes, or alone if longer.
+BYTES_AT_ONCE = 2 << 20
+# An encoder remembers pieces of so many characters, and words of as many: some 300 MB with both.
+MAX_CHARS = 6_000_000
+
 _ID = attrgetter("id")
 _ENCODERS: dict[str, "PieceEncoder"] = {}
 
@@ -44,7 +53,7 @@ class PieceEncoder:
     Of each, a bounded number of characters is kept, with equal results.
     """
 
-    def __init__(self, path: str, max_chars: int = 6_000_000) -> None:
+    def __init__(self, path: str, max_chars: int = MAX_CHARS) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -121,13 +130,56 @@ class PieceEncoder:
         cut = text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
         new = set(cut).difference(self.known)
         # Pieces that show a plain cut to be wrong are never remembered as such, so they are always new.
-        if "\0" in text or any(p[1:2] in _NO_WORD and p[0] in " \n" for p in new):
+        if "\0" in text or any(map(_cut_wrong, new)):
             cut = _PIECES.findall(text)
             return self._joined(cut, set(cut).difference(self.spaced), self.spaced)
         return self._joined(cut, new, self.known)
 
+    def encode_all(self, texts: pa.Array) -> Iterator[bytes]:
+        """What `encode` gives for each text; a null one is empty.
+
+        Arrow cuts many texts at once and finds their distinct pieces, so only these are looked up one by one.
+        """
+        texts = texts.fill_null("")
+        run = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64) // BYTES_AT_ONCE
+        firsts = np.flatnonzero(np.diff(run, prepend=-1)).tolist()
+        for first, end in zip(firsts, [*firsts[1:], len(texts)]):
+            yield from self._encode_run(texts.slice(first, end - first))
 
-def encoder(path: str, kept: dict[str, PieceEncoder] | None = None) -> PieceEncoder:
+    def _encode_run(self, texts: pa.Array) -> Iterator[bytes]:
+        if self.known_chars > self.max_chars:
+            self._forget()
+        marked = pc.replace_substring(pc.replace_substring(texts, " ", "\0 "), "\n", "\0\n")
+        cut = pc.split_pattern(marked, "\0")
+        pieces = cut.flatten().dictionary_encode()
+        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = [p for p in distinct if p not in self.known]
+        wrong_cuts = set(filter(_cut_wrong, new))
+        for piece in new:
+            if piece not in wrong_cuts:
+                self.known[piece] = self._piece(piece)
+                self.known_chars += len(piece)
+        ids = [self.known.get(p, b"") for p in distinct]
+        # The ids of all pieces lie one after the other in the data of this array.
+        joined = pa.array(ids, pa.large_binary()).take(pieces.indices)
+        _, places, data = joined.buffers()
+        ends = cut.offsets.to_numpy() - cut.offsets[0].as_py()
+        bounds = np.frombuffer(places, np.int64)[ends].tolist()
+        again = pc.match_substring(texts, "\0").to_numpy(zero_copy_only=False)
+        if wrong_cuts:
+            wrong = np.fromiter((p in wrong_cuts for p in distinct), bool)[pieces.indices.to_numpy()]
+            again = again | (np.diff(np.concatenate([[0], np.cumsum(wrong)])[ends]) > 0)
+        data = memoryview(data or b"")
+        for i, (start, end) in enumerate(zip(bounds, bounds[1:])):
+            yield self.encode(texts[i].as_py()) if again[i] else bytes(data[start:end])
+
+
+def _cut_wrong(piece: str) -> bool:
+    """Whether a piece shows that its text must not be cut before every space and line feed."""
+    return piece[1:2] in _NO_WORD and piece[:1] in (" ", "\n")
+
+
+def encoder(path: str, kept: dict[str, PieceEncoder] | None = None, max_chars: int = MAX_CHARS) -> PieceEncoder:
     """This worker's encoder for a tokenizer file, made once and held in `kept`.
 
     Tasks that pass the value of a broadcast variable share the encoder while they use
@@ -136,5 +188,5 @@ def encoder(path: str, kept: dict[str, PieceEncoder] | None = None) -> PieceEnco
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     kept = _ENCODERS if kept is None else kept
     if path not in kept:
-        kept[path] = PieceEncoder(path)
+        kept[path] = PieceEncoder(path, max_chars)
     return kept[path]

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from carbonlens.llm import byte_pairs, chat, packing, token_files
+from carbonlens.llm import byte_pairs, chat, packing, token_files, tokens
 from carbonlens.llm.tokens import encoder, tokenizer_file
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -42,6 +42,31 @@ def test_piecewise_encoding_equals_the_library(name):
         assert np.frombuffer(own.encode(text), "<u4").tolist() == own.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_texts_encoded_together_equal_those_encoded_alone(name, monkeypatch):
+    monkeypatch.setattr(tokens, "BYTES_AT_ONCE", 1000)
+    own = tokens.PieceEncoder(tokenizer_file(name), max_chars=2000)
+    texts = pa.array([None, "x", *odd_texts(), "a b\n", "a  b", "a b", "plain words\nagain", None])
+    alone = [np.array(own.tokenizer.encode(t or "", add_special_tokens=False).ids, "<u4").tobytes() for t in texts.to_pylist()]
+    assert list(own.encode_all(texts)) == alone
+    assert list(own.encode_all(texts.slice(3, 40))) == alone[3:43]
+    assert list(own.encode_all(texts.slice(0, 0))) == []
+
+
+def test_words_of_many_texts_are_looked_up_once(monkeypatch):
+    own = tokens.PieceEncoder(tokenizer_file("byte_bpe_50k.json"))
+    monkeypatch.setattr(own, "encode", None)  # not one text at a time
+    ids = list(own.encode_all(pa.array(["one two two", "one two"] * 500)))
+    assert len(ids) == 1000 and len(set(ids)) == 2
+
+
+def test_an_encoder_remembers_no_more_than_told():
+    own = encoder(tokenizer_file("word_bpe_49k.json"), {}, max_chars=5000)
+    for i in range(50):
+        list(own.encode_all(pa.array([" ".join(f"w{i}x{k}" for k in range(100))])))
+        assert sum(map(len, own.known)) < 6000
+
+
 def test_token_files_round_trip(spark, scratch):
     texts = [(5, "some text"), (2, None), (9, ""), (7, "more " * 2000), (-1, "first")]
     docs = spark.createDataFrame([(i, t, 0) for i, t in texts], "doc_id long, text string, start int")
