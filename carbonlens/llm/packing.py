@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carbonlens.llm.common import documents, saved
-from carbonlens.llm.tokens import encoder, tokenizer_file
+from carbonlens.llm.tokens import MAX_CHARS, encoder, tokenizer_file
 
 BINS_PER_TASK = 200_000
 PARTITIONS_MERGED = 8
@@ -126,18 +126,18 @@ def _placed(size: str):
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, max_chars: int = MAX_CHARS) -> DataFrame:
     """Each document's ids with the end token, cut into pieces of `capacity` ids; the last may be shorter."""
     end = np.uint32(end_id).tobytes()
     # Each worker's encoder goes when other work begins there: it takes hundreds of megabytes.
     kept = docs.sparkSession.sparkContext.broadcast({})
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer, kept.value).encode
+        encode_all = encoder(tokenizer, kept.value, max_chars).encode_all
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = encode(text.as_py() or "") + end
+            for doc_id, found in zip(batch["doc_id"].to_pylist(), encode_all(batch["text"])):
+                ids = found + end
                 for k, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
                     rows.append((doc_id, k, at // 4, len(part) // 4, zlib.crc32(part)))
@@ -148,10 +148,15 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) ->
     return docs.select("doc_id", "text").mapInArrow(pieces, PIECES)
 
 
-def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int = 4096, end_id: int = 1) -> DataFrame:
-    """Tokenise documents and pack them into sequences of at most `capacity` tokens."""
+def pack_documents(
+    docs: DataFrame, tokenizer: str | None = None, capacity: int = 4096, end_id: int = 1, max_chars: int = MAX_CHARS
+) -> DataFrame:
+    """Tokenise documents and pack them into sequences of at most `capacity` tokens.
+
+    With fewer `max_chars` that each worker remembers, encoding takes less memory and more time.
+    """
     path = tokenizer or tokenizer_file("word_bpe_49k.json")
-    return pack(saved(token_pieces(docs, path, capacity, end_id), "pieces"), "length", capacity)
+    return pack(saved(token_pieces(docs, path, capacity, end_id, max_chars), "pieces"), "length", capacity)
 
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
