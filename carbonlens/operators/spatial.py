@@ -31,8 +31,11 @@ def cell_of(v: Column, size: float) -> Column:
 # --------------------------------------------------------------------------------------
 
 
-def _even_odd(edges: Column, px: Column, py: Column) -> Column:
-    """struct(n crossings of the eastward ray, on: point lies on an edge or vertex)."""
+def contains(edges: Column, px: Column, py: Column, boundary: bool) -> Column:
+    """Even-odd containment over pooled ring edges; `boundary` says whether edges count as inside.
+
+    One pass over the edges counts the crossings of the eastward ray (n) and sees whether the point lies on an edge or vertex (on).
+    """
 
     def step(acc: Column, e: Column) -> Column:
         cross = (e["x2"] - e["x1"]) * (py - e["y1"]) - (e["y2"] - e["y1"]) * (px - e["x1"])
@@ -48,14 +51,11 @@ def _even_odd(edges: Column, px: Column, py: Column) -> Column:
             (acc["on"] | on).alias("on"),
         )
 
-    return F.aggregate(edges, F.struct(F.lit(0).alias("n"), F.lit(False).alias("on")), step)
+    def inside(r: Column) -> Column:
+        odd = (r["n"] % 2) == 1
+        return (odd | r["on"]) if boundary else (odd & ~r["on"])
 
-
-def contains(edges: Column, px: Column, py: Column, boundary: bool) -> Column:
-    """Even-odd containment over pooled ring edges; `boundary` says whether edges count as inside."""
-    r = _even_odd(edges, px, py)
-    odd = (r["n"] % 2) == 1
-    return (odd | r["on"]) if boundary else (odd & ~r["on"])
+    return F.aggregate(edges, F.struct(F.lit(0).alias("n"), F.lit(False).alias("on")), step, inside)
 
 
 class PolygonIndex:
@@ -67,7 +67,8 @@ class PolygonIndex:
     points there need no test at all and outside pieces are dropped; cells an
     edge touches keep the polygon's edges overlapping the cell's latitude band,
     the only ones an eastward ray from a point in the cell can cross. With
-    small cells most points fall in untouched cells.
+    small cells most points fall in untouched cells, where the answer is the
+    same for all points and ready in the index.
     """
 
     INSIDE, EDGE = 1, 2
@@ -112,7 +113,13 @@ class PolygonIndex:
             F.col("_state").alias("state"),
             F.when(F.col("_state") == self.EDGE, F.col("_band")).alias("edges"),
         )
-        idx = p.groupBy(_CX, _CY).agg(F.collect_list(piece).alias("_polys"))
+        idx = p.groupBy(_CX, _CY).agg(F.collect_list(piece).alias("_polys"), F.max(F.col("_state") == self.EDGE).alias("_cut"))
+        idx = idx.select(
+            _CX,
+            _CY,
+            F.when(F.col("_cut"), F.col("_polys")).alias("_polys"),
+            F.when(~F.col("_cut"), F.transform("_polys", lambda q: q["key"])).alias("_whole"),
+        )
         self.index = bounded(materialize(idx), max_broadcast_rows)
 
     def hits(self, points: DataFrame, x_col: str, y_col: str, boundary: bool, out_col: str = "_hits") -> DataFrame:
@@ -126,7 +133,8 @@ class PolygonIndex:
             return (q["state"] == self.INSIDE) | contains(q["edges"], px, py, boundary)
 
         found = F.transform(F.filter(F.col("_polys"), inside), lambda q: q["key"])
-        return j.withColumn(out_col, F.coalesce(found, F.array())).drop(_CX, _CY, "_polys")
+        hits = F.when(F.col("_polys").isNotNull(), found).otherwise(F.coalesce("_whole", F.array()))
+        return j.withColumn(out_col, hits).drop(_CX, _CY, "_polys", "_whole")
 
 
 # --------------------------------------------------------------------------------------

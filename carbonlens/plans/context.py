@@ -19,7 +19,7 @@ from carbonlens.sources.tables import Archive
 # time-zone areas tens of degrees; cells are small enough that most points fall
 # in cells no polygon edge touches. Nearest-city lists per 1-degree cell stay short.
 SITE_CELL_DEG = 0.05
-ZONE_CELL_DEG = 2.5
+ZONE_CELL_DEG = 1.0
 CITY_CELL_DEG = 1.0
 # Coastline grid in Web Mercator metres.
 COAST_CELL_M = 200_000.0

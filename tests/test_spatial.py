@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from carbonlens.operators.spatial import PolygonIndex
 from carbonlens.plans import places, sites
 from tests import brute
 
@@ -97,3 +98,15 @@ def test_distance_to_coast_matches_brute_force(spark, sf001):
         g = got.loc[(r.catalog, r.target_id)]
         assert g.coastal_km == pytest.approx(want, rel=1e-9, abs=1e-6)
         assert bool(g.is_coastal) == (want < 50)
+
+
+def test_untouched_cells_have_their_answer_ready(spark):
+    square = spark.createDataFrame([("a", "POLYGON ((0.5 0.5, 9.5 0.5, 9.5 9.5, 0.5 9.5, 0.5 0.5))")], "name string, wkt string")
+    index = PolygonIndex(square, ["name"], "wkt", 1.0)
+    # The outline runs through the outermost of 10 x 10 cells; points in the others need no test.
+    assert index.index.where("_whole is not null and _polys is null").count() == 64
+    assert index.index.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    points = spark.createDataFrame([(5.2, 5.7), (0.2, 5.0), (0.7, 5.0), (0.5, 5.0), (20.0, 5.0), (None, 5.0)], "x double, y double")
+    for boundary, on_edge in ((False, 0), (True, 1)):
+        found = {r.x: len(r._hits) for r in index.hits(points, "x", "y", boundary).collect()}
+        assert found == {5.2: 1, 0.2: 0, 0.7: 1, 0.5: on_edge, 20.0: 0, None: 0}
