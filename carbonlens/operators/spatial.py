@@ -191,7 +191,9 @@ class NearestIndex:
 
     `query_cells` (columns _cx, _cy, from `point_cells` or `box_cells`) lists
     the cells where lookups can happen; it is bounded by the grid, not by the
-    number of rows looked up.
+    number of rows looked up. With `parts`, each of them is cut into `parts` x
+    `parts` smaller cells after the search. Their lists are shorter, so lookups
+    compare fewer items, but there are more of them to ship.
     """
 
     def __init__(
@@ -206,6 +208,7 @@ class NearestIndex:
         y_col: str = "y",
         query_cells: DataFrame,
         segment_cols: tuple[str, str, str, str] | None = None,
+        parts: int = 1,
         max_rounds: int = 40,
         max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     ):
@@ -246,6 +249,8 @@ class NearestIndex:
 
         q = self._with_centre(query_cells.select(F.col(_CX).cast("long"), F.col(_CY).cast("long")).distinct())
         cand = self._search(q, by_cell, max_rounds)
+        if parts > 1:
+            cand = self._cut(cand, parts)
         self.candidates = bounded(materialize(cand), max_broadcast_rows)
 
     # -- geometry of cells ------------------------------------------------------------
@@ -258,8 +263,7 @@ class NearestIndex:
         s = self.s
         if self.metric == "planar":
             return q.select(
-                _CX,
-                _CY,
+                "*",
                 ((F.col(_CX) + 0.5) * s).alias("mx"),
                 ((F.col(_CY) + 0.5) * s).alias("my"),
                 F.lit(s * math.sqrt(2.0) / 2.0).alias("_rc"),
@@ -273,7 +277,7 @@ class NearestIndex:
         corners = [
             geo.central_angle(mlat, mlon, la, lo) for la in (lat0, lat1) for lo in (lon0, lon1)
         ]
-        return q.select(_CX, _CY, mlon.alias("mx"), mlat.alias("my"), F.greatest(*corners).alias("_rc"))
+        return q.select("*", mlon.alias("mx"), mlat.alias("my"), F.greatest(*corners).alias("_rc"))
 
     def _dist(self, mx: Column, my: Column, it: Column) -> Column:
         """Distance from a query point to an item, in the metric's unit."""
@@ -370,6 +374,19 @@ class NearestIndex:
             out = out.unionByName(part)
         return out
 
+    def _cut(self, cells: DataFrame, parts: int) -> DataFrame:
+        """Smaller cells, each with the items of its old cell that can be nearest to one of its points."""
+        self.s /= parts
+        along = lambda c: F.explode(F.sequence(F.col(c) * parts, F.col(c) * parts + (parts - 1))).alias(c)
+        small = cells.select(along(_CX), _CY, "cands").select(_CX, along(_CY), "cands")
+        # The old list holds the nearest item of every point in the old cell, so also that of the new centre.
+        near = F.transform("cands", lambda it: F.struct(self._dist(F.col("mx"), F.col("my"), it).alias("dist"), it.alias("it")))
+        small = self._with_centre(small).select(_CX, _CY, "_rc", near.alias("near"))
+        bound = (F.array_min(F.transform("near", lambda a: a["dist"])) + 2 * F.col("_rc")) * (1 + 1e-12) + F.lit(1e-12)
+        small = small.select(_CX, _CY, "near", bound.alias("bound"))
+        kept = F.filter("near", lambda a: a["dist"] <= F.col("bound"))
+        return small.select(_CX, _CY, F.transform(kept, lambda a: a["it"]).alias("cands"))
+
     # -- lookups ----------------------------------------------------------------------
 
     def nearest(self, points: DataFrame, x_col: str, y_col: str, out_col: str = "_nearest") -> DataFrame:

@@ -17,10 +17,12 @@ from carbonlens.sources.tables import Archive
 
 # Grid cell sizes in degrees. Sites are a fraction of a degree across and
 # time-zone areas tens of degrees; cells are small enough that most points fall
-# in cells no polygon edge touches. Nearest-city lists per 1-degree cell stay short.
+# in cells no polygon edge touches. Nearest-city lists per 1-degree cell stay short;
+# around sites, where every fact is looked up, each cell is cut into 8 x 8 smaller ones.
 SITE_CELL_DEG = 0.05
 ZONE_CELL_DEG = 1.0
 CITY_CELL_DEG = 1.0
+SITE_CITY_PARTS = 8
 # Coastline grid in Web Mercator metres.
 COAST_CELL_M = 200_000.0
 
@@ -123,6 +125,7 @@ def city_index_for_sites(archive: Archive, catalog: str | None = None, metric: s
             x_col="longitude",
             y_col="latitude",
             query_cells=site_cells(archive, CITY_CELL_DEG, metric),
+            parts=SITE_CITY_PARTS,
         ),
     )
 

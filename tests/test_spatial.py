@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from carbonlens.operators.spatial import PolygonIndex
+from carbonlens.operators.spatial import NearestIndex, PolygonIndex, point_cells
 from carbonlens.plans import places, sites
 from tests import brute
 
@@ -110,3 +110,18 @@ def test_untouched_cells_have_their_answer_ready(spark):
     for boundary, on_edge in ((False, 0), (True, 1)):
         found = {r.x: len(r._hits) for r in index.hits(points, "x", "y", boundary).collect()}
         assert found == {5.2: 1, 0.2: 0, 0.7: 1, 0.5: on_edge, 20.0: 0, None: 0}
+
+
+@pytest.mark.parametrize("metric", ["sphere", "planar"])
+def test_smaller_cells_keep_the_nearest_item_in_shorter_lists(spark, metric):
+    rng = np.random.default_rng(5)
+    place = lambda n: pd.DataFrame({"id": range(n), "x": rng.uniform(-180, 180, n), "y": rng.uniform(-90, 90, n)})
+    items, points = spark.createDataFrame(place(400)), spark.createDataFrame(place(1000))
+    cells = point_cells(points, "x", "y", 10.0, metric)
+    nearest, lengths = [], []
+    for parts in (1, 4):
+        index = NearestIndex(items, metric=metric, cell_size=10.0, id_col="id", payload_cols=["id"], query_cells=cells, parts=parts)
+        nearest.append({r.id: r.item for r in index.nearest(points, "x", "y").selectExpr("id", "_nearest.id AS item").collect()})
+        lengths.append(index.candidates.selectExpr("avg(size(cands))").first()[0])
+    assert nearest[0] == nearest[1] and None not in nearest[0].values()
+    assert lengths[1] < lengths[0] / 2
